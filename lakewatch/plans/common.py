@@ -17,6 +17,7 @@ AUDITED_SERVICE = "bigquery.googleapis.com"
 
 # The same instant as a DuckDB literal, for the SQL statements of the jobs.
 AS_OF_SQL = "TIMESTAMPTZ '2026-10-01 00:00:00+00'"
+AS_OF_DATE_SQL = "DATE '2026-10-01'"
 
 
 def load(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
