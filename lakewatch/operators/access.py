@@ -310,17 +310,23 @@ def _side_rows(access_snapshot: DataFrame, environment: str, newer: datetime,
     return rows.withColumn("is_new", F.col("snapshot_timestamp") == ts_lit(newer))
 
 
+REP_COLUMNS = ["principal_type", "access_type", "special_group", "table_count", "last_modified"]
+
+
+def _side_attributes(side: Column) -> Column:
+    """Capture attributes of one side of a grant: each its largest non-NULL value."""
+    return F.struct(*[F.max(F.when(side, F.col(c))).alias(c) for c in REP_COLUMNS])
+
+
 def _role_sets(rows: DataFrame) -> DataFrame:
-    """Per grant key: presence, sorted role set and a representative row of each side."""
-    rep = F.struct("principal_type", "access_type", "special_group", "table_count",
-                   "last_modified")
+    """Per grant key: presence, sorted role set and the capture attributes of each side."""
     return rows.groupBy(*GRANT_KEY).agg(
         F.max(F.col("is_new").cast("int")).alias("in_new"),
         F.max((~F.col("is_new")).cast("int")).alias("in_old"),
         F.array_sort(F.collect_set(F.when(F.col("is_new"), F.col("role")))).alias("new_roles"),
         F.array_sort(F.collect_set(F.when(~F.col("is_new"), F.col("role")))).alias("old_roles"),
-        F.min(F.when(F.col("is_new"), rep)).alias("new_rep"),
-        F.min(F.when(~F.col("is_new"), rep)).alias("old_rep"))
+        _side_attributes(F.col("is_new")).alias("new_rep"),
+        _side_attributes(~F.col("is_new")).alias("old_rep"))
 
 
 def _change_type() -> Column:

@@ -8,16 +8,29 @@ principal with the most captured grants.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewatch import schemas
+from lakewatch.functions import ts_lit
 from lakewatch.operators import access as ops
 from lakewatch.plans.common import (
     AS_OF_DATE_SQL, AS_OF_SQL, AUDITED_SERVICE, DEFAULT_AS_OF, DEFAULT_ENVIRONMENT, load,
 )
 from lakewatch.functions import day_start
+from lakewatch.session import new_run_dir
+from lakewatch.sinks import (
+    append_partitioned, create_database, exports, overwrite_partitions, path_exists, read_table,
+    require_not_null,
+)
+
+
+LOG = logging.getLogger(__name__)
 
 
 def busiest_project(dataset_acl: DataFrame) -> str | None:
@@ -469,3 +482,225 @@ WHERE NOT EXISTS (
     AND c.referenced_dataset.dataset_id = g.dataset_id
     AND lower(c.protoPayload.authenticationInfo.principalEmail) = lower(g.principal_email))
 """
+
+
+# ---------------------------------------------------------------- matrix reports
+
+@dataclass
+class AccessMatrixReport:
+    """The access matrix of a project: long form, headline counts and the CSV written."""
+
+    cells: DataFrame
+    stats: DataFrame
+    header: list[str]
+    path: str
+
+
+def run_access_matrix_report(acl: DataFrame, project_id: str, path: str,
+                             datasets: Sequence[str] | None = None) -> AccessMatrixReport:
+    """Build the matrix of one project, export it as CSV and count its grants."""
+    grants = ops.selected_grants(acl, project_id, datasets)
+    cells = ops.access_matrix_cells(grants, acl, project_id, datasets)
+    header = exports.export_access_matrix(cells, path)
+    return AccessMatrixReport(cells=cells, stats=ops.access_stats(grants, acl, project_id, datasets),
+                              header=header, path=path)
+
+
+def access_matrix_report(spark: SparkSession, root: str, project_id: str | None = None,
+                         datasets: Sequence[str] | None = None,
+                         target: str | None = None) -> DataFrame:
+    """Access matrix of one project in long form; the CSV is written beside it."""
+    acl, project = _acl_and_project(spark, root, project_id)
+    path = f"{target or new_run_dir(spark, 'access_matrix')}/matrix_csv"
+    return run_access_matrix_report(acl, project, path, datasets).cells
+
+
+ACCESS_MATRIX_REPORT_SQL = MATRIX_CELLS_SQL
+
+
+def export_access_matrix(spark: SparkSession, root: str, project_id: str | None = None,
+                         datasets: Sequence[str] | None = None,
+                         target: str | None = None) -> DataFrame:
+    """Write a project's access matrix as CSV and read the file back."""
+    acl, project = _acl_and_project(spark, root, project_id)
+    path = f"{target or new_run_dir(spark, 'access_matrix')}/matrix_csv"
+    run_access_matrix_report(acl, project, path, datasets)
+    return exports.read_access_matrix(spark, path)
+
+
+# ---------------------------------------------------------------- capture tables
+
+def append_access_snapshot(spark: SparkSession, records: DataFrame, table_path: str,
+                           dry_run: bool = False) -> DataFrame:
+    """Append a capture to the day-partitioned capture table and return the table.
+
+    The table is created when absent (its database folder must exist). New rows
+    with NULL in a required column fail the write; a capture already stored
+    for the same environment and time is not appended again. A dry run counts
+    the rows and writes nothing.
+    """
+    if dry_run:
+        LOG.info("dry run: %d capture rows, nothing written", records.count())
+        if path_exists(spark, table_path):
+            return read_table(spark, table_path, schemas.ACCESS_SNAPSHOT)
+        return spark.createDataFrame([], schemas.ACCESS_SNAPSHOT)
+    return append_partitioned(spark, records, table_path, schemas.ACCESS_SNAPSHOT,
+                              "snapshot_date", ["environment", "snapshot_timestamp"],
+                              schemas.SNAPSHOT_REQUIRED)
+
+
+def append_history(spark: SparkSession, changes: DataFrame, history_path: str) -> DataFrame:
+    """Append history rows (15 columns) to the day-partitioned history table."""
+    return append_partitioned(spark, changes, history_path, schemas.ACCESS_HISTORY,
+                              "snapshot_date", ["environment", "snapshot_timestamp"],
+                              schemas.HISTORY_REQUIRED)
+
+
+def append_access_history(spark: SparkSession, root: str, environment: str = DEFAULT_ENVIRONMENT,
+                          as_of: datetime = DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    """Store the changes between the two latest captures in the history table.
+
+    Returns the rows written (read back from the table).
+    """
+    (snapshot,) = load(spark, root, "access_snapshot")
+    database = target or new_run_dir(spark, "warehouse")
+    create_database(spark, database)
+    rows = ops.access_history_rows(snapshot, environment, as_of)
+    stored = append_history(spark, rows, f"{database}/access_history")
+    newer, _ = ops.capture_times(snapshot, environment, as_of)
+    if newer is None:
+        return stored.limit(0)
+    return stored.filter((F.col("environment") == environment)
+                         & (F.col("snapshot_timestamp") == ts_lit(newer)))
+
+
+_HISTORY_SIDE_SQL = """CASE WHEN {present} THEN CAST(to_json(struct_pack(roles := {roles},
+    principal_type := {rep}.principal_type, special_group := {rep}.special_group,
+    table_count := {rep}.table_count)) AS VARCHAR) END"""
+
+APPEND_ACCESS_HISTORY_SQL = f"""
+WITH d AS (
+  SELECT *, CASE WHEN in_new AND NOT in_old THEN 'ADDED'
+                 WHEN in_old AND NOT in_new THEN 'REMOVED'
+                 WHEN new_roles <> old_roles THEN 'MODIFIED' END AS change_type
+  FROM (SELECT s.*,
+               (SELECT {{'principal_type': max(principal_type), 'access_type': max(access_type),
+                         'special_group': max(special_group), 'table_count': max(table_count),
+                         'last_modified': max(last_modified)}}
+                FROM access_snapshot a WHERE a.environment = 'pro'
+                  AND a.snapshot_timestamp = s.newer_ts
+                  AND a.source_project_id = s.source_project_id
+                  AND a.dataset_id = s.dataset_id AND a.principal_email = s.principal_email)
+                 AS new_rep,
+               (SELECT {{'principal_type': max(principal_type), 'access_type': max(access_type),
+                         'special_group': max(special_group), 'table_count': max(table_count),
+                         'last_modified': max(last_modified)}}
+                FROM access_snapshot a WHERE a.environment = 'pro'
+                  AND a.snapshot_timestamp = (SELECT max(snapshot_timestamp) FROM access_snapshot
+                                              WHERE environment = 'pro'
+                                                AND snapshot_timestamp < s.newer_ts)
+                  AND a.source_project_id = s.source_project_id
+                  AND a.dataset_id = s.dataset_id AND a.principal_email = s.principal_email)
+                 AS old_rep
+        FROM ({DIFF_SETS_SQL}) s))
+SELECT CAST(timezone('UTC', newer_ts) AS DATE) AS snapshot_date, newer_ts AS snapshot_timestamp,
+       'pro' AS environment, source_project_id, dataset_id, principal_email,
+       (CASE WHEN change_type = 'REMOVED' THEN old_rep ELSE new_rep END).principal_type
+         AS principal_type,
+       array_to_string(CASE WHEN change_type = 'REMOVED' THEN old_roles ELSE new_roles END, ',')
+         AS role,
+       (CASE WHEN change_type = 'REMOVED' THEN old_rep ELSE new_rep END).access_type AS access_type,
+       (CASE WHEN change_type = 'REMOVED' THEN old_rep ELSE new_rep END).special_group
+         AS special_group,
+       (CASE WHEN change_type = 'REMOVED' THEN old_rep ELSE new_rep END).table_count AS table_count,
+       (CASE WHEN change_type = 'REMOVED' THEN old_rep ELSE new_rep END).last_modified
+         AS last_modified,
+       change_type,
+       {_HISTORY_SIDE_SQL.format(present="in_old", roles="old_roles", rep="old_rep")}
+         AS previous_value,
+       {_HISTORY_SIDE_SQL.format(present="in_new", roles="new_roles", rep="new_rep")}
+         AS new_value
+FROM d WHERE change_type IS NOT NULL
+"""
+
+
+def backfill_access_history(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                            target: str | None = None) -> DataFrame:
+    """Rebuild every environment's change history and store it by capture date.
+
+    Partitions are replaced, not appended, so a rerun stores no change twice.
+    """
+    (snapshot,) = load(spark, root, "access_snapshot")
+    path = f"{target or new_run_dir(spark, 'access_history_backfill')}/changes"
+    changes = ops.backfill_access_history(snapshot, as_of)
+    overwrite_partitions(changes.withColumn("snapshot_date", F.to_date("snapshot_timestamp")),
+                         path, "snapshot_date")
+    stored = spark.read.schema(
+        ops.DIFF_SCHEMA + ", snapshot_date date").parquet(path)
+    return stored.select(*ops.DIFF_COLUMNS)
+
+
+@dataclass
+class AccessAuditRun:
+    """Outcome of one access capture run."""
+
+    capture: DataFrame
+    captured_rows: int | None
+    written: bool
+    changes: DataFrame | None
+
+
+def run_access_audit_job(spark: SparkSession, dataset_acl: DataFrame, catalog_tables: DataFrame,
+                         database: str, as_of: datetime,
+                         environments: Sequence[str] | None = None, dry_run: bool = False,
+                         compare: bool = False) -> AccessAuditRun:
+    """Daily job: capture all chosen environments under one time, append, compare.
+
+    The capture is validated (no NULL in the seven required columns) and
+    appended to ``<database>/access_snapshot``; with ``compare`` the changes
+    against each environment's previous capture are appended to
+    ``<database>/access_history``. Reruns for the same capture time append
+    nothing twice. A dry run only counts.
+    """
+    capture = require_not_null(
+        ops.capture_access_snapshot(dataset_acl, catalog_tables, environments, as_of),
+        schemas.SNAPSHOT_REQUIRED, "access capture")
+    if dry_run:
+        return AccessAuditRun(capture=capture, captured_rows=capture.count(), written=False,
+                              changes=None)
+    snapshot_path = f"{database}/access_snapshot"
+    table = append_access_snapshot(spark, capture, snapshot_path)
+    changes = None
+    if compare:
+        envs = [r.environment for r in capture.select("environment").distinct().collect()]
+        if environments is not None:
+            envs = sorted(set(envs) | set(environments))
+        history = [ops.access_history_rows(table, env, as_of, current_ts=as_of) for env in envs]
+        if history:
+            rows = history[0]
+            for more in history[1:]:
+                rows = rows.unionByName(more)
+            changes = append_history(spark, rows, f"{database}/access_history").filter(
+                F.col("snapshot_timestamp") == ts_lit(as_of))
+    captured = table.filter(F.col("snapshot_timestamp") == ts_lit(as_of))
+    if environments is not None:
+        captured = captured.filter(F.col("environment").isin(list(environments)))
+    return AccessAuditRun(capture=captured, captured_rows=None, written=True, changes=changes)
+
+
+def run_access_audit(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                     environments: Sequence[str] | None = None, dry_run: bool = False,
+                     compare: bool = True, target: str | None = None) -> DataFrame:
+    """Capture every dataset's access entries, append them and record changes.
+
+    Returns the captured rows.
+    """
+    acl, catalog = load(spark, root, "dataset_acl", "catalog_tables")
+    database = target or new_run_dir(spark, "warehouse")
+    create_database(spark, database)
+    run = run_access_audit_job(spark, acl, catalog, database, as_of, environments, dry_run,
+                               compare)
+    return run.capture
+
+
+RUN_ACCESS_AUDIT_SQL = capture_sql("TRUE")

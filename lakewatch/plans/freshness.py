@@ -433,3 +433,27 @@ def run_matrix(spark: SparkSession, root: str,
     if len(endpoints) > ops.MAX_BOARD_ENDPOINTS:
         raise ValueError("too many endpoints for one matrix")
     return ops.run_matrix(latest, endpoints)
+
+
+# ---------------------------------------------------------------- streaming
+
+def stream_last_sync(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Latest load stamp per project and table, maintained by a stream over bronze files.
+
+    The stream reads the bronze files of ``root``, processes everything
+    available, stops, and the maintained result is read back.
+    """
+    from lakewatch.session import new_run_dir
+    from lakewatch.streaming import read_stream_result, start_last_sync_stream
+    use_utc(spark)
+    out = target or new_run_dir(spark, "stream_last_sync")
+    query = start_last_sync_stream(spark, root, f"{out}/result", f"{out}/checkpoint",
+                                   file_glob="bronze_rows.parquet")
+    query.awaitTermination()
+    return read_stream_result(spark, f"{out}/result")
+
+
+STREAM_LAST_SYNC_SQL = """
+SELECT project_id, table_name, max(_etl_synced) AS max_sync, count(_etl_synced) AS rows
+FROM bronze_rows GROUP BY project_id, table_name
+"""
