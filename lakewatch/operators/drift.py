@@ -10,12 +10,18 @@ the bronze rows, partial per task before the shuffle.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The schema walk below runs in Python workers. Its code travels with the task
+# (by value), so executors need no copy of this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FIELD_SCHEMA = "table_ref string, field_path string, field_type string"
 REF_PATTERN = r"^([^.]*)\.([^.]*)\.(.*)$"
 
@@ -80,13 +86,21 @@ def flatten_schemas(table_schemas: DataFrame) -> DataFrame:
 
 
 def paired_fields(pairs: DataFrame, columns: DataFrame) -> DataFrame:
-    """Both sides of every pair side by side: (pair_id, field_path, left_type, right_type)."""
-    def side(ref: str, label: str) -> DataFrame:
-        return (pairs.select("pair_id", F.col(ref).alias("table_ref"))
-                .join(columns, "table_ref")
-                .select("pair_id", "field_path", F.col("field_type").alias(label)))
-    return side("left_ref", "left_type").join(
-        side("right_ref", "right_type"), ["pair_id", "field_path"], "full_outer")
+    """Both sides of every pair side by side: (pair_id, field_path, left_type, right_type).
+
+    Each pair is turned into two (pair, side, table_ref) rows that meet the
+    flattened fields in a single join; one grouping per (pair, path) then puts
+    the two sides' labels next to each other. The fields are read once, and a
+    table that takes part in many pairs is joined once per pair side only.
+    """
+    sides = pairs.select("pair_id", F.explode(F.array(
+        F.struct(F.lit("left").alias("side"), F.col("left_ref").alias("table_ref")),
+        F.struct(F.lit("right").alias("side"), F.col("right_ref").alias("table_ref"))
+    )).alias("s")).select("pair_id", "s.side", "s.table_ref")
+    return (sides.join(columns, "table_ref")
+            .groupBy("pair_id", "field_path")
+            .agg(F.max(F.when(F.col("side") == "left", F.col("field_type"))).alias("left_type"),
+                 F.max(F.when(F.col("side") == "right", F.col("field_type"))).alias("right_type")))
 
 
 def common_fields(paired: DataFrame) -> DataFrame:
