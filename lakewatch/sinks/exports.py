@@ -27,14 +27,17 @@ def export_comparison_csv(summary: DataFrame, path: str) -> None:
     """Write one ``metric,value`` CSV of nine lines per pair, under ``pair_id=<id>/``.
 
     All lines of a pair are moved to one task, so each pair folder holds a
-    single file, in metric order.
+    single file, in metric order. The pairs are spread over every core (an
+    explicit partition count, which adaptive execution does not merge), since
+    the cost of this write is creating one file per pair.
     """
     lines = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(name).alias("metric"),
                                F.col(col).cast("bigint").alias("value"))
                       for i, (name, col) in enumerate(COMPARISON_METRICS)])
     stacked = (summary.select("pair_id", F.explode(lines).alias("line"))
                .select("pair_id", "line.position", "line.metric", "line.value"))
-    (stacked.repartition("pair_id").sortWithinPartitions("pair_id", "position")
+    parallelism = summary.sparkSession.sparkContext.defaultParallelism
+    (stacked.repartition(parallelism, "pair_id").sortWithinPartitions("pair_id", "position")
      .drop("position")
      .write.mode("errorifexists").partitionBy("pair_id").option("header", True).csv(path))
 
