@@ -297,3 +297,28 @@ def classify_service_accounts(service_accounts: DataFrame, as_of: datetime,
                 ts_lit(as_of).alias("last_checked"),
                 kind.alias("sa_type"))
             .orderBy("sa_type", "principal_email"))
+
+
+def audit_delivery_health(audit_log: DataFrame, as_of: datetime, days: int = 30,
+                          late_after_seconds: int = 3600) -> DataFrame:
+    """Health of the audit export itself, per UTC event day, over every service.
+
+    ``delivered_rows`` counts rows as delivered; ``distinct_calls`` counts
+    insert ids; ``repeated_deliveries`` is their difference; ``late_deliveries``
+    counts rows received more than ``late_after_seconds`` after the event;
+    ``max_lag_seconds`` is the largest delay. Distinct ids are counted in two
+    grouping steps, each with a partial aggregate.
+    """
+    lag_micros = F.unix_micros("receive_timestamp") - F.unix_micros("timestamp")
+    rows = audit_log.filter(F.col("timestamp") >= ts_lit(day_start(as_of, days)))
+    per_call = (rows.groupBy(utc_date(F.col("timestamp")).alias("event_date"), "insert_id")
+                .agg(F.count("*").alias("copies"),
+                     F.count_if(lag_micros > late_after_seconds * 1_000_000).alias("late"),
+                     F.max(lag_micros).alias("max_lag")))
+    return (per_call.groupBy("event_date")
+            .agg(F.sum("copies").alias("delivered_rows"),
+                 F.count("*").alias("distinct_calls"),
+                 F.sum(F.col("copies") - 1).alias("repeated_deliveries"),
+                 F.sum("late").alias("late_deliveries"),
+                 (F.max("max_lag") / F.lit(1_000_000.0)).alias("max_lag_seconds"))
+            .orderBy("event_date"))

@@ -346,3 +346,28 @@ def run_matrix(latest_runs: DataFrame, endpoints: Sequence[str]) -> DataFrame:
             .pivot("endpoint_name", sorted(endpoints))
             .agg(F.first(cell))
             .orderBy("company_id"))
+
+
+# ---------------------------------------------------------------- load quality
+
+def bronze_load_quality(bronze_rows: DataFrame, as_of: datetime) -> DataFrame:
+    """Per company table: loaded rows, exact copies, unstamped rows and future stamps.
+
+    Two rows are copies when record id, load stamp and payload are equal. The
+    payload is compared through its length and 64-bit hash, so only a few
+    bytes per row are shuffled however long the payloads are; two different
+    payloads would have to share record id, stamp, length and hash to be
+    mistaken for copies.
+    """
+    payload_key = [F.xxhash64("payload").alias("payload_hash"),
+                   F.length("payload").alias("payload_length")]
+    copies = (bronze_rows.groupBy("project_id", "table_name", "record_id", "_etl_synced",
+                                  *payload_key)
+              .agg(F.count("*").alias("n")))
+    return (copies.groupBy("project_id", "table_name")
+            .agg(F.sum("n").alias("loaded_rows"),
+                 F.sum(F.col("n") - 1).alias("copied_rows"),
+                 F.coalesce(F.sum(F.when(F.col("_etl_synced").isNull(), F.col("n"))), F.lit(0))
+                 .cast("bigint").alias("unstamped_rows"),
+                 F.coalesce(F.sum(F.when(F.col("_etl_synced") > ts_lit(as_of), F.col("n"))),
+                            F.lit(0)).cast("bigint").alias("future_stamps")))

@@ -236,3 +236,26 @@ SELECT 'service-account' AS principal_type, email AS principal_email,
 FROM service_accounts
 ORDER BY sa_type, principal_email
 """
+
+
+def audit_delivery_health(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                          days: int = 30, late_after_seconds: int = 3600) -> DataFrame:
+    """Per event day: delivered rows, distinct calls, repeats, late deliveries, largest delay."""
+    (audit_log,) = load(spark, root, "audit_log")
+    return ops.audit_delivery_health(audit_log, as_of, days, late_after_seconds)
+
+
+AUDIT_DELIVERY_HEALTH_SQL = f"""
+SELECT event_date, sum(copies) AS delivered_rows, count(*) AS distinct_calls,
+       sum(copies - 1) AS repeated_deliveries, sum(late) AS late_deliveries,
+       max(max_lag) / 1000000.0 AS max_lag_seconds
+FROM (
+  SELECT {_UTC_DATE} AS event_date, insert_id, count(*) AS copies,
+         count(*) FILTER (WHERE epoch_us(receive_timestamp) - epoch_us("timestamp")
+                                > 3600000000) AS late,
+         max(epoch_us(receive_timestamp) - epoch_us("timestamp")) AS max_lag
+  FROM audit_log WHERE "timestamp" >= {_since_sql(30)}
+  GROUP BY 1, 2)
+GROUP BY event_date
+ORDER BY event_date
+"""

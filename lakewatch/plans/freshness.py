@@ -457,3 +457,22 @@ STREAM_LAST_SYNC_SQL = """
 SELECT project_id, table_name, max(_etl_synced) AS max_sync, count(_etl_synced) AS rows
 FROM bronze_rows GROUP BY project_id, table_name
 """
+
+
+# ---------------------------------------------------------------- load quality
+
+def bronze_load_quality(spark: SparkSession, root: str,
+                        as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per company table: loaded rows, exact copies, unstamped rows, future stamps."""
+    (bronze_rows,) = load(spark, root, "bronze_rows")
+    return ops.bronze_load_quality(bronze_rows, as_of)
+
+
+BRONZE_LOAD_QUALITY_SQL = f"""
+SELECT project_id, table_name, sum(n) AS loaded_rows, sum(n - 1) AS copied_rows,
+       coalesce(sum(n) FILTER (WHERE _etl_synced IS NULL), 0) AS unstamped_rows,
+       coalesce(sum(n) FILTER (WHERE _etl_synced > {AS_OF_SQL}), 0) AS future_stamps
+FROM (SELECT project_id, table_name, record_id, _etl_synced, payload, count(*) AS n
+      FROM bronze_rows GROUP BY ALL)
+GROUP BY project_id, table_name
+"""
