@@ -115,7 +115,7 @@ def latest_run_per_endpoint(linked: DataFrame) -> DataFrame:
 
 def endpoint_universe(table_metadata: DataFrame, latest_runs: DataFrame) -> DataFrame:
     """Listed endpoints (lower-cased, stripped) plus endpoints found only in run records."""
-    listed = registry.active_endpoints(table_metadata).select(
+    listed = registry.endpoint_rows(table_metadata).select(
         strip_whitespace(F.lower("endpoint")).alias("endpoint"))
     seen = latest_runs.select(F.col("endpoint_name").alias("endpoint"))
     return (listed.unionByName(seen)
@@ -267,11 +267,17 @@ def freshness_board(companies: DataFrame, table_metadata: DataFrame, run_snapsho
     if mode == "snapshot" and not latest.isEmpty():
         endpoints = _bounded_list(endpoint_universe(table_metadata, latest), "endpoint",
                                   MAX_BOARD_ENDPOINTS)
-        linked = latest.select("company_id", "company_name").distinct()
-        cells = registry.with_tables(linked, endpoints, "endpoint")
-        runs = latest.select("company_id", F.col("endpoint_name").alias("endpoint"),
-                             "max_sync", "actual_status")
-        board = cells.join(runs, ["company_id", "endpoint"], "left")
+        # One grouping per linked company gathers its runs by endpoint (a map
+        # bounded by the endpoint list); each company row then expands over
+        # the endpoint list and looks its run up, with no join back.
+        runs = latest.groupBy("company_id", "company_name").agg(F.map_from_entries(
+            F.collect_list(F.struct("endpoint_name", F.struct("max_sync", "actual_status"))))
+            .alias("runs"))
+        cell = F.element_at(F.col("runs"), F.col("endpoint"))
+        board = (registry.with_tables(runs, endpoints, "endpoint")
+                 .select("company_id", "company_name", "endpoint",
+                         cell["max_sync"].alias("max_sync"),
+                         cell["actual_status"].alias("actual_status")))
         source = "snapshot"
     else:
         grid = registry.expected_grid(companies, table_metadata, environment, "endpoints")
@@ -296,7 +302,7 @@ def coverage_kpis(board: DataFrame, companies: DataFrame, table_metadata: DataFr
     tagged = (
         registry.environment_companies(companies, environment)
         .select(F.lit("company").alias("kind"), F.lit(None).cast("timestamp").alias("max_sync"))
-        .unionByName(registry.active_endpoints(table_metadata)
+        .unionByName(registry.endpoint_rows(table_metadata)
                      .select(F.lit("endpoint").alias("kind"),
                              F.lit(None).cast("timestamp").alias("max_sync")))
         .unionByName(board.select(F.lit("cell").alias("kind"), "max_sync")))

@@ -33,35 +33,43 @@ def environment_companies(companies: DataFrame, environment: str) -> DataFrame:
             .select("company_id", "company_name", "company_project_id"))
 
 
-def active_endpoints(table_metadata: DataFrame) -> DataFrame:
-    """Endpoint names of active monitored tables, sorted, duplicates kept."""
+def endpoint_rows(table_metadata: DataFrame) -> DataFrame:
+    """Endpoint names of active monitored tables, duplicates kept (unordered)."""
     return (table_metadata
             .filter(F.col("active") & F.col("endpoint").isNotNull()
                     & F.col("endpoint.name").isNotNull())
-            .select(F.col("endpoint.name").alias("endpoint"))
-            .orderBy("endpoint"))
+            .select(F.col("endpoint.name").alias("endpoint")))
 
 
-def bronze_tables(table_metadata: DataFrame) -> DataFrame:
-    """Monitored tables fed from bronze: endpoint present, active and bronze-fed."""
+def active_endpoints(table_metadata: DataFrame) -> DataFrame:
+    """Endpoint names of active monitored tables, sorted, duplicates kept."""
+    return endpoint_rows(table_metadata).orderBy("endpoint")
+
+
+def bronze_table_rows(table_metadata: DataFrame) -> DataFrame:
+    """Monitored tables fed from bronze (unordered)."""
     return (table_metadata
             .filter(F.col("endpoint").isNotNull() & F.col("active") & F.col("silver_use_bronze"))
-            .select("table_name")
-            .orderBy("table_name"))
+            .select("table_name"))
+
+
+def bronze_tables(table_metadata: DataFrame) -> DataFrame:
+    """Monitored tables fed from bronze: endpoint present, active and bronze-fed."""
+    return bronze_table_rows(table_metadata).orderBy("table_name")
 
 
 def capped_bronze_tables(table_metadata: DataFrame, limit: int = 11) -> DataFrame:
     """The first ``limit`` bronze-fed tables by name: the tables the status job tracks."""
-    return (bronze_tables(table_metadata).distinct()
+    return (bronze_table_rows(table_metadata).distinct()
             .orderBy("table_name").limit(limit))
 
 
 def monitored_table_names(table_metadata: DataFrame, listing: str = "endpoints") -> list[str]:
     """Distinct names of the monitored tables, sorted, collected from the config table."""
     if listing == "endpoints":
-        names = active_endpoints(table_metadata).select(F.col("endpoint").alias("table_name"))
+        names = endpoint_rows(table_metadata).select(F.col("endpoint").alias("table_name"))
     elif listing == "bronze_tables":
-        names = bronze_tables(table_metadata)
+        names = bronze_table_rows(table_metadata)
     else:
         raise ValueError(f"unknown table list {listing!r}")
     rows = names.distinct().orderBy("table_name").limit(MAX_MONITORED_TABLES + 1).collect()
@@ -111,17 +119,22 @@ def first_active_environment(companies: DataFrame,
             .select("company_id", "first.environment", "first.project_id"))
 
 
-def resolve_projects(pairs: DataFrame, companies: DataFrame,
-                     priority: Sequence[str] = ENVIRONMENT_PRIORITY) -> DataFrame:
-    """Each pair with the project of its company's first active environment.
+def pair_projects(pairs: DataFrame, companies: DataFrame,
+                  priority: Sequence[str] = ENVIRONMENT_PRIORITY) -> DataFrame:
+    """Each pair with the project of its company's first active environment (unordered).
 
     A blank project drops the pair; later environments are not tried.
     """
     first = first_active_environment(companies, priority)
     return (pairs.join(first, "company_id")
             .filter(F.col("project_id").isNotNull() & (F.col("project_id") != ""))
-            .select("company_id", "table_name", "project_id", "environment")
-            .orderBy("company_id", "table_name"))
+            .select("company_id", "table_name", "project_id", "environment"))
+
+
+def resolve_projects(pairs: DataFrame, companies: DataFrame,
+                     priority: Sequence[str] = ENVIRONMENT_PRIORITY) -> DataFrame:
+    """Resolved pairs in report order (company, table)."""
+    return pair_projects(pairs, companies, priority).orderBy("company_id", "table_name")
 
 
 def unresolved_pairs(pairs: DataFrame, companies: DataFrame,

@@ -140,7 +140,7 @@ def refreshed_status(sync_status: DataFrame, companies: DataFrame, table_metadat
     """
     status = add_status_columns(sync_status)
     pairs = registry.tracked_pairs(status, table_metadata, limit)
-    resolved = registry.resolve_projects(pairs, companies)
+    resolved = registry.pair_projects(pairs, companies)
     blocked = unreadable_tables(catalog_tables)
     measurable = resolved.join(blocked, ["project_id", "table_name"], "left_anti")
     failed = resolved.join(blocked, ["project_id", "table_name"], "left_semi")

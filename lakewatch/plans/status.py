@@ -59,7 +59,7 @@ def _resolved(spark: SparkSession, root: str):
     sync_status, table_metadata, companies = load(
         spark, root, "sync_status", "table_metadata", "companies")
     pairs = registry.tracked_pairs(sync_status, table_metadata)
-    return registry.resolve_projects(pairs, companies)
+    return registry.pair_projects(pairs, companies)
 
 
 def sync_stats(spark: SparkSession, root: str) -> DataFrame:
