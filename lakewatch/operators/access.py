@@ -451,6 +451,21 @@ def backfill_access_history(access_snapshot: DataFrame, as_of: datetime) -> Data
                     "change.change_type", "change.previous_roles", "change.new_roles"))
 
 
+def access_change_trend(changes: DataFrame) -> DataFrame:
+    """Per environment and capture: how many grants were added, removed and modified.
+
+    ``changes`` is a change history in the layout of ``backfill_access_history``.
+    One grouping with a partial aggregate; a capture with no change has no row.
+    """
+    kind = F.col("change_type")
+    return (changes.groupBy("environment", "snapshot_timestamp")
+            .agg(F.count_if(kind == "ADDED").alias("added"),
+                 F.count_if(kind == "REMOVED").alias("removed"),
+                 F.count_if(kind == "MODIFIED").alias("modified"),
+                 F.count("*").alias("changes"))
+            .orderBy("environment", "snapshot_timestamp"))
+
+
 # ---------------------------------------------------------------- capture reports
 
 def latest_captures(access_snapshot: DataFrame, as_of: datetime) -> DataFrame:
@@ -520,3 +535,44 @@ def unused_grants(access_snapshot: DataFrame, audit_log: DataFrame, as_of: datet
                .distinct())
     return (grants.join(callers, ["source_project_id", "dataset_id", "caller"], "left_anti")
             .select("environment", "source_project_id", "dataset_id", "principal_email", "roles"))
+
+
+# Roles that make a principal an owner of a dataset: the legacy dataset role
+# and its IAM equivalent.
+OWNER_ROLES = ("OWNER", "roles/bigquery.dataOwner")
+
+
+def stale_grant_owners(access_snapshot: DataFrame, audit_log: DataFrame, as_of: datetime,
+                       idle_days: int = 30, days: int = 90,
+                       owner_roles: Sequence[str] = OWNER_ROLES,
+                       service: str = audit.AUDITED_SERVICE) -> DataFrame:
+    """Dataset owners of each environment's latest capture who have gone quiet.
+
+    Activity is any call of the audited service in the ``days`` look-back
+    window, failed calls included, matched on the lower-cased address. An
+    owner with no call in the window is ``NO_ACTIVITY``; one whose last call
+    fell ``idle_days`` or more calendar days before ``as_of`` is ``IDLE``.
+    Calls are reduced to one row per caller with a partial aggregate before
+    they meet the owners, so a caller with a large share of the log costs one
+    row per task.
+    """
+    owners = (latest_capture_rows(access_snapshot, as_of)
+              .filter((F.col("principal_type") == "USER")
+                      & F.col("role").isin(list(owner_roles)))
+              .select("environment", "source_project_id", "dataset_id", "principal_email")
+              .distinct()
+              .withColumn("caller", F.lower("principal_email")))
+    last = (audit.audit_calls(audit_log, as_of, days, service)
+            .filter(audit.principal().isNotNull())
+            .groupBy(F.lower(audit.principal()).alias("caller"))
+            .agg(F.to_date(F.max("timestamp")).alias("last_activity_date")))
+    idle = F.datediff(F.lit(as_utc(as_of).date()), F.col("last_activity_date"))
+    status = (F.when(F.col("last_activity_date").isNull(), F.lit("NO_ACTIVITY"))
+              .when(F.col("days_inactive") >= idle_days, F.lit("IDLE")))
+    return (owners.join(last, "caller", "left")
+            .withColumn("days_inactive", idle)
+            .withColumn("status", status)
+            .filter(F.col("status").isNotNull())
+            .select("environment", "source_project_id", "dataset_id", "principal_email",
+                    "last_activity_date", "days_inactive", "status")
+            .orderBy("environment", "source_project_id", "dataset_id", "principal_email"))

@@ -140,11 +140,45 @@ def refreshed_status(sync_status: DataFrame, companies: DataFrame, table_metadat
     """
     status = add_status_columns(sync_status)
     pairs = registry.tracked_pairs(status, table_metadata, limit)
-    resolved = registry.pair_projects(pairs, companies)
-    blocked = unreadable_tables(catalog_tables)
-    measurable = resolved.join(blocked, ["project_id", "table_name"], "left_anti")
-    failed = resolved.join(blocked, ["project_id", "table_name"], "left_semi")
+    measurable, failed = _split_pairs(pairs, companies, catalog_tables)
     table = merge_sync_status(status, sync_stats(measurable, bronze), as_of)
     return {"table": table, "updated": measurable.select(*STATUS_KEY),
             "failed": failed.select(*STATUS_KEY),
             "unresolved": registry.unresolved_pairs(pairs, companies)}
+
+
+def _split_pairs(pairs: DataFrame, companies: DataFrame,
+                 catalog_tables: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Resolved pairs the refresh can measure, and those whose table is unreadable."""
+    resolved = registry.pair_projects(pairs, companies)
+    blocked = unreadable_tables(catalog_tables)
+    return (resolved.join(blocked, ["project_id", "table_name"], "left_anti"),
+            resolved.join(blocked, ["project_id", "table_name"], "left_semi"))
+
+
+def sync_status_drift(sync_status: DataFrame, companies: DataFrame, table_metadata: DataFrame,
+                      catalog_tables: DataFrame, bronze: DataFrame,
+                      limit: int = 11) -> DataFrame:
+    """Status rows whose stored load time or row count differs from a fresh measurement.
+
+    It measures exactly what the scheduled refresh would (tracked, resolved and
+    readable pairs, stamped rows only) without writing anything, so a team can
+    see what the next run will change. NULL equals NULL; a stored value next to
+    a NULL measurement is a change. ``change`` is LOAD_TIME, ROW_COUNT or BOTH.
+    """
+    status = add_status_columns(sync_status)
+    pairs = registry.tracked_pairs(status, table_metadata, limit)
+    measurable, _ = _split_pairs(pairs, companies, catalog_tables)
+    fresh = sync_stats(measurable, bronze)
+    time_moved = ~F.col("last_etl_synced").eqNullSafe(F.col("max_sync"))
+    count_moved = ~F.col("row_count").eqNullSafe(F.col("new_row_count"))
+    change = (F.when(time_moved & count_moved, F.lit("BOTH"))
+              .when(time_moved, F.lit("LOAD_TIME"))
+              .when(count_moved, F.lit("ROW_COUNT")))
+    return (status.join(fresh.withColumnRenamed("row_count", "new_row_count"), STATUS_KEY)
+            .withColumn("change", change)
+            .filter(F.col("change").isNotNull())
+            .select("company_id", "table_name", "project_id",
+                    F.col("last_etl_synced").alias("stored_last_etl_synced"),
+                    F.col("max_sync").alias("new_last_etl_synced"),
+                    F.col("row_count").alias("stored_row_count"), "new_row_count", "change"))

@@ -399,6 +399,24 @@ WHERE next_capture IS NOT NULL AND (next_seen IS NULL OR next_seen <> next_captu
 """
 
 
+def access_change_trend(spark: SparkSession, root: str,
+                        as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per environment and capture, grants added, removed and modified since the one before."""
+    (snapshot,) = load(spark, root, "access_snapshot")
+    return ops.access_change_trend(ops.backfill_access_history(snapshot, as_of))
+
+
+ACCESS_CHANGE_TREND_SQL = f"""
+SELECT environment, snapshot_timestamp,
+       count(*) FILTER (WHERE change_type = 'ADDED') AS added,
+       count(*) FILTER (WHERE change_type = 'REMOVED') AS removed,
+       count(*) FILTER (WHERE change_type = 'MODIFIED') AS modified,
+       count(*) AS changes
+FROM ({BACKFILL_ACCESS_HISTORY_SQL})
+GROUP BY environment, snapshot_timestamp
+"""
+
+
 # ---------------------------------------------------------------- capture reports
 
 def environment_access_report(spark: SparkSession, root: str,
@@ -704,3 +722,39 @@ def run_access_audit(spark: SparkSession, root: str, as_of: datetime = DEFAULT_A
 
 
 RUN_ACCESS_AUDIT_SQL = capture_sql("TRUE")
+
+
+def stale_grant_owners(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                       idle_days: int = 30, days: int = 90) -> DataFrame:
+    """Dataset owners in the latest captures with no recent call, for access reviews."""
+    snapshot, audit_log = load(spark, root, "access_snapshot", "audit_log")
+    return ops.stale_grant_owners(snapshot, audit_log, as_of, idle_days, days)
+
+
+def _all_calls_sql(days: int) -> str:
+    since = day_start(DEFAULT_AS_OF, days).strftime("%Y-%m-%d %H:%M:%S+00")
+    return (f"SELECT * FROM audit_log WHERE serviceName = '{AUDITED_SERVICE}' "
+            f"AND \"timestamp\" >= TIMESTAMPTZ '{since}'")
+
+
+STALE_GRANT_OWNERS_SQL = f"""
+WITH owners AS (
+  SELECT DISTINCT environment, source_project_id, dataset_id, principal_email
+  FROM ({_LATEST_CAPTURE_SQL})
+  WHERE principal_type = 'USER' AND role IN ('OWNER', 'roles/bigquery.dataOwner')),
+last AS (
+  SELECT lower(protoPayload.authenticationInfo.principalEmail) AS caller,
+         CAST(timezone('UTC', max("timestamp")) AS DATE) AS last_activity_date
+  FROM ({_all_calls_sql(90)})
+  WHERE protoPayload.authenticationInfo.principalEmail IS NOT NULL
+  GROUP BY 1),
+j AS (
+  SELECT o.*, l.last_activity_date,
+         CAST({AS_OF_DATE_SQL} - l.last_activity_date AS INTEGER) AS days_inactive
+  FROM owners o LEFT JOIN last l ON l.caller = lower(o.principal_email))
+SELECT environment, source_project_id, dataset_id, principal_email, last_activity_date,
+       days_inactive,
+       CASE WHEN last_activity_date IS NULL THEN 'NO_ACTIVITY' ELSE 'IDLE' END AS status
+FROM j
+WHERE last_activity_date IS NULL OR days_inactive >= 30
+"""

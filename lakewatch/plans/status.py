@@ -239,3 +239,31 @@ WHERE NOT EXISTS (SELECT 1 FROM catalog_tables c
                   WHERE c.project_id = m.project_id AND c.dataset_id = 'bronze'
                     AND c.table_id = m.table_name AND NOT c.readable)
 """)
+
+
+def sync_status_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Status rows the next refresh would change, measured without writing anything."""
+    sync_status, companies, table_metadata, catalog = load(
+        spark, root, "sync_status", "companies", "table_metadata", "catalog_tables")
+    return ops.sync_status_drift(sync_status, companies, table_metadata, catalog,
+                                 _bronze(spark, root))
+
+
+SYNC_STATUS_DRIFT_SQL = f"""
+WITH m AS (SELECT m.* FROM ({SYNC_STATS_SQL}) m
+           WHERE NOT EXISTS (SELECT 1 FROM catalog_tables c
+                             WHERE c.project_id = m.project_id AND c.dataset_id = 'bronze'
+                               AND c.table_id = m.table_name AND NOT c.readable)),
+d AS (SELECT s.company_id, s.table_name, m.project_id,
+             s.last_etl_synced AS stored_last_etl_synced, m.max_sync AS new_last_etl_synced,
+             s.row_count AS stored_row_count, m.row_count AS new_row_count,
+             s.last_etl_synced IS DISTINCT FROM m.max_sync AS time_moved,
+             s.row_count IS DISTINCT FROM m.row_count AS count_moved
+      FROM sync_status s
+      JOIN m ON m.company_id = s.company_id AND m.table_name = s.table_name)
+SELECT company_id, table_name, project_id, stored_last_etl_synced, new_last_etl_synced,
+       stored_row_count, new_row_count,
+       CASE WHEN time_moved AND count_moved THEN 'BOTH'
+            WHEN time_moved THEN 'LOAD_TIME' ELSE 'ROW_COUNT' END AS change
+FROM d WHERE time_moved OR count_moved
+"""
