@@ -316,6 +316,24 @@ def coverage_kpis(board: DataFrame, companies: DataFrame, table_metadata: DataFr
     return counts.withColumn("missing_cells", F.col("total_cells") - F.col("synced_cells"))
 
 
+def company_health(board: DataFrame) -> DataFrame:
+    """Per company of a board: its cells by status, worst company first.
+
+    One grouping with a partial aggregate over the board's cells (one row per
+    company and endpoint), so the cost follows the board, not the bronze data.
+    Order: most RED, then most MISSING, then most YELLOW cells, then company id.
+    """
+    status = F.col("status")
+    return (board.groupBy("company_id", "company_name")
+            .agg(F.count("*").alias("cells"),
+                 F.count_if(status == "GREEN").alias("green"),
+                 F.count_if(status == "YELLOW").alias("yellow"),
+                 F.count_if(status == "RED").alias("red"),
+                 F.count_if(status == "MISSING").alias("missing"))
+            .orderBy(F.col("red").desc(), F.col("missing").desc(), F.col("yellow").desc(),
+                     "company_id"))
+
+
 def freshness_board_by_table(companies: DataFrame, table_metadata: DataFrame, bronze: DataFrame,
                              as_of: datetime, environment: str = "pro") -> DataFrame:
     """Older board: bronze-fed tables against active companies, with tier and text."""

@@ -398,6 +398,26 @@ FROM (
 """
 
 
+def company_health(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                   environment: str = DEFAULT_ENVIRONMENT, mode: str = "snapshot") -> DataFrame:
+    """Per company of the board: cells that are GREEN, YELLOW, RED and MISSING."""
+    companies, table_metadata = load(spark, root, "companies", "table_metadata")
+    board = ops.freshness_board(companies, table_metadata, _runs(spark, root),
+                                _bronze(spark, root), as_of, environment, mode)
+    return ops.company_health(board)
+
+
+COMPANY_HEALTH_SQL = f"""
+SELECT company_id, company_name, count(*) AS cells,
+       count(*) FILTER (WHERE status = 'GREEN') AS green,
+       count(*) FILTER (WHERE status = 'YELLOW') AS yellow,
+       count(*) FILTER (WHERE status = 'RED') AS red,
+       count(*) FILTER (WHERE status = 'MISSING') AS missing
+FROM ({BOARD_SQL})
+GROUP BY company_id, company_name
+"""
+
+
 # ---------------------------------------------------------------- matrices
 
 def sync_matrix(spark: SparkSession, root: str,

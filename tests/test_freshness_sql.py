@@ -35,6 +35,7 @@ CASES = [
     (freshness.run_snapshot_sample, freshness.RUN_SNAPSHOT_SAMPLE_SQL),
     (freshness.freshness_board, freshness.FRESHNESS_BOARD_SQL),
     (freshness.coverage_kpis, freshness.COVERAGE_KPIS_SQL),
+    (freshness.company_health, freshness.COMPANY_HEALTH_SQL),
 ]
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewatch import schemas
-from lakewatch.operators import access, status
+from lakewatch.operators import access, freshness, status
 from lakewatch.plans import access as access_jobs
 from lakewatch.plans import status as status_jobs
 from tests.compare import assert_same
@@ -153,3 +153,17 @@ def test_trend_counts_each_capture_against_the_one_before(spark):
                                            kinds.count("MODIFIED"), len(kinds))
     assert trend == expected
     assert expected[("pro", c2)] == (1, 1, 1, 3)
+
+
+# ---------------------------------------------------------------- company health
+
+def test_company_health_counts_and_order(spark):
+    board = spark.createDataFrame(
+        [(1, "A", "e1", "GREEN"), (1, "A", "e2", "RED"), (1, "A", "e3", "MISSING"),
+         (2, "B", "e1", "RED"), (2, "B", "e2", "MISSING"), (2, "B", "e3", "MISSING"),
+         (3, "C", "e1", "YELLOW"), (3, "C", "e2", "GREEN"), (3, "C", "e3", "GREEN"),
+         (4, None, "e1", "GREEN")],
+        "company_id bigint, company_name string, endpoint string, status string")
+    rows = [tuple(r) for r in freshness.company_health(board).collect()]
+    assert rows == [(2, "B", 3, 0, 0, 1, 2), (1, "A", 3, 1, 0, 1, 1),
+                    (3, "C", 3, 2, 1, 0, 0), (4, None, 1, 1, 0, 0, 0)]
