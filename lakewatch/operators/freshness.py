@@ -247,11 +247,22 @@ def status_cells(latest_runs: DataFrame, as_of: datetime, tz: str = REPORT_ZONE,
 
 # ---------------------------------------------------------------- boards
 
-def _bounded_list(df: DataFrame, column: str, limit: int) -> list[str]:
-    rows = df.select(column).distinct().orderBy(column).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct values of {column}")
-    return [row[0] for row in rows]
+def _board_endpoints(table_metadata: DataFrame, latest_runs: DataFrame) -> tuple[bool, list[str]]:
+    """Whether any run record links, and the endpoint universe, in one small collect.
+
+    Linked run rows always carry an endpoint, so some run links exactly when
+    an endpoint of the universe was seen in the run records.
+    """
+    listed = registry.endpoint_rows(table_metadata).select(
+        strip_whitespace(F.lower("endpoint")).alias("endpoint"), F.lit(False).alias("seen"))
+    seen = latest_runs.select(F.col("endpoint_name").alias("endpoint"), F.lit(True).alias("seen"))
+    rows = (listed.unionByName(seen)
+            .filter(F.col("endpoint").isNotNull() & (F.col("endpoint") != ""))
+            .groupBy("endpoint").agg(F.max("seen").alias("seen"))
+            .orderBy("endpoint").limit(MAX_BOARD_ENDPOINTS + 1).collect())
+    if len(rows) > MAX_BOARD_ENDPOINTS:
+        raise ValueError(f"more than {MAX_BOARD_ENDPOINTS} distinct endpoints on one board")
+    return any(row.seen for row in rows), [row.endpoint for row in rows]
 
 
 def freshness_board(companies: DataFrame, table_metadata: DataFrame, run_snapshot: DataFrame,
@@ -264,9 +275,9 @@ def freshness_board(companies: DataFrame, table_metadata: DataFrame, run_snapsho
     the bronze load stamps. The choice is made once for the whole board.
     """
     latest = latest_run_per_endpoint(link_run_snapshot(run_snapshot, companies, environment))
-    if mode == "snapshot" and not latest.isEmpty():
-        endpoints = _bounded_list(endpoint_universe(table_metadata, latest), "endpoint",
-                                  MAX_BOARD_ENDPOINTS)
+    linked, endpoints = (_board_endpoints(table_metadata, latest) if mode == "snapshot"
+                         else (False, []))
+    if linked:
         # One grouping per linked company gathers its runs by endpoint (a map
         # bounded by the endpoint list); each company row then expands over
         # the endpoint list and looks its run up, with no join back.
