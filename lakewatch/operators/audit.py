@@ -269,6 +269,29 @@ def hourly_access_anomalies(audit_log: DataFrame, as_of: datetime, days: int = 7
             .orderBy("principal_email", "access_hour"))
 
 
+def call_failure_rates(audit_log: DataFrame, as_of: datetime, days: int = 7,
+                       service: str = AUDITED_SERVICE) -> DataFrame:
+    """Per principal and method with failed calls: calls, failures, rate and last failure.
+
+    A call fails when its status code is set (code 0 included, as everywhere in
+    these reports). Principals are exact text and NULL is one group. One
+    grouping with a partial aggregate, so a principal with a large share of
+    the log is reduced per task before the shuffle. Highest rate first.
+    """
+    calls = audit_calls(audit_log, as_of, days, service)
+    failed = ~succeeded()
+    return (calls.groupBy(principal().alias("principal_email"), method().alias("method"))
+            .agg(F.count("*").alias("calls"),
+                 F.count_if(failed).alias("failed_calls"),
+                 F.max(F.when(failed, F.col("timestamp"))).alias("last_failure"))
+            .filter(F.col("failed_calls") > 0)
+            .select("principal_email", "method", "calls", "failed_calls",
+                    (F.col("failed_calls") / F.col("calls")).alias("failure_rate"),
+                    "last_failure")
+            .orderBy(F.col("failure_rate").desc(), F.col("calls").desc(),
+                     F.col("principal_email").asc_nulls_last(), "method"))
+
+
 def approx_dataset_principals(audit_log: DataFrame, as_of: datetime, days: int = 30,
                               service: str = AUDITED_SERVICE, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct callers per dataset (HyperLogLog++), exact call counts.

@@ -327,6 +327,22 @@ def coverage_kpis(board: DataFrame, companies: DataFrame, table_metadata: DataFr
     return counts.withColumn("missing_cells", F.col("total_cells") - F.col("synced_cells"))
 
 
+def repeated_run_failures(latest_runs: DataFrame) -> DataFrame:
+    """Latest run cells whose current and previous runs both failed.
+
+    A loader endpoint that fails twice in a row needs more than a retry. The
+    status text is compared stripped and upper-cased, so ``' failed'`` counts.
+    The input is one row per company and endpoint, so this is a plain filter.
+    """
+    def failed(name: str) -> Column:
+        return F.upper(strip_whitespace(F.col(name))) == "FAILED"
+
+    return (latest_runs.filter(failed("actual_status") & failed("last_status"))
+            .select("company_id", "company_name", "endpoint_name", "max_sync",
+                    "actual_status", "last_status", "updated_at")
+            .orderBy("company_id", "endpoint_name"))
+
+
 def company_health(board: DataFrame) -> DataFrame:
     """Per company of a board: its cells by status, worst company first.
 

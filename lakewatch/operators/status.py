@@ -182,3 +182,30 @@ def sync_status_drift(sync_status: DataFrame, companies: DataFrame, table_metada
                     F.col("last_etl_synced").alias("stored_last_etl_synced"),
                     F.col("max_sync").alias("new_last_etl_synced"),
                     F.col("row_count").alias("stored_row_count"), "new_row_count", "change"))
+
+
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def overdue_status_rows(sync_status: DataFrame, table_metadata: DataFrame, as_of: datetime,
+                        max_age_hours: int = 12, limit: int = 11) -> DataFrame:
+    """Status rows of tracked tables that the scheduled refresh has not touched lately.
+
+    The refresh runs several times a day and stamps ``updated_at`` on every row
+    it measures, so a tracked row never stamped (NEVER_UPDATED) or stamped
+    ``max_age_hours`` or more whole hours before ``as_of`` (OVERDUE) points at
+    a failing or skipped pair. The tracked-table list is at most ``limit``
+    rows, so it is broadcast.
+    """
+    status = add_status_columns(sync_status)
+    tracked = registry.capped_bronze_tables(table_metadata, limit)
+    hours = F.floor((F.unix_micros(ts_lit(as_of)) - F.unix_micros(F.col("updated_at")))
+                    / F.lit(MICROS_PER_HOUR)).cast("bigint")
+    reason = (F.when(F.col("updated_at").isNull(), F.lit("NEVER_UPDATED"))
+              .when(F.col("hours_since_update") >= max_age_hours, F.lit("OVERDUE")))
+    return (status.join(F.broadcast(tracked), "table_name", "left_semi")
+            .withColumn("hours_since_update", hours)
+            .withColumn("reason", reason)
+            .filter(F.col("reason").isNotNull())
+            .select("company_id", "table_name", "updated_at", "hours_since_update", "reason")
+            .orderBy("company_id", "table_name"))

@@ -259,3 +259,23 @@ FROM (
 GROUP BY event_date
 ORDER BY event_date
 """
+
+
+def call_failure_rates(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                       days: int = 7) -> DataFrame:
+    """Principals and methods whose calls failed in the last week, with their failure rate."""
+    (audit_log,) = load(spark, root, "audit_log")
+    return ops.call_failure_rates(audit_log, as_of, days)
+
+
+CALL_FAILURE_RATES_SQL = f"""
+SELECT {_PRINCIPAL} AS principal_email, protoPayload.methodName AS method,
+       count(*) AS calls,
+       count(*) FILTER (WHERE protoPayload.status.code IS NOT NULL) AS failed_calls,
+       CAST(count(*) FILTER (WHERE protoPayload.status.code IS NOT NULL) AS DOUBLE) / count(*)
+         AS failure_rate,
+       max("timestamp") FILTER (WHERE protoPayload.status.code IS NOT NULL) AS last_failure
+FROM ({_calls_sql(7)})
+GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE protoPayload.status.code IS NOT NULL) > 0
+"""

@@ -398,6 +398,20 @@ FROM (
 """
 
 
+def repeated_run_failures(spark: SparkSession, root: str,
+                          environment: str = DEFAULT_ENVIRONMENT) -> DataFrame:
+    """Linked endpoints whose current and previous load runs both failed."""
+    return ops.repeated_run_failures(_latest(spark, root, environment))
+
+
+REPEATED_RUN_FAILURES_SQL = f"""
+SELECT company_id, company_name, endpoint_name, max_sync, actual_status, last_status, updated_at
+FROM ({LATEST_RUNS_SQL})
+WHERE upper({_strip_sql("actual_status")}) = 'FAILED'
+  AND upper({_strip_sql("last_status")}) = 'FAILED'
+"""
+
+
 def company_health(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
                    environment: str = DEFAULT_ENVIRONMENT, mode: str = "snapshot") -> DataFrame:
     """Per company of the board: cells that are GREEN, YELLOW, RED and MISSING."""

@@ -19,7 +19,7 @@ from lakewatch.operators import registry
 from lakewatch.operators import status as ops
 from lakewatch.plans.common import AS_OF_SQL, DEFAULT_AS_OF, load
 from lakewatch.plans.freshness import _bronze
-from lakewatch.plans.registry import RESOLVE_PROJECTS_SQL
+from lakewatch.plans.registry import RESOLVE_PROJECTS_SQL, TRACKED_TABLES_SQL
 from lakewatch.session import new_run_dir
 from lakewatch.sinks import read_version, write_version
 
@@ -267,3 +267,22 @@ SELECT company_id, table_name, project_id, stored_last_etl_synced, new_last_etl_
             WHEN time_moved THEN 'LOAD_TIME' ELSE 'ROW_COUNT' END AS change
 FROM d WHERE time_moved OR count_moved
 """
+
+
+def overdue_status_rows(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                        max_age_hours: int = 12) -> DataFrame:
+    """Tracked status rows the refresh has not stamped within ``max_age_hours``."""
+    sync_status, table_metadata = load(spark, root, "sync_status", "table_metadata")
+    return ops.overdue_status_rows(sync_status, table_metadata, as_of, max_age_hours)
+
+
+OVERDUE_STATUS_ROWS_SQL = f"""
+SELECT company_id, table_name, updated_at, hours_since_update,
+       CASE WHEN updated_at IS NULL THEN 'NEVER_UPDATED' ELSE 'OVERDUE' END AS reason
+FROM (SELECT company_id, table_name, updated_at,
+             CAST(floor((epoch_us({AS_OF_SQL}) - epoch_us(updated_at)) / 3600000000.0) AS BIGINT)
+               AS hours_since_update
+      FROM sync_status
+      WHERE table_name IN (SELECT table_name FROM ({TRACKED_TABLES_SQL})))
+WHERE updated_at IS NULL OR hours_since_update >= 12
+"""

@@ -18,6 +18,7 @@ CASES = [
     (audit.daily_operation_rank, audit.DAILY_OPERATION_RANK_SQL),
     (audit.hourly_access_anomalies, audit.HOURLY_ACCESS_ANOMALIES_SQL),
     (audit.classify_service_accounts, audit.CLASSIFY_SERVICE_ACCOUNTS_SQL),
+    (audit.call_failure_rates, audit.CALL_FAILURE_RATES_SQL),
 ]
 
 

@@ -36,6 +36,7 @@ CASES = [
     (freshness.freshness_board, freshness.FRESHNESS_BOARD_SQL),
     (freshness.coverage_kpis, freshness.COVERAGE_KPIS_SQL),
     (freshness.company_health, freshness.COMPANY_HEALTH_SQL),
+    (freshness.repeated_run_failures, freshness.REPEATED_RUN_FAILURES_SQL),
 ]
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewatch import schemas
-from lakewatch.operators import access, freshness, status
+from lakewatch.operators import access, audit, freshness, status
 from lakewatch.plans import access as access_jobs
 from lakewatch.plans import status as status_jobs
 from tests.compare import assert_same
@@ -167,3 +167,56 @@ def test_company_health_counts_and_order(spark):
     rows = [tuple(r) for r in freshness.company_health(board).collect()]
     assert rows == [(2, "B", 3, 0, 0, 1, 2), (1, "A", 3, 1, 0, 1, 1),
                     (3, "C", 3, 2, 1, 0, 0), (4, None, 1, 1, 0, 0, 0)]
+
+
+# ---------------------------------------------------------------- repeated failures
+
+def test_repeated_failures_need_both_runs_failed(spark):
+    latest = spark.createDataFrame(
+        [(1, "A", "e1", None, "FAILED", "failed"),
+         (1, "A", "e2", None, " Failed\t", "FAILED "),   # padded and mixed case
+         (1, "A", "e3", None, "FAILED", "SUCCESS"),
+         (2, "B", "e1", None, "FAILED", None),
+         (2, "B", "e2", None, None, "FAILED"),
+         (2, "B", "e3", None, "FAILEDX", "FAILED")],
+        "company_id bigint, company_name string, endpoint_name string, max_sync timestamp, "
+        "actual_status string, last_status string").withColumn(
+        "updated_at", F.lit(None).cast("timestamp"))
+    got = [(r.company_id, r.endpoint_name) for r in
+           freshness.repeated_run_failures(latest).collect()]
+    assert got == [(1, "e1"), (1, "e2")]
+
+
+# ---------------------------------------------------------------- failure rates
+
+def test_failure_rates_count_code_zero_and_null_principals(spark):
+    rows = [
+        (ago(days=1), "a@x.com", None, "bigquery.googleapis.com"),
+        (ago(days=1), "a@x.com", 0, "bigquery.googleapis.com"),    # code 0 is a failure
+        (ago(days=2), "a@x.com", 7, "bigquery.googleapis.com"),
+        (ago(days=1), "A@x.com", 5, "bigquery.googleapis.com"),    # other text, other row
+        (ago(days=1), None, 5, "bigquery.googleapis.com"),
+        (ago(days=1), "ok@x.com", None, "bigquery.googleapis.com"),
+        (ago(days=1), "b@x.com", 5, "storage.googleapis.com"),     # other service
+        (ago(days=9), "old@x.com", 5, "bigquery.googleapis.com"),  # before the window
+    ]
+    got = [(r.principal_email, r.calls, r.failed_calls, round(r.failure_rate, 4))
+           for r in audit.call_failure_rates(_calls(spark, rows), AS_OF).collect()]
+    assert got == [("A@x.com", 1, 1, 1.0), (None, 1, 1, 1.0), ("a@x.com", 3, 2, 0.6667)]
+
+
+# ---------------------------------------------------------------- overdue status rows
+
+def test_overdue_rows_of_tracked_tables(spark):
+    sync = spark.createDataFrame([
+        (1, "t", None, None, ago(hours=11, minutes=59)),
+        (2, "t", None, None, ago(hours=12)),
+        (3, "t", None, None, None),
+        (4, "t", None, None, AS_OF + dt.timedelta(hours=1)),   # stamped later than as_of
+        (5, "other", None, None, ago(days=9)),                 # table not tracked
+    ], schemas.SYNC_STATUS)
+    metadata = spark.createDataFrame([("t", ("t",), True, True), ("other", ("o",), True, False)],
+                                      schemas.TABLE_METADATA)
+    got = [(r.company_id, r.hours_since_update, r.reason) for r in
+           status.overdue_status_rows(sync, metadata, AS_OF).collect()]
+    assert got == [(2, 12, "OVERDUE"), (3, None, "NEVER_UPDATED")]

@@ -16,6 +16,7 @@ CASES = [
     (status.dispatch_sync_stats, status.DISPATCH_SYNC_STATS_SQL),
     (status.merge_sync_status, status.MERGE_SYNC_STATUS_SQL),
     (status.refresh_sync_status, status.REFRESH_SYNC_STATUS_SQL),
+    (status.overdue_status_rows, status.OVERDUE_STATUS_ROWS_SQL),
 ]
 
 
