@@ -276,16 +276,12 @@ def capture_times(access_snapshot: DataFrame, environment: str, as_of: datetime,
     times = access_snapshot.filter(F.col("environment") == environment).select(
         "snapshot_timestamp").distinct()
     if current_ts is None:
-        newer_col = F.max(F.when(F.col("snapshot_timestamp") <= ts_lit(as_of),
-                                 F.col("snapshot_timestamp")))
-        top = (times.filter(F.col("snapshot_timestamp") <= ts_lit(as_of))
-               .withColumn("rn", F.row_number().over(
-                   Window.orderBy(F.col("snapshot_timestamp").desc())))
-               .filter(F.col("rn") <= 2))
-        row = top.agg(newer_col.alias("newer"),
-                      F.max(F.when(F.col("rn") == 2, F.col("snapshot_timestamp"))).alias("older")
-                      ).first()
-        return _aware(row.newer), _aware(row.older)
+        # A distributed top-2: each task keeps its two latest times.
+        top = [row.snapshot_timestamp for row in
+               times.filter(F.col("snapshot_timestamp") <= ts_lit(as_of))
+               .orderBy(F.col("snapshot_timestamp").desc()).limit(2).collect()]
+        top += [None] * (2 - len(top))
+        return _aware(top[0]), _aware(top[1])
     row = (times.filter(F.col("snapshot_timestamp") < ts_lit(current_ts))
            .agg(F.max("snapshot_timestamp").alias("older")).first())
     return as_utc(current_ts), _aware(row.older)
@@ -410,16 +406,17 @@ def access_history_rows(access_snapshot: DataFrame, environment: str, as_of: dat
 def backfill_access_history(access_snapshot: DataFrame, as_of: datetime) -> DataFrame:
     """Every environment's change history: each capture against the one before it.
 
-    Role sets are built per (environment, key, capture); one shuffle on the
-    grant key serves both that aggregate and the per-key window that finds the
-    key's previous and next appearance. A key absent from the next capture of
-    its environment yields a REMOVED row at that capture. Work per key grows
-    with the number of captures it appears in, never with a group of keys.
+    Role sets are built per (environment, key, capture) with a partial
+    aggregate, so repeated appends of a capture collapse inside each task
+    before the shuffle; the per-key window that finds the key's previous and
+    next appearance then works on one row per key and capture. A key absent
+    from the next capture of its environment yields a REMOVED row at that
+    capture. Work per key grows with the number of captures it appears in,
+    never with a group of keys or of copies.
     """
     env_key = ["environment", *GRANT_KEY]
     rows = access_snapshot.filter(F.col("snapshot_timestamp") <= ts_lit(as_of))
-    sets = (rows.repartition(*env_key)
-            .groupBy(*env_key, "snapshot_timestamp")
+    sets = (rows.groupBy(*env_key, "snapshot_timestamp")
             .agg(F.array_sort(F.collect_set("role")).alias("roles")))
     captures = (rows.select("environment", "snapshot_timestamp").distinct()
                 .withColumn("prev_capture", F.lag("snapshot_timestamp").over(
