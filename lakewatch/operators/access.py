@@ -158,26 +158,44 @@ def ordered_principals(grants: DataFrame, suffix: str = SERVICE_ACCOUNT_SUFFIX)
     return principals.withColumn("position", F.row_number().over(order))
 
 
+# Most principals one matrix shows; the list is collected to order its columns.
+MAX_MATRIX_PRINCIPALS = 10_000
+
+
+def matrix_principals(grants: DataFrame, suffix: str = SERVICE_ACCOUNT_SUFFIX) -> list[str]:
+    """The principals of a matrix in display order, collected (one project's, bounded)."""
+    rows = (ordered_principals(grants, suffix).orderBy("position")
+            .limit(MAX_MATRIX_PRINCIPALS + 1).collect())
+    if len(rows) > MAX_MATRIX_PRINCIPALS:
+        raise ValueError(f"more than {MAX_MATRIX_PRINCIPALS} principals for one access matrix")
+    return [row.principal for row in rows]
+
+
 def access_matrix_cells(grants: DataFrame, dataset_acl: DataFrame, project_id: str,
                         datasets: Sequence[str] | None = None,
-                        suffix: str = SERVICE_ACCOUNT_SUFFIX) -> DataFrame:
+                        suffix: str = SERVICE_ACCOUNT_SUFFIX,
+                        principals: Sequence[str] | None = None) -> DataFrame:
     """The access matrix in long form: chosen datasets by granted principals.
 
     One row per chosen dataset and principal with its display order, label and
     a tick when any role is held; no rows when there are no grants at all.
-    Datasets and principals meet on the project key, so the matrix is bounded
-    by one project's datasets times its principals.
+    Each dataset row expands in place over the principal list (a literal
+    array, bounded by one project's principals), so the matrix is spread over
+    the dataset rows' tasks; only the held (dataset, principal) pairs are
+    joined back. ``principals`` is the display order when already known.
     """
+    order = list(principals) if principals is not None else matrix_principals(grants, suffix)
     chosen = (chosen_datasets(dataset_acl, project_id, datasets)
-              .select("project_id", "dataset_id").distinct())
-    principals = (ordered_principals(grants, suffix)
-                  .select("principal", F.col("position").cast("int").alias("principal_order"),
-                          principal_label(F.col("principal"), suffix).alias("label"))
-                  .withColumn("project_id", F.lit(project_id)))
+              .select("dataset_id").distinct())
+    if not order:
+        chosen = chosen.limit(0)
+    listed = F.lit(order or [""])
+    cells = chosen.select("dataset_id", F.posexplode(listed).alias("position", "principal"))
     held = grants.select("dataset_id", "principal").distinct().withColumn("held", F.lit(True))
-    return (chosen.join(principals, "project_id")
-            .join(held, ["dataset_id", "principal"], "left")
-            .select("dataset_id", "principal", "principal_order", "label",
+    return (cells.join(held, ["dataset_id", "principal"], "left")
+            .select("dataset_id", "principal",
+                    (F.col("position") + 1).cast("int").alias("principal_order"),
+                    principal_label(F.col("principal"), suffix).alias("label"),
                     F.when(F.col("held"), F.lit(TICK)).otherwise(F.lit("")).alias("mark")))
 
 

@@ -233,8 +233,8 @@ def access_matrix(spark: SparkSession, root: str, project_id: str | None = None,
                   datasets: Sequence[str] | None = None) -> DataFrame:
     """Datasets by principals of one project: a tick where any role is held."""
     acl, project, grants = _grants(spark, root, project_id, datasets)
-    cells = ops.access_matrix_cells(grants, acl, project, datasets)
-    order = [r.principal for r in ops.ordered_principals(grants).orderBy("position").collect()]
+    order = ops.matrix_principals(grants)
+    cells = ops.access_matrix_cells(grants, acl, project, datasets, principals=order)
     return ops.access_matrix(cells, order)
 
 

@@ -252,6 +252,22 @@ def test_matrix_columns_follow_display_order(spark):
     assert tuple(stats) == (3, 5, 1, 3)
 
 
+def test_matrix_keeps_datasets_without_grants_and_is_empty_without_any(spark):
+    acl = spark.createDataFrame([
+        ("pro", "p", "d1", [("READER", "ana@x.com", None, None), ("READER", "ana@x.com", None, None)]),
+        ("pro", "p", "d2", []),
+        ("pro", "p", "d3", None),
+        ("pro", "q", "d9", [("OWNER", "zed@x.com", None, None)])], schemas.DATASET_ACL)
+    grants = access.selected_grants(acl, "p")
+    cells = sorted((r.dataset_id, r.principal, r.principal_order, r.mark)
+                   for r in access.access_matrix_cells(grants, acl, "p").collect())
+    assert cells == [("d1", "ana@x.com", 1, "✓"), ("d2", "ana@x.com", 1, ""),
+                     ("d3", "ana@x.com", 1, "")]
+    empty_acl = acl.filter(F.col("dataset_id") != "d1")
+    none = access.selected_grants(empty_acl, "p")
+    assert access.access_matrix_cells(none, empty_acl, "p").count() == 0
+
+
 def _snapshot(spark, rows):
     """Capture rows: (capture time, principal, role)."""
     return spark.createDataFrame(
