@@ -210,8 +210,12 @@ def daily_operation_rank(audit_log: DataFrame, as_of: datetime, days: int = 7,
 
     The rank is 1 + the number of groups of the same date with a larger count
     (ties share a rank, gaps follow). It is computed from a per-date histogram
-    of counts, which is small, instead of sorting all groups of a date in one
-    window partition; the groups then pick their rank up with a join.
+    of counts instead of sorting all groups of a date in one window partition;
+    the groups then pick their rank up with a broadcast join. The histogram is
+    provably small: k distinct counts on one date need at least k(k+1)/2 calls,
+    so a date with N calls has fewer than sqrt(2N) rows (about 45,000 for a
+    billion calls a day). Broadcasting it also keeps the many groups that share
+    a small count from meeting in one task of a shuffled join.
     """
     calls = audit_calls(audit_log, as_of, days, service, methods=methods, success_only=True)
     groups = (calls.groupBy(utc_date(F.col("timestamp")).alias("activity_date"),
@@ -224,7 +228,7 @@ def daily_operation_rank(audit_log: DataFrame, as_of: datetime, days: int = 7,
     ranks = histogram.select(
         "activity_date", "operation_count",
         (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).cast("int").alias("daily_rank"))
-    return (groups.join(ranks, ["activity_date", "operation_count"])
+    return (groups.join(F.broadcast(ranks), ["activity_date", "operation_count"])
             .select("activity_date", "principal_email", "operation", "dataset_id",
                     "operation_count", F.lit("SUCCESS").alias("status"), "daily_rank")
             .orderBy(F.col("activity_date").desc(), F.col("operation_count").desc()))
