@@ -591,3 +591,24 @@ def stale_grant_owners(access_snapshot: DataFrame, audit_log: DataFrame, as_of:
             .select("environment", "source_project_id", "dataset_id", "principal_email",
                     "last_activity_date", "days_inactive", "status")
             .orderBy("environment", "source_project_id", "dataset_id", "principal_email"))
+
+
+def principal_reach(access_snapshot: DataFrame, as_of: datetime,
+                    owner_roles: Sequence[str] = OWNER_ROLES) -> DataFrame:
+    """How far each principal reaches in its environment's latest capture.
+
+    Per environment and lower-cased principal: projects and datasets it holds
+    any role on, and datasets it owns, widest reach first, for spotting
+    over-broad access. Distinct counts are planned by Spark as two partial
+    aggregates, so a principal present on a large share of all grants is
+    reduced per task before each shuffle.
+    """
+    rows = latest_capture_rows(access_snapshot, as_of)
+    owner = F.col("role").isin(list(owner_roles))
+    return (rows.groupBy("environment", F.lower("principal_email").alias("principal"))
+            .agg(F.max("principal_type").alias("principal_type"),
+                 F.count_distinct("source_project_id").alias("projects"),
+                 F.count_distinct("source_project_id", "dataset_id").alias("datasets"),
+                 F.count_distinct(F.when(owner, F.col("source_project_id")), F.col("dataset_id"))
+                 .alias("owned_datasets"))
+            .orderBy(F.col("datasets").desc(), "environment", "principal"))

@@ -115,6 +115,26 @@ def recent_table_creation(catalog_tables: DataFrame, as_of: datetime, days: int
             .orderBy("project_id", "dataset_id"))
 
 
+def table_creation_trend(catalog_tables: DataFrame, as_of: datetime,
+                         months: int = 12) -> DataFrame:
+    """Tables created per project, dataset and UTC month, over the last ``months`` months.
+
+    The window starts on the first day of the month ``months - 1`` before the
+    month of ``as_of`` and has no upper bound. Repeated catalog rows of one
+    table count once. The filter compares epoch milliseconds as a number, so it
+    reaches the scan.
+    """
+    first = as_utc(as_of).date().replace(day=1)
+    index = first.year * 12 + first.month - 1 - (months - 1)
+    start = datetime(index // 12, index % 12 + 1, 1, tzinfo=as_utc(as_of).tzinfo)
+    created = F.timestamp_millis("creation_time")
+    return (catalog_tables.filter(F.col("creation_time") >= int(start.timestamp() * 1000))
+            .groupBy("project_id", "dataset_id", F.trunc(F.to_date(created), "month").alias("month"))
+            .agg(F.count_distinct("table_id").alias("tables_created"),
+                 F.max(created).alias("latest_creation"))
+            .orderBy("project_id", "dataset_id", "month"))
+
+
 def dataset_usage(audit_log: DataFrame, as_of: datetime, days: int = 30,
                   service: str = AUDITED_SERVICE) -> DataFrame:
     """Successful calls per referenced dataset and user, with first and last access."""

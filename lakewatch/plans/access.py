@@ -758,3 +758,20 @@ SELECT environment, source_project_id, dataset_id, principal_email, last_activit
 FROM j
 WHERE last_activity_date IS NULL OR days_inactive >= 30
 """
+
+
+def principal_reach(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Projects, datasets and owned datasets of every principal in the latest captures."""
+    (snapshot,) = load(spark, root, "access_snapshot")
+    return ops.principal_reach(snapshot, as_of)
+
+
+PRINCIPAL_REACH_SQL = f"""
+SELECT environment, lower(principal_email) AS principal, max(principal_type) AS principal_type,
+       count(DISTINCT source_project_id) AS projects,
+       count(DISTINCT [source_project_id, dataset_id]) AS datasets,
+       count(DISTINCT CASE WHEN role IN ('OWNER', 'roles/bigquery.dataOwner')
+                           THEN [source_project_id, dataset_id] END) AS owned_datasets
+FROM ({_LATEST_CAPTURE_SQL})
+GROUP BY 1, 2
+"""

@@ -279,3 +279,21 @@ FROM ({_calls_sql(7)})
 GROUP BY 1, 2
 HAVING count(*) FILTER (WHERE protoPayload.status.code IS NOT NULL) > 0
 """
+
+
+def table_creation_trend(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                         months: int = 12) -> DataFrame:
+    """Tables created per project, dataset and month over the last year of the catalog."""
+    (catalog_tables,) = load(spark, root, "catalog_tables")
+    return ops.table_creation_trend(catalog_tables, as_of, months)
+
+
+# The window of the default: twelve months ending with the month of the default as_of.
+TABLE_CREATION_TREND_SQL = """
+SELECT project_id, dataset_id,
+       CAST(date_trunc('month', timezone('UTC', epoch_ms(creation_time))) AS DATE) AS month,
+       count(DISTINCT table_id) AS tables_created, epoch_ms(max(creation_time)) AS latest_creation
+FROM catalog_tables
+WHERE creation_time >= epoch_ms(TIMESTAMPTZ '2025-11-01 00:00:00+00')
+GROUP BY 1, 2, 3
+"""

@@ -27,6 +27,7 @@ CASES = [
     (access.principal_access, access.PRINCIPAL_ACCESS_SQL),
     (access.principal_offboarding_report, access.PRINCIPAL_OFFBOARDING_REPORT_SQL),
     (access.unused_grants, access.UNUSED_GRANTS_SQL),
+    (access.principal_reach, access.PRINCIPAL_REACH_SQL),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     (audit.hourly_access_anomalies, audit.HOURLY_ACCESS_ANOMALIES_SQL),
     (audit.classify_service_accounts, audit.CLASSIFY_SERVICE_ACCOUNTS_SQL),
     (audit.call_failure_rates, audit.CALL_FAILURE_RATES_SQL),
+    (audit.table_creation_trend, audit.TABLE_CREATION_TREND_SQL),
 ]
 
 

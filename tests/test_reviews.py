@@ -220,3 +220,37 @@ def test_overdue_rows_of_tracked_tables(spark):
     got = [(r.company_id, r.hours_since_update, r.reason) for r in
            status.overdue_status_rows(sync, metadata, AS_OF).collect()]
     assert got == [(2, 12, "OVERDUE"), (3, None, "NEVER_UPDATED")]
+
+
+# ---------------------------------------------------------------- principal reach
+
+def test_reach_merges_case_variants_and_counts_owned_datasets(spark):
+    old, latest = ago(days=2, hours=22), ago(hours=22)
+    rows = [(latest, "pro", ds, who, "USER", role) for ds, who, role in [
+        ("d1", "Ana@x.com", "OWNER"), ("d1", "ana@x.com", "READER"), ("d2", "ana@x.com", "READER"),
+        ("d3", "ana@x.com", None), ("d3", "ana@x.com", "roles/bigquery.dataOwner"),
+        ("d1", "bob@x.com", "WRITER")]]
+    rows += [(old, "pro", "d9", "bob@x.com", "USER", "OWNER")]  # an older capture only
+    snap = _capture(spark, rows)
+    got = [(r.principal, r.projects, r.datasets, r.owned_datasets)
+           for r in access.principal_reach(snap, AS_OF).collect()]
+    assert got == [("ana@x.com", 1, 3, 2), ("bob@x.com", 1, 1, 0)]
+
+
+# ---------------------------------------------------------------- table creation trend
+
+def test_creation_trend_counts_each_table_once_per_month(spark):
+    def ms(moment):
+        return int(moment.timestamp() * 1000)
+    sep = dt.datetime(2026, 9, 30, 23, 59, tzinfo=UTC)
+    oct_ = dt.datetime(2026, 10, 1, 0, 0, tzinfo=UTC)
+    first = dt.datetime(2025, 11, 1, 0, 0, tzinfo=UTC)
+    catalog = spark.createDataFrame([
+        ("p", "d", "t1", "d", ms(sep), True), ("p", "d", "t1", "d", ms(sep), True),  # a copy
+        ("p", "d", "t2", "d", ms(oct_), True),                     # later than as_of: kept
+        ("p", "d", "t3", "d", ms(first), False),                   # first day of the window
+        ("p", "d", "t4", "d", ms(first) - 1, True),                # just before it
+        ("p", "d", "t5", "d", None, True)], schemas.CATALOG_TABLES)
+    got = [(r.month.isoformat(), r.tables_created) for r in
+           audit.table_creation_trend(catalog, AS_OF).collect()]
+    assert got == [("2025-11-01", 1), ("2026-09-01", 1), ("2026-10-01", 1)]
