@@ -2,30 +2,48 @@
 
 New bronze files arriving in a folder are read as a stream. The aggregate
 state lives in the checkpoint, so a restarted query resumes after the last
-committed batch and counts no row twice. Each micro-batch's updated keys are
-written to their own ``batch_id=N`` folder, replacing that folder if a batch
-is replayed, which makes the sink idempotent. The current result is, per key,
-the row of its newest batch.
+committed batch and counts no row twice. The result is kept as a versioned
+table: micro-batch N writes version N, made of the previous committed version
+with the batch's updated keys replaced. A replayed batch rebuilds the same
+version from the same predecessor, so the sink is idempotent, and readers
+only ever read one committed version, however long the stream has run. Each
+version holds one row per (project, table), so rewriting it stays small.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewatch import schemas
+from lakewatch.sinks.tables import latest_version, read_version, version_path
 
-RESULT_SCHEMA = ("project_id string, table_name string, max_sync timestamp, rows bigint, "
-                 "batch_id bigint")
+KEYS = ["project_id", "table_name"]
+RESULT_SCHEMA = T.StructType([
+    T.StructField("project_id", T.StringType()), T.StructField("table_name", T.StringType()),
+    T.StructField("max_sync", T.TimestampType()), T.StructField("rows", T.LongType())])
 
 
 def last_sync_updates(stamps: DataFrame) -> DataFrame:
     """Latest stamp and stamped-row count per key; valid on a batch or a stream."""
-    return stamps.groupBy("project_id", "table_name").agg(
+    return stamps.groupBy(*KEYS).agg(
         F.max("_etl_synced").alias("max_sync"), F.count("_etl_synced").alias("rows"))
 
 
+def merge_updates(spark: SparkSession, updates: DataFrame, output: str, batch_id: int) -> None:
+    """Write version ``batch_id``: the previous committed version with ``updates`` applied."""
+    current = updates.select(*RESULT_SCHEMA.fieldNames())
+    previous = latest_version(spark, output, below=batch_id)
+    if previous is not None:
+        old = read_version(spark, output, RESULT_SCHEMA, previous)
+        same_key = (old["project_id"].eqNullSafe(current["project_id"])
+                    & old["table_name"].eqNullSafe(current["table_name"]))
+        current = old.join(current, same_key, "left_anti").unionByName(current)
+    current.write.mode("overwrite").parquet(version_path(output, batch_id))
+
+
 def start_last_sync_stream(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
                            file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
@@ -42,8 +60,12 @@ def start_last_sync_stream(spark: SparkSession, source_dir: str, output: str, ch
     updates = last_sync_updates(reader.parquet(source_dir))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}"))
+        # The batch is read twice (its keys and its rows); keep it for both.
+        batch.persist()
+        try:
+            merge_updates(batch.sparkSession, batch, output, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -52,8 +74,7 @@ def start_last_sync_stream(spark: SparkSession, source_dir: str, output: str, ch
 
 
 def read_stream_result(spark: SparkSession, output: str) -> DataFrame:
-    """The current result: per key, the values of the newest batch that updated it."""
-    updates = spark.read.schema(RESULT_SCHEMA).parquet(output)
-    latest = F.max_by(F.struct("max_sync", "rows"), "batch_id")
-    return (updates.groupBy("project_id", "table_name").agg(latest.alias("last"))
-            .select("project_id", "table_name", "last.max_sync", "last.rows"))
+    """The current result: the newest committed version of the maintained table."""
+    if latest_version(spark, output) is None:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    return read_version(spark, output, RESULT_SCHEMA)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from lakewatch.plans import freshness
 from lakewatch.streaming import read_stream_result, start_last_sync_stream
+from lakewatch.streaming.last_sync import merge_updates
 from tests.compare import assert_same
 from tests.conftest import data_root, duck_for
 
@@ -33,6 +36,19 @@ def test_many_batches_and_restart(spark, tmp_path):
     # A second run over the same checkpoint finds nothing new and must not recount.
     again = start_last_sync_stream(spark, source, out, checkpoint, max_files_per_trigger=2)
     again.awaitTermination()
-    batches = {r.batch_id for r in spark.read.parquet(out).select("batch_id").distinct().collect()}
-    assert len(batches) >= 3
+    versions = [name for name in os.listdir(out) if name.startswith("version=")]
+    assert len(versions) >= 3
     assert_same(read_stream_result(spark, out), duck_for(root), freshness.STREAM_LAST_SYNC_SQL)
+
+
+def test_replayed_batch_rewrites_its_own_version(spark, tmp_path):
+    out = str(tmp_path / "out")
+    schema = "project_id string, table_name string, max_sync timestamp, rows bigint"
+    first = spark.createDataFrame([("p", "a", None, 0), ("p", "b", None, 1)], schema)
+    second = spark.createDataFrame([("p", "b", None, 5), ("q", "c", None, 2)], schema)
+    merge_updates(spark, first, out, 0)
+    merge_updates(spark, second, out, 1)
+    merge_updates(spark, second, out, 1)   # the same batch again after a stop
+    got = sorted((r.project_id, r.table_name, r.rows) for r in
+                 read_stream_result(spark, out).collect())
+    assert got == [("p", "a", 0), ("p", "b", 5), ("q", "c", 2)]
