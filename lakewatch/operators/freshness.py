@@ -327,6 +327,33 @@ def coverage_kpis(board: DataFrame, companies: DataFrame, table_metadata: DataFr
     return counts.withColumn("missing_cells", F.col("total_cells") - F.col("synced_cells"))
 
 
+def table_freshness_slo(cells: DataFrame, as_of: datetime, within_hours: int = 24) -> DataFrame:
+    """Per monitored table across companies: how fresh its loads are.
+
+    ``cells`` holds one row per company and table with ``max_sync`` (the live
+    board). Per table: expected cells, stamped cells, stamped cells loaded
+    less than ``within_hours`` before ``as_of`` (future stamps count as fresh)
+    and their share of all cells, and the median, 90th percentile and largest
+    age in hours of the stamped cells (exact, interpolated percentiles; a
+    table's group is bounded by the company registry).
+    """
+    age = ((F.unix_micros(ts_lit(as_of)) - F.unix_micros(F.col("max_sync")))
+           / F.lit(3_600_000_000.0))
+    aged = cells.withColumn("age_hours", age)
+    fresh = F.col("age_hours") < within_hours
+    return (aged.groupBy("table_name")
+            .agg(F.count("*").alias("cells"),
+                 F.count("max_sync").alias("stamped_cells"),
+                 F.count_if(fresh).alias("fresh_cells"),
+                 F.percentile("age_hours", 0.5).alias("median_age_hours"),
+                 F.percentile("age_hours", 0.9).alias("p90_age_hours"),
+                 F.max("age_hours").alias("max_age_hours"))
+            .withColumn("fresh_share", F.col("fresh_cells") / F.col("cells"))
+            .select("table_name", "cells", "stamped_cells", "fresh_cells", "fresh_share",
+                    "median_age_hours", "p90_age_hours", "max_age_hours")
+            .orderBy(F.col("fresh_share").asc(), "table_name"))
+
+
 def repeated_run_failures(latest_runs: DataFrame) -> DataFrame:
     """Latest run cells whose current and previous runs both failed.
 

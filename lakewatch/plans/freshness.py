@@ -398,6 +398,27 @@ FROM (
 """
 
 
+def table_freshness_slo(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                        environment: str = DEFAULT_ENVIRONMENT, within_hours: int = 24) -> DataFrame:
+    """Per monitored table, how fresh its loads are across the active companies (live board)."""
+    return ops.table_freshness_slo(_live_cells(spark, root, environment, "endpoints"), as_of,
+                                   within_hours)
+
+
+TABLE_FRESHNESS_SLO_SQL = f"""
+SELECT table_name, count(*) AS cells, count(max_sync) AS stamped_cells,
+       count(*) FILTER (WHERE age_hours < 24) AS fresh_cells,
+       CAST(count(*) FILTER (WHERE age_hours < 24) AS DOUBLE) / count(*) AS fresh_share,
+       quantile_cont(age_hours, 0.5) AS median_age_hours,
+       quantile_cont(age_hours, 0.9) AS p90_age_hours,
+       max(age_hours) AS max_age_hours
+FROM (SELECT table_name, max_sync,
+             (epoch_us({AS_OF_SQL}) - epoch_us(max_sync)) / 3600000000.0 AS age_hours
+      FROM ({LIVE_CELLS_SQL}))
+GROUP BY table_name
+"""
+
+
 def repeated_run_failures(spark: SparkSession, root: str,
                           environment: str = DEFAULT_ENVIRONMENT) -> DataFrame:
     """Linked endpoints whose current and previous load runs both failed."""

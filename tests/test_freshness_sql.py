@@ -37,6 +37,7 @@ CASES = [
     (freshness.coverage_kpis, freshness.COVERAGE_KPIS_SQL),
     (freshness.company_health, freshness.COMPANY_HEALTH_SQL),
     (freshness.repeated_run_failures, freshness.REPEATED_RUN_FAILURES_SQL),
+    (freshness.table_freshness_slo, freshness.TABLE_FRESHNESS_SLO_SQL),
 ]
 
 

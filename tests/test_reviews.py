@@ -254,3 +254,22 @@ def test_creation_trend_counts_each_table_once_per_month(spark):
     got = [(r.month.isoformat(), r.tables_created) for r in
            audit.table_creation_trend(catalog, AS_OF).collect()]
     assert got == [("2025-11-01", 1), ("2026-09-01", 1), ("2026-10-01", 1)]
+
+
+# ---------------------------------------------------------------- table freshness
+
+def test_table_freshness_percentiles_and_share(spark):
+    cells = spark.createDataFrame(
+        [(1, "t", ago(hours=1)), (2, "t", ago(hours=3)), (3, "t", ago(hours=24)),
+         (4, "t", None), (5, "t", AS_OF + dt.timedelta(hours=2)),   # a stamp in the future
+         (1, "never", None), (2, "never", None)],
+        "company_id bigint, table_name string, max_sync timestamp")
+    got = {r.table_name: r for r in freshness.table_freshness_slo(cells, AS_OF).collect()}
+    t = got["t"]
+    assert (t.cells, t.stamped_cells, t.fresh_cells, t.fresh_share) == (5, 4, 3, 0.6)
+    # Ages -2, 1, 3, 24 hours: interpolated median 2.0, 90th percentile 24 - 0.3 * 21.
+    assert (t.median_age_hours, round(t.p90_age_hours, 6), t.max_age_hours) == (2.0, 17.7, 24.0)
+    never = got["never"]
+    assert (never.stamped_cells, never.fresh_share, never.median_age_hours) == (0, 0.0, None)
+    assert [r.table_name for r in freshness.table_freshness_slo(cells, AS_OF).collect()] == [
+        "never", "t"]
