@@ -612,3 +612,26 @@ def principal_reach(access_snapshot: DataFrame, as_of: datetime,
                  F.count_distinct(F.when(owner, F.col("source_project_id")), F.col("dataset_id"))
                  .alias("owned_datasets"))
             .orderBy(F.col("datasets").desc(), "environment", "principal"))
+
+
+def grant_tenure(access_snapshot: DataFrame, as_of: datetime) -> DataFrame:
+    """How long each grant of the latest captures has been held without a break.
+
+    ``held_since`` is the capture at which the grant key last appeared after
+    being absent (its latest ADDED change in the rebuilt history); a key present
+    since the first stored capture gets that capture's time, so it reads "at
+    least since". ``days_held`` counts calendar days from that date to
+    ``as_of``. Both sides are one row per key, joined on the grant key.
+    """
+    env_key = ["environment", *GRANT_KEY]
+    current = (latest_capture_rows(access_snapshot, as_of)
+               .groupBy(*env_key)
+               .agg(F.array_sort(F.collect_set("role")).alias("roles")))
+    since = (backfill_access_history(access_snapshot, as_of)
+             .filter(F.col("change_type") == "ADDED")
+             .groupBy(*env_key)
+             .agg(F.max("snapshot_timestamp").alias("held_since")))
+    days = F.datediff(F.lit(as_utc(as_of).date()), F.to_date("held_since"))
+    return (current.join(since, env_key, "left")
+            .select(*env_key, "roles", "held_since", days.alias("days_held"))
+            .orderBy(F.col("days_held").desc_nulls_last(), *env_key))

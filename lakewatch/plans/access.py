@@ -775,3 +775,26 @@ SELECT environment, lower(principal_email) AS principal, max(principal_type) AS
 FROM ({_LATEST_CAPTURE_SQL})
 GROUP BY 1, 2
 """
+
+
+def grant_tenure(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every current grant with the time it has been held without a break."""
+    (snapshot,) = load(spark, root, "access_snapshot")
+    return ops.grant_tenure(snapshot, as_of)
+
+
+GRANT_TENURE_SQL = f"""
+WITH cur AS (
+  SELECT environment, source_project_id, dataset_id, principal_email,
+         coalesce(list_sort(list_distinct(list(role))), {_EMPTY_ROLES}) AS roles
+  FROM ({_LATEST_CAPTURE_SQL}) GROUP BY ALL),
+since AS (
+  SELECT environment, source_project_id, dataset_id, principal_email,
+         max(snapshot_timestamp) AS held_since
+  FROM ({BACKFILL_ACCESS_HISTORY_SQL}) WHERE change_type = 'ADDED' GROUP BY ALL)
+SELECT c.*, s.held_since,
+       CAST({AS_OF_DATE_SQL} - CAST(timezone('UTC', s.held_since) AS DATE) AS INTEGER) AS days_held
+FROM cur c LEFT JOIN since s
+  ON s.environment = c.environment AND s.source_project_id = c.source_project_id
+ AND s.dataset_id = c.dataset_id AND s.principal_email = c.principal_email
+"""

@@ -28,6 +28,7 @@ CASES = [
     (access.principal_offboarding_report, access.PRINCIPAL_OFFBOARDING_REPORT_SQL),
     (access.unused_grants, access.UNUSED_GRANTS_SQL),
     (access.principal_reach, access.PRINCIPAL_REACH_SQL),
+    (access.grant_tenure, access.GRANT_TENURE_SQL),
 ]
 
 

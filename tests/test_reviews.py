@@ -273,3 +273,23 @@ def test_table_freshness_percentiles_and_share(spark):
     assert (never.stamped_cells, never.fresh_share, never.median_age_hours) == (0, 0.0, None)
     assert [r.table_name for r in freshness.table_freshness_slo(cells, AS_OF).collect()] == [
         "never", "t"]
+
+
+# ---------------------------------------------------------------- grant tenure
+
+def test_tenure_restarts_after_a_gap_but_not_after_a_role_change(spark):
+    c1, c2, c3 = ago(days=9, hours=22), ago(days=5, hours=22), ago(hours=22)
+    snap = _capture(spark, [
+        (c1, "pro", "d", "steady@x.com", "USER", "READER"),
+        (c2, "pro", "d", "steady@x.com", "USER", "WRITER"),    # role change keeps tenure
+        (c3, "pro", "d", "steady@x.com", "USER", "WRITER"),
+        (c1, "pro", "d", "back@x.com", "USER", "READER"),      # gone at c2, back at c3
+        (c3, "pro", "d", "back@x.com", "USER", "READER"),
+        (c3, "pro", "d", "new@x.com", "USER", "OWNER"),
+        (c3, "pro", "d", "new@x.com", "USER", "OWNER"),        # repeated append
+        (c2, "pro", "d", "gone@x.com", "USER", "READER"),      # not in the latest capture
+    ])
+    got = [(r.principal_email, r.held_since.replace(tzinfo=UTC), r.days_held, r.roles)
+           for r in access.grant_tenure(snap, AS_OF).collect()]
+    assert got == [("steady@x.com", c1, 10, ["WRITER"]), ("back@x.com", c3, 1, ["READER"]),
+                   ("new@x.com", c3, 1, ["OWNER"])]
