@@ -398,6 +398,25 @@ def access_history_rows(access_snapshot: DataFrame, environment: str, as_of: dat
     newer, older = capture_times(access_snapshot, environment, as_of, current_ts)
     if newer is None:
         return access_snapshot.sparkSession.createDataFrame([], schemas.ACCESS_HISTORY)
+    return history_rows_between(access_snapshot, environment, newer, older)
+
+
+def previous_captures(access_snapshot: DataFrame, current_ts: datetime) -> list[tuple]:
+    """Per environment with rows up to ``current_ts``: (environment, has a capture at
+    ``current_ts``, latest capture before it), in one small collect."""
+    moment = ts_lit(current_ts)
+    ts = F.col("snapshot_timestamp")
+    rows = (access_snapshot.filter(ts <= moment)
+            .groupBy("environment")
+            .agg(F.max((ts == moment).cast("int")).alias("now"),
+                 F.max(F.when(ts < moment, ts)).alias("older"))
+            .collect())
+    return [(row.environment, row.now == 1, _aware(row.older)) for row in rows]
+
+
+def history_rows_between(access_snapshot: DataFrame, environment: str, newer: datetime,
+                         older: datetime | None) -> DataFrame:
+    """The history rows of one environment between two known capture times."""
     sets = _role_sets(_side_rows(access_snapshot, environment, newer, older))
     removed = F.col("change_type") == "REMOVED"
     rep = F.when(removed, F.col("old_rep")).otherwise(F.col("new_rep"))

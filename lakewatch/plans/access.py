@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewatch import schemas
-from lakewatch.functions import ts_lit
+from lakewatch.functions import as_utc, day_start, ts_lit
 from lakewatch.operators import access as ops
 from lakewatch.plans.common import (
     AS_OF_DATE_SQL, AS_OF_SQL, AUDITED_SERVICE, DEFAULT_AS_OF, DEFAULT_ENVIRONMENT, load,
 )
-from lakewatch.functions import day_start
 from lakewatch.session import new_run_dir
 from lakewatch.sinks import (
     append_partitioned, create_database, exports, overwrite_partitions, path_exists, read_table,
@@ -690,10 +689,12 @@ def run_access_audit_job(spark: SparkSession, dataset_acl: DataFrame, catalog_ta
     table = append_access_snapshot(spark, capture, snapshot_path)
     changes = None
     if compare:
-        envs = [r.environment for r in capture.select("environment").distinct().collect()]
-        if environments is not None:
-            envs = sorted(set(envs) | set(environments))
-        history = [ops.access_history_rows(table, env, as_of, current_ts=as_of) for env in envs]
+        # One small collect gives every environment captured now and its previous capture.
+        known = ops.previous_captures(table, as_of)
+        older = {env: before for env, _, before in known}
+        envs = sorted({env for env, now, _ in known if now} | set(environments or []))
+        history = [ops.history_rows_between(table, env, as_utc(as_of), older.get(env))
+                   for env in envs]
         if history:
             rows = history[0]
             for more in history[1:]:
