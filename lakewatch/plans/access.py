@@ -582,9 +582,12 @@ def append_access_history(spark: SparkSession, root: str, environment: str = DEF
     (snapshot,) = load(spark, root, "access_snapshot")
     database = target or new_run_dir(spark, "warehouse")
     create_database(spark, database)
-    rows = ops.access_history_rows(snapshot, environment, as_of)
+    newer, older = ops.capture_times(snapshot, environment, as_of)
+    if newer is None:
+        rows = spark.createDataFrame([], schemas.ACCESS_HISTORY)
+    else:
+        rows = ops.history_rows_between(snapshot, environment, newer, older)
     stored = append_history(spark, rows, f"{database}/access_history")
-    newer, _ = ops.capture_times(snapshot, environment, as_of)
     if newer is None:
         return stored.limit(0)
     return stored.filter((F.col("environment") == environment)
