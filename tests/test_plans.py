@@ -30,7 +30,11 @@ def plan_text(df) -> str:
     freshness.freshness_board, freshness.status_cells, freshness.probe_diagnostics,
     audit.dataset_usage, audit.hourly_access_anomalies, audit.daily_operation_rank,
     audit.monthly_usage, audit.policy_change_audit, access.access_snapshot_diff,
-    access.unused_grants, status.sync_stats, status.merge_sync_status])
+    access.unused_grants, status.sync_stats, status.merge_sync_status,
+    access.stale_grant_owners, access.principal_reach, access.grant_tenure,
+    access.access_change_trend, status.sync_status_drift, status.overdue_status_rows,
+    freshness.company_health, freshness.table_freshness_slo, freshness.repeated_run_failures,
+    audit.call_failure_rates, audit.table_creation_trend])
 def test_no_python_evaluation(spark, job):
     text = plan_text(job(spark, data_root("sf0.001")))
     assert not any(node in text for node in PYTHON_NODES)
@@ -74,3 +78,25 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
     for report in (audit_ops.daily_operation_rank, audit_ops.hourly_access_anomalies,
                    audit_ops.monthly_usage, audit_ops.dataset_usage):
         assert spark_rows(report(moved, DEFAULT_AS_OF)) == spark_rows(report(log, DEFAULT_AS_OF))
+
+
+def test_rank_histogram_is_broadcast(spark):
+    (log,) = load(spark, data_root("sf0.001"), "audit_log")
+    text = plan_text(audit_ops.daily_operation_rank(log, DEFAULT_AS_OF))
+    assert "BroadcastHashJoin" in text and "BroadcastExchange" in text
+
+
+def test_capture_copies_collapse_before_the_history_shuffle(spark):
+    (snapshot,) = load(spark, data_root("sf0.001"), "access_snapshot")
+    text = plan_text(access_ops.backfill_access_history(snapshot, DEFAULT_AS_OF))
+    assert "partial_collect_set" in text
+    assert "RoundRobinPartitioning" not in text
+
+
+def test_matrix_expands_dataset_rows_in_place(spark):
+    (acl,) = load(spark, data_root("sf0.001"), "dataset_acl")
+    project = access.busiest_project(acl)
+    grants = access_ops.selected_grants(acl, project)
+    text = plan_text(access_ops.access_matrix_cells(grants, acl, project))
+    assert "posexplode" in text
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
