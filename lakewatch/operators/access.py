@@ -654,3 +654,31 @@ def grant_tenure(access_snapshot: DataFrame, as_of: datetime) -> DataFrame:
     return (current.join(since, env_key, "left")
             .select(*env_key, "roles", "held_since", days.alias("days_held"))
             .orderBy(F.col("days_held").desc_nulls_last(), *env_key))
+
+
+def ungranted_callers(access_snapshot: DataFrame, audit_log: DataFrame, as_of: datetime,
+                      days: int = 30, service: str = audit.AUDITED_SERVICE) -> DataFrame:
+    """Callers of a captured dataset who hold no grant on it in the latest captures.
+
+    The mirror of ``unused_grants``: successful calls in the look-back window
+    by a principal (lower-cased) on a dataset the latest captures list, when
+    that principal has no grant row on the dataset, point at access through
+    inherited project roles or another unexpected path. Calls are reduced to
+    one row per (project, dataset, caller) with a partial aggregate before
+    they meet the grants.
+    """
+    latest = latest_capture_rows(access_snapshot, as_of)
+    granted = latest.select("source_project_id", "dataset_id",
+                            F.lower("principal_email").alias("caller")).distinct()
+    captured = latest.select("source_project_id", "dataset_id").distinct()
+    calls = (audit.audit_calls(audit_log, as_of, days, service, success_only=True)
+             .filter(audit.principal().isNotNull())
+             .groupBy(audit.ref_project().alias("source_project_id"),
+                      audit.ref_dataset().alias("dataset_id"),
+                      F.lower(audit.principal()).alias("caller"))
+             .agg(F.count("*").alias("calls"), F.max("timestamp").alias("last_call")))
+    return (calls.join(captured, ["source_project_id", "dataset_id"], "left_semi")
+            .join(granted, ["source_project_id", "dataset_id", "caller"], "left_anti")
+            .select("source_project_id", "dataset_id", F.col("caller").alias("principal"),
+                    "calls", "last_call")
+            .orderBy(F.col("calls").desc(), "source_project_id", "dataset_id", "principal"))

@@ -149,6 +149,25 @@ def dataset_usage(audit_log: DataFrame, as_of: datetime, days: int = 30,
             .orderBy("project_id", "dataset_id", "user_email"))
 
 
+def dataset_daily_usage(audit_log: DataFrame, as_of: datetime, days: int = 30,
+                        service: str = AUDITED_SERVICE) -> DataFrame:
+    """Successful calls and distinct callers per UTC day and referenced dataset.
+
+    Rows without a referenced project or dataset are left out; callers are
+    exact text and a NULL caller is not counted. Distinct callers are counted
+    in two grouping steps, each with a partial aggregate.
+    """
+    calls = audit_calls(audit_log, as_of, days, service, success_only=True).filter(
+        ref_project().isNotNull() & ref_dataset().isNotNull())
+    keys = [utc_date(F.col("timestamp")).alias("usage_date"),
+            ref_project().alias("project_id"), ref_dataset().alias("dataset_id")]
+    per_caller = (calls.groupBy(*keys, principal().alias("caller"))
+                  .agg(F.count("*").alias("calls")))
+    return (per_caller.groupBy("usage_date", "project_id", "dataset_id")
+            .agg(F.sum("calls").alias("calls"), F.count("caller").alias("callers"))
+            .orderBy("usage_date", "project_id", "dataset_id"))
+
+
 def principal_inactivity(audit_log: DataFrame, as_of: datetime, days: int = 90,
                          service: str = AUDITED_SERVICE) -> DataFrame:
     """Last activity date of every principal seen in the window, days idle and a label."""

@@ -802,3 +802,29 @@ FROM cur c LEFT JOIN since s
   ON s.environment = c.environment AND s.source_project_id = c.source_project_id
  AND s.dataset_id = c.dataset_id AND s.principal_email = c.principal_email
 """
+
+
+def ungranted_callers(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                      days: int = 30) -> DataFrame:
+    """Principals calling captured datasets they hold no grant on."""
+    snapshot, audit_log = load(spark, root, "access_snapshot", "audit_log")
+    return ops.ungranted_callers(snapshot, audit_log, as_of, days)
+
+
+UNGRANTED_CALLERS_SQL = f"""
+WITH latest AS ({_LATEST_CAPTURE_SQL}),
+calls AS (
+  SELECT referenced_dataset.project_id AS source_project_id,
+         referenced_dataset.dataset_id AS dataset_id,
+         lower(protoPayload.authenticationInfo.principalEmail) AS principal,
+         count(*) AS calls, max("timestamp") AS last_call
+  FROM ({_success_calls_sql(30)})
+  WHERE protoPayload.authenticationInfo.principalEmail IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT c.* FROM calls c
+WHERE EXISTS (SELECT 1 FROM latest l WHERE l.source_project_id = c.source_project_id
+                                       AND l.dataset_id = c.dataset_id)
+  AND NOT EXISTS (SELECT 1 FROM latest l WHERE l.source_project_id = c.source_project_id
+                                           AND l.dataset_id = c.dataset_id
+                                           AND lower(l.principal_email) = c.principal)
+"""

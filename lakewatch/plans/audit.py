@@ -297,3 +297,20 @@ FROM catalog_tables
 WHERE creation_time >= epoch_ms(TIMESTAMPTZ '2025-11-01 00:00:00+00')
 GROUP BY 1, 2, 3
 """
+
+
+def dataset_daily_usage(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                        days: int = 30) -> DataFrame:
+    """Successful calls and distinct callers per day and dataset over the window."""
+    (audit_log,) = load(spark, root, "audit_log")
+    return ops.dataset_daily_usage(audit_log, as_of, days)
+
+
+DATASET_DAILY_USAGE_SQL = f"""
+SELECT {_UTC_DATE} AS usage_date, referenced_dataset.project_id AS project_id,
+       referenced_dataset.dataset_id AS dataset_id, count(*) AS calls,
+       count(DISTINCT {_PRINCIPAL}) AS callers
+FROM ({_calls_sql(30, success_only=True)})
+WHERE referenced_dataset.project_id IS NOT NULL AND referenced_dataset.dataset_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""

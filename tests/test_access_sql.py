@@ -29,6 +29,7 @@ CASES = [
     (access.unused_grants, access.UNUSED_GRANTS_SQL),
     (access.principal_reach, access.PRINCIPAL_REACH_SQL),
     (access.grant_tenure, access.GRANT_TENURE_SQL),
+    (access.ungranted_callers, access.UNGRANTED_CALLERS_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     (audit.classify_service_accounts, audit.CLASSIFY_SERVICE_ACCOUNTS_SQL),
     (audit.call_failure_rates, audit.CALL_FAILURE_RATES_SQL),
     (audit.table_creation_trend, audit.TABLE_CREATION_TREND_SQL),
+    (audit.dataset_daily_usage, audit.DATASET_DAILY_USAGE_SQL),
 ]
 
 

@@ -293,3 +293,43 @@ def test_tenure_restarts_after_a_gap_but_not_after_a_role_change(spark):
            for r in access.grant_tenure(snap, AS_OF).collect()]
     assert got == [("steady@x.com", c1, 10, ["WRITER"]), ("back@x.com", c3, 1, ["READER"]),
                    ("new@x.com", c3, 1, ["OWNER"])]
+
+
+# ---------------------------------------------------------------- ungranted callers
+
+def _dataset_calls(spark, rows):
+    """Audit calls: (time, principal, project, dataset, status code)."""
+    return spark.createDataFrame(
+        [(str(i), t, t, "bigquery.googleapis.com", (project, ds), ((ds,),),
+          ("jobservice.insert", (who,), None if code is None else (code, "x"), None, "r"))
+         for i, (t, who, project, ds, code) in enumerate(rows)], schemas.AUDIT_LOG)
+
+
+def test_ungranted_callers(spark):
+    old, latest = ago(days=2, hours=22), ago(hours=22)
+    snap = _capture(spark, [(latest, "pro", "d1", "Ana@x.com", "USER", "READER"),
+                            (old, "pro", "d1", "former@x.com", "USER", "READER")])
+    calls = _dataset_calls(spark, [
+        (ago(days=1), "ana@x.com", "p", "d1", None),        # granted, other case
+        (ago(days=1), "former@x.com", "p", "d1", None),     # grant only in an older capture
+        (ago(days=2), "former@x.com", "p", "d1", None),
+        (ago(days=1), "eve@x.com", "p", "d1", 7),           # failed call
+        (ago(days=1), "eve@x.com", "p", "other", None),     # dataset not captured
+        (ago(days=1), None, "p", "d1", None),               # no principal
+    ])
+    got = [(r.principal, r.calls) for r in access.ungranted_callers(snap, calls, AS_OF).collect()]
+    assert got == [("former@x.com", 2)]
+
+
+# ---------------------------------------------------------------- daily usage
+
+def test_daily_usage_counts_calls_and_distinct_callers(spark):
+    day = ago(days=3) + dt.timedelta(hours=5)
+    calls = _dataset_calls(spark, [
+        (day, "a@x.com", "p", "d", None), (day, "a@x.com", "p", "d", None),
+        (day, "A@x.com", "p", "d", None), (day, None, "p", "d", None),
+        (day, "b@x.com", "p", "d", 5), (day, "b@x.com", "p", None, None),
+        (day + dt.timedelta(days=1), "a@x.com", "p", "d", None)])
+    got = [(r.usage_date.isoformat(), r.calls, r.callers) for r in
+           audit.dataset_daily_usage(calls, AS_OF).collect()]
+    assert got == [("2026-09-28", 4, 2), ("2026-09-29", 1, 1)]
