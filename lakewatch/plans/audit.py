@@ -314,3 +314,30 @@ FROM ({_calls_sql(30, success_only=True)})
 WHERE referenced_dataset.project_id IS NOT NULL AND referenced_dataset.dataset_id IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+
+def stream_daily_usage(spark: SparkSession, root: str, target: str | None = None,
+                       lateness: str = "3 days") -> DataFrame:
+    """Distinct successful calls per day and dataset, maintained by a stream over audit files.
+
+    The stream reads the audit files of ``root``, processes everything
+    available, stops, and the maintained result is read back.
+    """
+    from lakewatch.session import new_run_dir, use_utc
+    from lakewatch.streaming import read_daily_usage, start_daily_usage_stream
+    use_utc(spark)
+    out = target or new_run_dir(spark, "stream_daily_usage")
+    query = start_daily_usage_stream(spark, root, f"{out}/result", f"{out}/checkpoint",
+                                     file_glob="audit_log.parquet", lateness=lateness)
+    query.awaitTermination()
+    return read_daily_usage(spark, f"{out}/result")
+
+
+STREAM_DAILY_USAGE_SQL = f"""
+SELECT {_UTC_DATE} AS usage_date, referenced_dataset.project_id AS project_id,
+       referenced_dataset.dataset_id AS dataset_id, count(DISTINCT insert_id) AS calls
+FROM audit_log
+WHERE serviceName = '{AUDITED_SERVICE}' AND protoPayload.status.code IS NULL
+  AND referenced_dataset.project_id IS NOT NULL AND referenced_dataset.dataset_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""

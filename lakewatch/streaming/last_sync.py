@@ -32,18 +32,43 @@ def last_sync_updates(stamps: DataFrame) -> DataFrame:
         F.max("_etl_synced").alias("max_sync"), F.count("_etl_synced").alias("rows"))
 
 
-def merge_updates(spark: SparkSession, updates: DataFrame, output: str, batch_id: int) -> None:
-    """Write version ``batch_id``: the previous committed version with ``updates`` applied."""
-    current = updates.select(*RESULT_SCHEMA.fieldNames())
+def merge_updates(spark: SparkSession, updates: DataFrame, output: str, batch_id: int,
+                  keys: list[str] = KEYS, schema: T.StructType = RESULT_SCHEMA) -> None:
+    """Write version ``batch_id``: the previous committed version with ``updates`` applied.
+
+    Rows of the previous version whose key (NULL equal to NULL) has an update
+    are replaced by it; the others are kept.
+    """
+    current = updates.select(*schema.fieldNames())
     previous = latest_version(spark, output, below=batch_id)
     if previous is not None:
-        old = read_version(spark, output, RESULT_SCHEMA, previous)
-        same_key = (old["project_id"].eqNullSafe(current["project_id"])
-                    & old["table_name"].eqNullSafe(current["table_name"]))
+        old = read_version(spark, output, schema, previous)
+        same_key = F.lit(True)
+        for key in keys:
+            same_key = same_key & old[key].eqNullSafe(current[key])
         current = old.join(current, same_key, "left_anti").unionByName(current)
     current.write.mode("overwrite").parquet(version_path(output, batch_id))
 
 
+def versioned_sink(output: str, keys: list[str], schema: T.StructType):
+    """A ``foreachBatch`` function keeping a stream's updated rows as a versioned table."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read twice (its keys and its rows); keep it for both.
+        batch.persist()
+        try:
+            merge_updates(batch.sparkSession, batch, output, batch_id, keys, schema)
+        finally:
+            batch.unpersist()
+    return write_batch
+
+
+def read_versioned_result(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
+    """The newest committed version of a stream's result table (empty before the first)."""
+    if latest_version(spark, output) is None:
+        return spark.createDataFrame([], schema)
+    return read_version(spark, output, schema)
+
+
 def start_last_sync_stream(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
                            file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
@@ -59,15 +84,8 @@ def start_last_sync_stream(spark: SparkSession, source_dir: str, output: str, ch
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     updates = last_sync_updates(reader.parquet(source_dir))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (its keys and its rows); keep it for both.
-        batch.persist()
-        try:
-            merge_updates(batch.sparkSession, batch, output, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = (updates.writeStream.outputMode("update")
+              .foreachBatch(versioned_sink(output, KEYS, RESULT_SCHEMA))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -75,6 +93,4 @@ def start_last_sync_stream(spark: SparkSession, source_dir: str, output: str, ch
 
 def read_stream_result(spark: SparkSession, output: str) -> DataFrame:
     """The current result: the newest committed version of the maintained table."""
-    if latest_version(spark, output) is None:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    return read_version(spark, output, RESULT_SCHEMA)
+    return read_versioned_result(spark, output, RESULT_SCHEMA)

@@ -6,8 +6,13 @@ import os
 
 import pytest
 
-from lakewatch.plans import freshness
-from lakewatch.streaming import read_stream_result, start_last_sync_stream
+import datetime as dt
+
+from lakewatch import schemas
+from lakewatch.plans import audit, freshness
+from lakewatch.streaming import (
+    read_daily_usage, read_stream_result, start_daily_usage_stream, start_last_sync_stream,
+)
 from lakewatch.streaming.last_sync import merge_updates
 from tests.compare import assert_same
 from tests.conftest import data_root, duck_for
@@ -52,3 +57,49 @@ def test_replayed_batch_rewrites_its_own_version(spark, tmp_path):
     got = sorted((r.project_id, r.table_name, r.rows) for r in
                  read_stream_result(spark, out).collect())
     assert got == [("p", "a", 0), ("p", "b", 5), ("q", "c", 2)]
+
+
+# ---------------------------------------------------------------- daily audited calls
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_daily_usage_stream_matches_batch(spark, scale):
+    root = data_root(scale)
+    assert_same(audit.stream_daily_usage(spark, root), duck_for(root),
+                audit.STREAM_DAILY_USAGE_SQL)
+
+
+def test_daily_usage_over_many_batches_and_a_restart(spark, tmp_path):
+    root = data_root("odd")
+    source = str(tmp_path / "audit")
+    log = spark.read.parquet(f"{root}/audit_log.parquet")
+    # Arrival order unrelated to event time, copies of a call in different files.
+    log.repartition(5).write.parquet(source)
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    for _ in range(2):
+        start_daily_usage_stream(spark, source, out, checkpoint, lateness="3650 days",
+                                 max_files_per_trigger=2).awaitTermination()
+    assert_same(read_daily_usage(spark, out), duck_for(root), audit.STREAM_DAILY_USAGE_SQL)
+
+
+def _audit_rows(spark, rows):
+    """Made-up audit calls for the test: (insert id, event time, dataset)."""
+    return spark.createDataFrame(
+        [(i, t, t, "bigquery.googleapis.com", ("p", ds), ((ds,),),
+          ("jobservice.insert", ("a@x.com",), None, None, "r")) for i, t, ds in rows],
+        schemas.AUDIT_LOG)
+
+
+def test_late_calls_and_repeated_deliveries(spark, tmp_path):
+    source, out, checkpoint = (str(tmp_path / n) for n in ("audit", "out", "checkpoint"))
+    day = dt.datetime(2026, 9, 20, 12, tzinfo=dt.timezone.utc)
+    first = [("a", day, "d"), ("b", day, "d"), ("a", day, "d")]         # 'a' delivered twice
+    _audit_rows(spark, first).coalesce(1).write.parquet(f"{source}/part=1")
+    start_daily_usage_stream(spark, source, out, checkpoint, lateness="1 day").awaitTermination()
+    later = [("a", day, "d"),                                          # a third delivery
+             ("c", day - dt.timedelta(hours=6), "d"),                  # late, within a day
+             ("old", day - dt.timedelta(days=3), "d"),                 # later than the watermark
+             ("e", day + dt.timedelta(days=1), "d")]
+    _audit_rows(spark, later).coalesce(1).write.parquet(f"{source}/part=2")
+    start_daily_usage_stream(spark, source, out, checkpoint, lateness="1 day").awaitTermination()
+    got = sorted((r.usage_date.isoformat(), r.calls) for r in read_daily_usage(spark, out).collect())
+    assert got == [("2026-09-20", 3), ("2026-09-21", 1)]
