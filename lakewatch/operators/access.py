@@ -160,6 +160,8 @@ def ordered_principals(grants: DataFrame, suffix: str = SERVICE_ACCOUNT_SUFFIX)
 
 # Most principals one matrix shows; the list is collected to order its columns.
 MAX_MATRIX_PRINCIPALS = 10_000
+MATRIX_CELL_SCHEMA = ("dataset_id string, principal string, principal_order int, label string, "
+                      "mark string")
 
 
 def matrix_principals(grants: DataFrame, suffix: str = SERVICE_ACCOUNT_SUFFIX) -> list[str]:
@@ -185,12 +187,11 @@ def access_matrix_cells(grants: DataFrame, dataset_acl: DataFrame, project_id: s
     joined back. ``principals`` is the display order when already known.
     """
     order = list(principals) if principals is not None else matrix_principals(grants, suffix)
+    if not order:
+        return grants.sparkSession.createDataFrame([], MATRIX_CELL_SCHEMA)
     chosen = (chosen_datasets(dataset_acl, project_id, datasets)
               .select("dataset_id").distinct())
-    if not order:
-        chosen = chosen.limit(0)
-    listed = F.lit(order or [""])
-    cells = chosen.select("dataset_id", F.posexplode(listed).alias("position", "principal"))
+    cells = chosen.select("dataset_id", F.posexplode(F.lit(order)).alias("position", "principal"))
     held = grants.select("dataset_id", "principal").distinct().withColumn("held", F.lit(True))
     return (cells.join(held, ["dataset_id", "principal"], "left")
             .select("dataset_id", "principal",
@@ -286,7 +287,7 @@ def access_role_changes(access_snapshot: DataFrame, environment: str, as_of: dat
 
 def capture_times(access_snapshot: DataFrame, environment: str, as_of: datetime,
                   current_ts: datetime | None = None) -> tuple[datetime | None, datetime | None]:
-    """The newer and older capture times to compare, as one collected row.
+    """The newer and older capture times to compare (at most two values collected).
 
     Newer: ``current_ts``, else the latest capture at or before ``as_of``;
     older: the latest capture before the newer one.
