@@ -209,3 +209,22 @@ def overdue_status_rows(sync_status: DataFrame, table_metadata: DataFrame, as_of
             .filter(F.col("reason").isNotNull())
             .select("company_id", "table_name", "updated_at", "hours_since_update", "reason")
             .orderBy("company_id", "table_name"))
+
+
+def refresh_blockers(sync_status: DataFrame, companies: DataFrame, table_metadata: DataFrame,
+                     catalog_tables: DataFrame, limit: int = 11) -> DataFrame:
+    """Tracked pairs the scheduled refresh cannot update, and why.
+
+    ``UNREADABLE``: the company's bronze table is marked unreadable in the
+    catalog, so its stored values are kept; ``NOT_ACTIVE``: the company is
+    active in no environment; ``BLANK_PROJECT``: its first active environment
+    has no project. The refresh reports only counts of these; this lists them.
+    """
+    status = add_status_columns(sync_status)
+    pairs = registry.tracked_pairs(status, table_metadata, limit)
+    _, failed = _split_pairs(pairs, companies, catalog_tables)
+    unreadable = failed.select("company_id", "table_name", "project_id",
+                               F.lit("UNREADABLE").alias("reason"))
+    unresolved = registry.unresolved_pairs(pairs, companies).select(
+        "company_id", "table_name", F.lit(None).cast("string").alias("project_id"), "reason")
+    return unreadable.unionByName(unresolved).orderBy("company_id", "table_name")

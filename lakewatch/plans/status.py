@@ -19,7 +19,9 @@ from lakewatch.operators import registry
 from lakewatch.operators import status as ops
 from lakewatch.plans.common import AS_OF_SQL, DEFAULT_AS_OF, load
 from lakewatch.plans.freshness import _bronze
-from lakewatch.plans.registry import RESOLVE_PROJECTS_SQL, TRACKED_TABLES_SQL
+from lakewatch.plans.registry import (
+    RESOLVE_PROJECTS_SQL, TRACKED_TABLES_SQL, UNRESOLVED_PAIRS_SQL,
+)
 from lakewatch.session import new_run_dir
 from lakewatch.sinks import read_version, write_version
 
@@ -286,3 +288,22 @@ FROM (SELECT company_id, table_name, updated_at,
       WHERE table_name IN (SELECT table_name FROM ({TRACKED_TABLES_SQL})))
 WHERE updated_at IS NULL OR hours_since_update >= 12
 """
+
+
+def refresh_blockers(spark: SparkSession, root: str) -> DataFrame:
+    """Tracked status pairs the refresh cannot update: unreadable table, inactive or blank project."""
+    sync_status, companies, table_metadata, catalog = load(
+        spark, root, "sync_status", "companies", "table_metadata", "catalog_tables")
+    return ops.refresh_blockers(sync_status, companies, table_metadata, catalog)
+
+
+REFRESH_BLOCKERS_SQL = f"""
+SELECT r.company_id, r.table_name, r.project_id, 'UNREADABLE' AS reason
+FROM ({RESOLVE_PROJECTS_SQL}) r
+WHERE EXISTS (SELECT 1 FROM catalog_tables c
+              WHERE c.project_id = r.project_id AND c.dataset_id = 'bronze'
+                AND c.table_id = r.table_name AND NOT c.readable)
+UNION ALL
+SELECT company_id, table_name, CAST(NULL AS VARCHAR) AS project_id, reason
+FROM ({UNRESOLVED_PAIRS_SQL})
+"""

@@ -35,7 +35,7 @@ def plan_text(df) -> str:
     access.access_change_trend, status.sync_status_drift, status.overdue_status_rows,
     freshness.company_health, freshness.table_freshness_slo, freshness.repeated_run_failures,
     audit.call_failure_rates, audit.table_creation_trend, access.ungranted_callers,
-    audit.dataset_daily_usage])
+    audit.dataset_daily_usage, status.refresh_blockers])
 def test_no_python_evaluation(spark, job):
     text = plan_text(job(spark, data_root("sf0.001")))
     assert not any(node in text for node in PYTHON_NODES)

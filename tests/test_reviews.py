@@ -333,3 +333,22 @@ def test_daily_usage_counts_calls_and_distinct_callers(spark):
     got = [(r.usage_date.isoformat(), r.calls, r.callers) for r in
            audit.dataset_daily_usage(calls, AS_OF).collect()]
     assert got == [("2026-09-28", 4, 2), ("2026-09-29", 1, 1)]
+
+
+# ---------------------------------------------------------------- refresh blockers
+
+def test_refresh_blockers_name_each_reason(spark):
+    sync = spark.createDataFrame([(1, "t", None, None, None), (1, "locked", None, None, None),
+                                  (2, "t", None, None, None), (3, "t", None, None, None),
+                                  (4, "untracked", None, None, None)], schemas.SYNC_STATUS)
+    companies = spark.createDataFrame([(1, "pro", "A", "p1", True), (2, "dev", "B", "", True),
+                                       (2, "pro", "B", "p2", True), (3, "pro", "C", "p3", False)],
+                                      schemas.COMPANIES)
+    metadata = spark.createDataFrame([("t", ("t",), True, True), ("locked", ("l",), True, True)],
+                                     schemas.TABLE_METADATA)
+    catalog = spark.createDataFrame([("p1", "bronze", "locked", "bronze", 0, False),
+                                     ("p1", "bronze", "t", "bronze", 0, True)],
+                                    schemas.CATALOG_TABLES)
+    got = [tuple(r) for r in status.refresh_blockers(sync, companies, metadata, catalog).collect()]
+    assert got == [(1, "locked", "p1", "UNREADABLE"), (2, "t", None, "BLANK_PROJECT"),
+                   (3, "t", None, "NOT_ACTIVE")]

@@ -17,6 +17,7 @@ CASES = [
     (status.merge_sync_status, status.MERGE_SYNC_STATUS_SQL),
     (status.refresh_sync_status, status.REFRESH_SYNC_STATUS_SQL),
     (status.overdue_status_rows, status.OVERDUE_STATUS_ROWS_SQL),
+    (status.refresh_blockers, status.REFRESH_BLOCKERS_SQL),
 ]
 
 
