@@ -352,3 +352,28 @@ def test_refresh_blockers_name_each_reason(spark):
     got = [tuple(r) for r in status.refresh_blockers(sync, companies, metadata, catalog).collect()]
     assert got == [(1, "locked", "p1", "UNREADABLE"), (2, "t", None, "BLANK_PROJECT"),
                    (3, "t", None, "NOT_ACTIVE")]
+
+
+# ---------------------------------------------------------------- grants against calls
+
+def test_unused_and_ungranted_partition_the_calls(spark):
+    from lakewatch.plans.common import load
+    root = data_root("sf0.01")
+    snap, log = load(spark, root, "access_snapshot", "audit_log")
+    latest = access.latest_capture_rows(snap, AS_OF)
+    users = {(r.source_project_id, r.dataset_id, r.principal_email.lower()) for r in
+             latest.filter(F.col("principal_type") == "USER").collect()}
+    granted = {(r.source_project_id, r.dataset_id, r.principal_email.lower())
+               for r in latest.collect()}
+    datasets = {(p, d) for p, d, _ in granted}
+    window = audit.audit_window(log, AS_OF, 30, success_only=True).collect()
+    callers = {(r.project_id, r.dataset_id, r.principal_email.lower()) for r in window
+               if r.principal_email is not None and (r.project_id, r.dataset_id) in datasets}
+    ungranted = {(r.source_project_id, r.dataset_id, r.principal) for r in
+                 access.ungranted_callers(snap, log, AS_OF).collect()}
+    assert ungranted == callers - granted
+    callers_90 = {(r.project_id, r.dataset_id, (r.principal_email or "").lower()) for r in
+                  audit.audit_window(log, AS_OF, 90, success_only=True).collect()}
+    unused = {(r.source_project_id, r.dataset_id, r.principal_email.lower()) for r in
+              access.unused_grants(snap, log, AS_OF).collect()}
+    assert unused == users - callers_90
