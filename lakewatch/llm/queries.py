@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakewatch.llm.bpe import decode_documents, encode_documents
 from lakewatch.llm.line_dedup import drop_boilerplate_lines
+from lakewatch.llm.line_quality import score_documents, train_on
 from lakewatch.llm.packing import cut_documents, pack_pieces
 from lakewatch.llm.quality_rules import apply_quality_rules
 from lakewatch.llm.simhash_dedup import find_near_duplicates
@@ -55,3 +56,14 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = Non
     pieces = cut_documents(_table(spark, root, "documents"), _tokenizer(tokenizer))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, by a model that never saw a third of the ids."""
+    documents, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1,
+                          F.lit(False))
+    model = train_on(documents, labels.filter(~held_out))
+    return score_documents(documents.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
