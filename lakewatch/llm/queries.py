@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewatch.llm.bpe import decode_documents, encode_documents
+from lakewatch.llm.html_text import extract_main_text
 from lakewatch.llm.line_dedup import drop_boilerplate_lines
 from lakewatch.llm.line_quality import score_documents, train_on
 from lakewatch.llm.packing import cut_documents, pack_pieces
 from lakewatch.llm.quality_rules import apply_quality_rules
 from lakewatch.llm.simhash_dedup import find_near_duplicates
+from lakewatch.llm.suffix_dedup import remove_repeated_passages
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -67,3 +69,16 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return score_documents(documents.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of documents before it."""
+    cleaned = remove_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                          F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(_table(spark, root, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
