@@ -72,8 +72,8 @@ def _side(rng: random.Random, kind: str) -> str:
 def compose_page(rng: random.Random) -> str:
     """One page; comments mark where side content begins and ends."""
     blocks = [f"<h1>{_words(rng, rng.randint(2, 9))}</h1>"] if rng.random() < 0.9 else []
-    for _ in range(rng.choice([1, 2, 3, 5, 8, 20])):
-        text = _prose(rng)
+    for _ in range(rng.choice([1, 1, 2, 3, 5, 8, 20])):
+        text = rng.choice([_prose, _prose, _prose, lambda r: _words(r, r.randint(1, 5))])(rng)
         if rng.random() < 0.15:
             text += f' <a href="/y">{_words(rng, 3)}</a> {_words(rng, 6)}'
         blocks.append(rng.choices([
@@ -91,5 +91,5 @@ def compose_page(rng: random.Random) -> str:
     chosen = lambda kinds: "".join(_side(rng, k) for k in kinds if rng.random() < 0.55)
     before = chosen(["notice", "header", "menu", "form", "advert", "sidebar"])
     after = chosen(["comments", "sidebar", "advert", "form", "notice", "menu", "footer"])
-    body = before + main + after
+    body = rng.choices([before + main + after, main, "".join(blocks)], [16, 1, 1])[0]
     return f"<html><head><title>{_words(rng, 3)}</title></head><body>{body}</body></html>"
