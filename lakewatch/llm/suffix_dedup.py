@@ -3,7 +3,7 @@
 Every window of ``length`` bytes holds an anchor: a short string whose hash is
 the smallest in the window. Equal windows hold equal anchors, so the surroundings
 of equal anchors meet in one shard, and a window needs to be compared there only.
-Anchors that occur in a single document are left out beforehand.
+Anchors whose neighbourhood occurs in a single document are left out beforehand.
 
 A shard sorts the suffixes of its surroundings by induced sorting: suffixes are
 classified, the leftmost-smaller ones are sorted first, by their substrings and
@@ -23,13 +23,16 @@ from pyspark.sql import functions as F
 
 LENGTH = 50
 ANCHOR_BYTES = 24
-# Bits of the filter that tells repeated anchors; it is sent to every task (16 MB).
-# More anchors than that let more single ones through, which costs time only.
-FILTER_BITS = 27
+# A window around an anchor reaches at least this far beyond one of its ends.
+REACH = (LENGTH - ANCHOR_BYTES) // 2
+# Bits of the filter that tells repeated strings; it is sent to every task (32 MB).
+# More strings than that let more single ones through, which costs time only.
+FILTER_BITS = 28
 GROUP_BITS = 8
-# Bytes of surroundings that one shard sorts on average, and bytes of text hashed at once.
+# Bytes of surroundings that one shard sorts on average.
 SHARD_BYTES = 2 << 20
-CHUNK_BYTES = 4 << 20
+# Bytes of text hashed at once; the arrays then stay in a processor's cache.
+CHUNK_BYTES = 1 << 18
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -185,8 +188,36 @@ def anchors(texts: list[bytes], length: int = LENGTH,
     return hashes[places], places
 
 
+def extended_hashes(texts: list[bytes], places: np.ndarray) -> np.ndarray:
+    """32-bit hashes of the anchors with ``REACH`` bytes after them (row 0) or before them (1).
+
+    A repeated window repeats at least one of the two strings. A string over the
+    edge of a text gives 0.
+    """
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    base = 0x9E3779B97F4A7C15
+    powers = np.full(len(data) + 1, base, np.uint64)
+    inverse = np.full(len(data) + 1, pow(base, -1, 1 << 64), np.uint64)
+    powers[0] = inverse[0] = 1
+    powers, inverse = np.multiply.accumulate(powers), np.multiply.accumulate(inverse)
+    sums = np.concatenate([np.zeros(1, np.uint64),
+                           np.cumsum((data + np.uint64(1)) * powers[:-1], dtype=np.uint64)])
+    edges = np.cumsum([0, *map(len, texts)])
+    owner = np.searchsorted(edges, places, side="right") - 1
+    rows = []
+    for salt, start in ((1, places), (2, places - REACH)):
+        stop = start + ANCHOR_BYTES + REACH
+        inside = (start >= edges[owner]) & (stop <= edges[owner + 1])
+        a, b = np.where(inside, start, 0), np.where(inside, stop, 0)
+        value = (sums[b] - sums[a]) * inverse[a] + np.uint64(salt)
+        value ^= value >> np.uint64(31)
+        value *= np.uint64(0xBF58476D1CE4E5B9)
+        rows.append(np.where(inside, value >> np.uint64(32), 0))
+    return np.array(rows, np.uint64)
+
+
 def _chunks(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """Rows of a batch with their texts in bytes, a few megabytes at a time."""
+    """Rows of a batch with their texts in bytes, a part of the batch at a time."""
     rows, texts, size = [], [], 0
     for row, text in enumerate(batch["text"]):
         data = (text or "").encode("utf-8")
@@ -202,33 +233,35 @@ def _chunks(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, list[bytes]]]:
 
 
 def _repeated_anchors(documents: DataFrame) -> np.ndarray:
-    """Bit filter of the anchors that occur in two documents or more."""
+    """Bit filter of the extended anchors that occur in two documents or more."""
     low = FILTER_BITS - GROUP_BITS
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, texts in _chunks(batch):
-                hashes, places = anchors(texts)
-                owner = np.searchsorted(np.cumsum([*map(len, texts)]), places, side="right")
-                order = np.lexsort([owner, hashes])
-                hashes, owner = hashes[order], owner[order]
-                new = np.ones(len(hashes), bool)
-                new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-                hashes = hashes[new]
-                # Two entries of an anchor say as much as more of them.
-                third = np.zeros(len(hashes), bool)
-                third[2:] = hashes[2:] == hashes[:-2]
-                hashes = hashes[~third]
-                groups = (hashes >> np.uint64(64 - GROUP_BITS)).astype(np.int64)
-                cuts = np.searchsorted(groups, np.arange((1 << GROUP_BITS) + 1))
-                yield pd.DataFrame({"part": np.arange(1 << GROUP_BITS), "hashes": [
-                    hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
+            parts = [np.zeros(0, np.uint64)]
+            for rows, texts in _chunks(batch):
+                places = anchors(texts)[1]
+                owner = rows[np.searchsorted(np.cumsum([*map(len, texts)]), places, side="right")]
+                hashes = extended_hashes(texts, places)
+                parts.append(((hashes << np.uint64(32)) + owner.astype(np.uint64)).ravel())
+            entries = np.sort(np.concatenate(parts))
+            new = np.ones(len(entries), bool)
+            new[1:] = entries[1:] != entries[:-1]
+            hashes = (entries[new] >> np.uint64(32)).astype(np.uint32)
+            # Two entries of a string say as much as more of them.
+            left_out = hashes == 0
+            left_out[2:] |= hashes[2:] == hashes[:-2]
+            hashes = hashes[~left_out]
+            groups = hashes >> np.uint32(32 - GROUP_BITS)
+            cuts = np.searchsorted(groups, np.arange((1 << GROUP_BITS) + 1))
+            yield pd.DataFrame({"part": np.arange(1 << GROUP_BITS), "hashes": [
+                hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
 
     def repeated(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes = np.sort(np.frombuffer(b"".join(rows["hashes"]), np.uint64))
+        hashes = np.sort(np.frombuffer(b"".join(rows["hashes"]), np.uint32))
         twice = hashes[1:][hashes[1:] == hashes[:-1]]
         bits = np.zeros(1 << low, bool)
-        bits[(twice >> np.uint64(64 - FILTER_BITS)).astype(np.int64) & ((1 << low) - 1)] = True
+        bits[(twice >> np.uint32(32 - FILTER_BITS)) & ((1 << low) - 1)] = True
         return pd.DataFrame({"part": [rows["part"].iloc[0]], "bits": [np.packbits(bits).tobytes()]})
 
     parts = (documents.select("text").mapInPandas(emit, "part int, hashes binary")
@@ -305,8 +338,10 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id",
         for batch in batches:
             for rows, texts in _chunks(batch):
                 hashes, places = anchors(texts)
-                slot = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+                extended = extended_hashes(texts, places)
+                slot = (extended >> np.uint64(32 - FILTER_BITS)).astype(np.int64)
                 known = (bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 > 0
+                known = (known & (extended > 0)).any(axis=0)
                 hashes, places = hashes[known], places[known]
                 edges = np.cumsum([0, *map(len, texts)])
                 owner = np.searchsorted(edges, places, side="right") - 1
