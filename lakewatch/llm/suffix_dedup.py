@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LENGTH = 50
-ANCHOR_BYTES = 24
+ANCHOR_BYTES = 16
 # A window around an anchor reaches at least this far beyond one of its ends.
 REACH = (LENGTH - ANCHOR_BYTES) // 2
 # Bits of the filter that tells repeated strings; it is sent to every task (32 MB).
@@ -330,7 +330,7 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id",
     spark = documents.sparkSession
     last = (1 << 63) - 1
     source = documents.select(F.coalesce(F.col(key).cast("long"), F.lit(last)).alias("key"),
-                              F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
+                              F.hash(text).alias("digest"), F.col(text).alias("text"))
     repeated = spark.sparkContext.broadcast(_repeated_anchors(source))
 
     def surround(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -349,7 +349,7 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id",
                 high = np.minimum(edges[owner + 1], places + LENGTH)
                 joined = b"".join(texts)
                 yield pd.DataFrame({
-                    "anchor": hashes.view(np.int64),
+                    "anchor": (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32),
                     "key": batch["key"].to_numpy()[rows[owner]],
                     "digest": batch["digest"].to_numpy()[rows[owner]],
                     "place": low - edges[owner],
@@ -370,9 +370,9 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id",
             yield _repeats(rest)
 
     fragments = source.mapInPandas(
-        surround, "anchor long, key long, digest long, place long, fragment binary")
+        surround, "anchor int, key long, digest int, place int, fragment binary")
     spans = (fragments.repartition("anchor").sortWithinPartitions("anchor")
-             .mapInPandas(search, "key long, digest long, start long, stop long")
+             .mapInPandas(search, "key long, digest int, start int, stop int")
              .groupBy("key", "digest").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
 
     @F.pandas_udf("kept binary, runs long")
@@ -382,7 +382,7 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id",
         return pd.DataFrame(rows, columns=["kept", "runs"])
 
     keyed = documents.withColumns({"__key": F.coalesce(F.col(key).cast("long"), F.lit(last)),
-                                   "__digest": F.xxhash64(text)})
+                                   "__digest": F.hash(text)})
     spans = spans.select(F.col("key").alias("__key"), F.col("digest").alias("__digest"),
                          F.col("spans.start").alias("__starts"), F.col("spans.stop").alias("__stops"))
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
