@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,3 +43,20 @@ def format_one_decimal(col: Column) -> Column:
 def signed_int_text(col: Column) -> Column:
     """An integer with an explicit sign: +150, -3, +0."""
     return F.when(col >= 0, F.concat(F.lit("+"), col.cast("string"))).otherwise(col.cast("string"))
+
+
+def distinct_headers(names: Sequence[str]) -> list[str]:
+    """Column headers for ``names``: repeats, also in other case, get a number of their own.
+
+    Spark and most readers of its files take ``A`` and ``a`` for one column.
+    """
+    taken: set[str] = set()
+    headers = []
+    for name in names:
+        header, number = name, 1
+        while header.lower() in taken:
+            number += 1
+            header = f"{name} ({number})"
+        taken.add(header.lower())
+        headers.append(header)
+    return headers

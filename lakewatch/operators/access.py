@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lakewatch import schemas
 from lakewatch.functions import as_utc, blank_to_null, day_start, ends_with, ts_lit
+from lakewatch.functions.text import distinct_headers
 from lakewatch.operators import audit
 
 SERVICE_ACCOUNT_SUFFIX = "@gserviceaccount.com"
@@ -158,54 +159,40 @@ def ordered_principals(grants: DataFrame, suffix: str = SERVICE_ACCOUNT_SUFFIX)
     return principals.withColumn("position", F.row_number().over(order))
 
 
-# Most principals one matrix shows; the list is collected to order its columns.
-MAX_MATRIX_PRINCIPALS = 10_000
-MATRIX_CELL_SCHEMA = ("dataset_id string, principal string, principal_order int, label string, "
-                      "mark string")
-
-
 def matrix_principals(grants: DataFrame, suffix: str = SERVICE_ACCOUNT_SUFFIX) -> list[str]:
-    """The principals of a matrix in display order, collected (one project's, bounded)."""
-    rows = (ordered_principals(grants, suffix).orderBy("position")
-            .limit(MAX_MATRIX_PRINCIPALS + 1).collect())
-    if len(rows) > MAX_MATRIX_PRINCIPALS:
-        raise ValueError(f"more than {MAX_MATRIX_PRINCIPALS} principals for one access matrix")
-    return [row.principal for row in rows]
+    """The principals of one project's matrix in display order, as its headers."""
+    return [row.principal for row in ordered_principals(grants, suffix).orderBy("position").collect()]
 
 
 def access_matrix_cells(grants: DataFrame, dataset_acl: DataFrame, project_id: str,
                         datasets: Sequence[str] | None = None,
-                        suffix: str = SERVICE_ACCOUNT_SUFFIX,
-                        principals: Sequence[str] | None = None) -> DataFrame:
+                        suffix: str = SERVICE_ACCOUNT_SUFFIX) -> DataFrame:
     """The access matrix in long form: chosen datasets by granted principals.
 
     One row per chosen dataset and principal with its display order, label and
-    a tick when any role is held; no rows when there are no grants at all.
-    Each dataset row expands in place over the principal list (a literal
-    array, bounded by one project's principals), so the matrix is spread over
-    the dataset rows' tasks; only the held (dataset, principal) pairs are
-    joined back. ``principals`` is the display order when already known.
+    a tick when any role is held; no rows when there are no grants at all. The
+    matrix is the product of one project's datasets and principals; only the
+    held pairs are joined back.
     """
-    order = list(principals) if principals is not None else matrix_principals(grants, suffix)
-    if not order:
-        return grants.sparkSession.createDataFrame([], MATRIX_CELL_SCHEMA)
     chosen = (chosen_datasets(dataset_acl, project_id, datasets)
               .select("dataset_id").distinct())
-    cells = chosen.select("dataset_id", F.posexplode(F.lit(order)).alias("position", "principal"))
     held = grants.select("dataset_id", "principal").distinct().withColumn("held", F.lit(True))
-    return (cells.join(held, ["dataset_id", "principal"], "left")
-            .select("dataset_id", "principal",
-                    (F.col("position") + 1).cast("int").alias("principal_order"),
+    return (chosen.crossJoin(ordered_principals(grants, suffix).select("principal", "position"))
+            .join(held, ["dataset_id", "principal"], "left")
+            .select("dataset_id", "principal", F.col("position").alias("principal_order"),
                     principal_label(F.col("principal"), suffix).alias("label"),
                     F.when(F.col("held"), F.lit(TICK)).otherwise(F.lit("")).alias("mark")))
 
 
 def access_matrix(cells: DataFrame, principals_in_order: Sequence[str]) -> DataFrame:
-    """Datasets as rows and principals (display order) as columns, ticks as values."""
-    return (cells.groupBy("dataset_id")
-            .pivot("principal", list(principals_in_order))
-            .agg(F.first("mark"))
-            .orderBy("dataset_id"))
+    """Datasets as rows and principals (display order) as columns, ticks as values.
+
+    Principals that differ only in case get a number after the first.
+    """
+    principals = list(principals_in_order)
+    wide = (cells.groupBy("dataset_id").pivot("principal", principals)
+            .agg(F.first("mark")).orderBy("dataset_id"))
+    return wide.toDF("dataset_id", *distinct_headers(principals))
 
 
 # ---------------------------------------------------------------- captures
@@ -314,14 +301,11 @@ def _side_rows(access_snapshot: DataFrame, environment: str, newer: datetime,
                older: datetime | None) -> DataFrame:
     """Capture rows of the two compared captures, tagged ``is_new``.
 
-    The filter names the captures' dates too, so a day-partitioned table reads
-    only those partitions.
+    A capture is told by its time alone; its stored date may differ.
     """
     moments = [newer] + ([older] if older is not None else [])
-    rows = access_snapshot.filter(
-        (F.col("environment") == environment)
-        & F.col("snapshot_date").isin([m.date() for m in moments])
-        & F.col("snapshot_timestamp").isin([ts for ts in moments]))
+    rows = access_snapshot.filter((F.col("environment") == environment)
+                                  & F.col("snapshot_timestamp").isin(moments))
     return rows.withColumn("is_new", F.col("snapshot_timestamp") == ts_lit(newer))
 
 
@@ -334,8 +318,8 @@ def _side_attributes(side: Column) -> Column:
 
 
 def _role_sets(rows: DataFrame) -> DataFrame:
-    """Per grant key: presence, sorted role set and the capture attributes of each side."""
-    return rows.groupBy(*GRANT_KEY).agg(
+    """Per environment and grant key: presence, sorted role set and the capture attributes of each side."""
+    return rows.groupBy("environment", *GRANT_KEY).agg(
         F.max(F.col("is_new").cast("int")).alias("in_new"),
         F.max((~F.col("is_new")).cast("int")).alias("in_old"),
         F.array_sort(F.collect_set(F.when(F.col("is_new"), F.col("role")))).alias("new_roles"),
@@ -376,7 +360,7 @@ def access_snapshot_diff(access_snapshot: DataFrame, environment: str, as_of: da
     sets = _role_sets(_side_rows(access_snapshot, environment, newer, older))
     return (sets.withColumn("change_type", _change_type())
             .filter(F.col("change_type").isNotNull())
-            .select(F.lit(environment).alias("environment"),
+            .select("environment",
                     ts_lit(newer).alias("snapshot_timestamp"), *GRANT_KEY, "change_type",
                     F.when(F.col("in_old") == 1, F.col("old_roles")).alias("previous_roles"),
                     F.when(F.col("in_new") == 1, F.col("new_roles")).alias("new_roles")))
@@ -402,23 +386,34 @@ def access_history_rows(access_snapshot: DataFrame, environment: str, as_of: dat
     return history_rows_between(access_snapshot, environment, newer, older)
 
 
-def previous_captures(access_snapshot: DataFrame, current_ts: datetime) -> list[tuple]:
-    """Per environment with rows up to ``current_ts``: (environment, has a capture at
-    ``current_ts``, latest capture before it), in one small collect."""
-    moment = ts_lit(current_ts)
-    ts = F.col("snapshot_timestamp")
-    rows = (access_snapshot.filter(ts <= moment)
-            .groupBy("environment")
-            .agg(F.max((ts == moment).cast("int")).alias("now"),
-                 F.max(F.when(ts < moment, ts)).alias("older"))
-            .collect())
-    return [(row.environment, row.now == 1, _aware(row.older)) for row in rows]
+def history_rows_at(access_snapshot: DataFrame, current_ts: datetime,
+                    environments: Sequence[str] | None = None) -> DataFrame:
+    """The history rows of every environment's capture at one time, in one plan.
+
+    Each is compared with the environment's latest earlier capture. Without
+    ``environments``, those captured at that time are compared; a listed one
+    that has no rows now lost all its grants.
+    """
+    ts, moment = F.col("snapshot_timestamp"), ts_lit(current_ts)
+    known = (access_snapshot.filter(ts <= moment).groupBy("environment")
+             .agg(F.max(F.when(ts < moment, ts)).alias("older"), F.max(ts == moment).alias("now")))
+    wanted = F.col("now")
+    if environments is not None:
+        wanted = wanted | F.col("environment").isin(list(environments))
+    # One row per environment.
+    rows = access_snapshot.join(F.broadcast(known.filter(wanted)), "environment").filter(
+        (ts == moment) | (ts == F.col("older")))
+    return _history_rows(rows.withColumn("is_new", ts == moment), current_ts)
 
 
 def history_rows_between(access_snapshot: DataFrame, environment: str, newer: datetime,
                          older: datetime | None) -> DataFrame:
     """The history rows of one environment between two known capture times."""
-    sets = _role_sets(_side_rows(access_snapshot, environment, newer, older))
+    return _history_rows(_side_rows(access_snapshot, environment, newer, older), newer)
+
+
+def _history_rows(rows: DataFrame, newer: datetime) -> DataFrame:
+    sets = _role_sets(rows)
     removed = F.col("change_type") == "REMOVED"
     rep = F.when(removed, F.col("old_rep")).otherwise(F.col("new_rep"))
     roles = F.when(removed, F.col("old_roles")).otherwise(F.col("new_roles"))
@@ -426,8 +421,7 @@ def history_rows_between(access_snapshot: DataFrame, environment: str, newer: da
             .filter(F.col("change_type").isNotNull())
             .withColumn("rep", rep)
             .select(F.lit(newer.date()).alias("snapshot_date"),
-                    ts_lit(newer).alias("snapshot_timestamp"),
-                    F.lit(environment).alias("environment"), *GRANT_KEY,
+                    ts_lit(newer).alias("snapshot_timestamp"), "environment", *GRANT_KEY,
                     F.col("rep.principal_type").alias("principal_type"),
                     F.array_join(roles, ",").alias("role"),
                     F.col("rep.access_type").alias("access_type"),

@@ -8,6 +8,7 @@ one row per company table.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -17,13 +18,11 @@ from pyspark.sql import functions as F
 from lakewatch.functions import (
     format_one_decimal, signed_int_text, strip_whitespace, ts_lit, whole_days_between,
 )
+from lakewatch.functions.text import distinct_headers
 from lakewatch.operators import registry
 
 REPORT_ZONE = "America/Mexico_City"
 
-# Largest endpoint list a snapshot board expands per company (listed endpoints
-# plus endpoints seen only in run records).
-MAX_BOARD_ENDPOINTS = 100_000
 
 RUN_COLUMNS = ["max_sync", "actual_rows", "actual_duration", "actual_status",
                "last_rows", "last_duration", "last_status", "updated_at"]
@@ -247,24 +246,6 @@ def status_cells(latest_runs: DataFrame, as_of: datetime, tz: str = REPORT_ZONE,
 
 # ---------------------------------------------------------------- boards
 
-def _board_endpoints(table_metadata: DataFrame, latest_runs: DataFrame) -> tuple[bool, list[str]]:
-    """Whether any run record links, and the endpoint universe, in one small collect.
-
-    Linked run rows always carry an endpoint, so some run links exactly when
-    an endpoint of the universe was seen in the run records.
-    """
-    listed = registry.endpoint_rows(table_metadata).select(
-        strip_whitespace(F.lower("endpoint")).alias("endpoint"), F.lit(False).alias("seen"))
-    seen = latest_runs.select(F.col("endpoint_name").alias("endpoint"), F.lit(True).alias("seen"))
-    rows = (listed.unionByName(seen)
-            .filter(F.col("endpoint").isNotNull() & (F.col("endpoint") != ""))
-            .groupBy("endpoint").agg(F.max("seen").alias("seen"))
-            .orderBy("endpoint").limit(MAX_BOARD_ENDPOINTS + 1).collect())
-    if len(rows) > MAX_BOARD_ENDPOINTS:
-        raise ValueError(f"more than {MAX_BOARD_ENDPOINTS} distinct endpoints on one board")
-    return any(row.seen for row in rows), [row.endpoint for row in rows]
-
-
 def freshness_board(companies: DataFrame, table_metadata: DataFrame, run_snapshot: DataFrame,
                     bronze: DataFrame, as_of: datetime, environment: str = "pro",
                     mode: str = "snapshot") -> DataFrame:
@@ -275,17 +256,15 @@ def freshness_board(companies: DataFrame, table_metadata: DataFrame, run_snapsho
     the bronze load stamps. The choice is made once for the whole board.
     """
     latest = latest_run_per_endpoint(link_run_snapshot(run_snapshot, companies, environment))
-    linked, endpoints = (_board_endpoints(table_metadata, latest) if mode == "snapshot"
-                         else (False, []))
-    if linked:
+    if mode == "snapshot" and not latest.isEmpty():
         # One grouping per linked company gathers its runs by endpoint (a map
-        # bounded by the endpoint list); each company row then expands over
-        # the endpoint list and looks its run up, with no join back.
+        # bounded by the endpoint list); each company row then meets the
+        # endpoint list and looks its run up, with no join back.
         runs = latest.groupBy("company_id", "company_name").agg(F.map_from_entries(
             F.collect_list(F.struct("endpoint_name", F.struct("max_sync", "actual_status"))))
             .alias("runs"))
         cell = F.element_at(F.col("runs"), F.col("endpoint"))
-        board = (registry.with_tables(runs, endpoints, "endpoint")
+        board = (runs.crossJoin(endpoint_universe(table_metadata, latest))
                  .select("company_id", "company_name", "endpoint",
                          cell["max_sync"].alias("max_sync"),
                          cell["actual_status"].alias("actual_status")))
@@ -400,20 +379,35 @@ def freshness_board_by_table(companies: DataFrame, table_metadata: DataFrame, br
 
 # ---------------------------------------------------------------- matrices
 
+def _named_columns(wide: DataFrame, keys: int, headers: Sequence[str]) -> DataFrame:
+    """Give the pivoted columns after the first ``keys`` their headers."""
+    return wide.toDF(*wide.columns[:keys], *headers)
+
+
 def sync_matrix(cells: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """Companies (by id) as rows, monitored tables (sorted) as columns, load time as value."""
-    return (cells.groupBy("company_id", "company_name")
-            .pivot("table_name", sorted(tables))
-            .agg(F.max("max_sync"))
-            .orderBy("company_id"))
+    """Companies (by id) as rows, monitored tables (sorted) as columns, load time as value.
+
+    Tables whose names differ only in case get a number after the first.
+    """
+    ordered = sorted(tables)
+    wide = (cells.groupBy("company_id", "company_name").pivot("table_name", ordered)
+            .agg(F.max("max_sync")).orderBy("company_id"))
+    return _named_columns(wide, 2, distinct_headers(ordered))
+
 
+def sync_matrix_by_table(cells: DataFrame, companies: Sequence[tuple[int, str | None]]) -> DataFrame:
+    """Tables as rows and companies as columns, in order of name and id.
 
-def sync_matrix_by_table(cells: DataFrame, company_names: Sequence[str]) -> DataFrame:
-    """Tables as rows, companies (by name) as columns; same-name companies share a column."""
-    return (cells.groupBy("table_name")
-            .pivot("company_name", sorted(set(company_names)))
-            .agg(F.max("max_sync"))
-            .orderBy("table_name"))
+    ``companies`` holds ids and names. A name that several companies share, or
+    that is missing, is followed by the company's id.
+    """
+    ordered = sorted(companies, key=lambda c: (c[1] or "", c[0]))
+    shared = Counter((name or "").lower() for _, name in ordered)
+    headers = [name if name and shared[name.lower()] == 1 else f"{name or ''} ({number})".strip()
+               for number, name in ordered]
+    wide = (cells.groupBy("table_name").pivot("company_id", [number for number, _ in ordered])
+            .agg(F.max("max_sync")).orderBy("table_name"))
+    return _named_columns(wide, 1, distinct_headers(headers))
 
 
 def run_matrix(latest_runs: DataFrame, endpoints: Sequence[str]) -> DataFrame:

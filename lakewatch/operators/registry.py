@@ -8,15 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ENVIRONMENT_PRIORITY = ("dev", "qua", "pro")
 
-# Largest table list the grid expands per company; a monitored-table catalog is
-# a configuration table and far smaller than this.
-MAX_MONITORED_TABLES = 100_000
-
 
 def active_companies(companies: DataFrame) -> DataFrame:
     """Companies whose load flag is true, per environment; NULL flags are inactive."""
@@ -64,36 +60,31 @@ def capped_bronze_tables(table_metadata: DataFrame, limit: int = 11) -> DataFram
             .orderBy("table_name").limit(limit))
 
 
-def monitored_table_names(table_metadata: DataFrame, listing: str = "endpoints") -> list[str]:
-    """Distinct names of the monitored tables, sorted, collected from the config table."""
+def monitored_tables(table_metadata: DataFrame, listing: str = "endpoints") -> DataFrame:
+    """Distinct ``table_name`` of the monitored tables (unordered)."""
     if listing == "endpoints":
         names = endpoint_rows(table_metadata).select(F.col("endpoint").alias("table_name"))
     elif listing == "bronze_tables":
         names = bronze_table_rows(table_metadata)
     else:
         raise ValueError(f"unknown table list {listing!r}")
-    rows = names.distinct().orderBy("table_name").limit(MAX_MONITORED_TABLES + 1).collect()
-    if len(rows) > MAX_MONITORED_TABLES:
-        raise ValueError("monitored-table list is larger than a configuration table can be")
-    return [row.table_name for row in rows]
+    return names.distinct()
 
 
-def with_tables(companies: DataFrame, tables: Sequence[str], name: str = "table_name") -> DataFrame:
-    """One row per company and listed table, by exploding a literal list.
-
-    The list comes from the configuration table, so this needs no join and no
-    shuffle: every company row expands in place.
-    """
-    if not tables:
-        return companies.withColumn(name, F.lit(None).cast("string")).limit(0)
-    return companies.withColumn(name, F.explode(F.array(*[F.lit(t) for t in tables])))
+def monitored_table_names(table_metadata: DataFrame, listing: str = "endpoints") -> list[str]:
+    """The monitored tables' names, sorted, as the headers of a wide matrix."""
+    return [row.table_name for row in
+            monitored_tables(table_metadata, listing).orderBy("table_name").collect()]
 
 
 def expected_grid(companies: DataFrame, table_metadata: DataFrame, environment: str = "pro",
                   listing: str = "endpoints") -> DataFrame:
-    """Every active company of the environment with every monitored table."""
-    tables = monitored_table_names(table_metadata, listing)
-    return with_tables(environment_companies(companies, environment), tables)
+    """Every active company of the environment with every monitored table.
+
+    The grid is the product of two registry lists, so a cross join is its definition.
+    """
+    return environment_companies(companies, environment).crossJoin(
+        monitored_tables(table_metadata, listing))
 
 
 def tracked_pairs(sync_status: DataFrame, table_metadata: DataFrame, limit: int = 11) -> DataFrame:
@@ -148,7 +139,3 @@ def unresolved_pairs(pairs: DataFrame, companies: DataFrame,
                     F.when(F.col("environment").isNull(), F.lit("NOT_ACTIVE"))
                     .otherwise(F.lit("BLANK_PROJECT")).alias("reason")))
 
-
-def number_rows(df: DataFrame, order: Sequence) -> DataFrame:
-    """Add a 1-based ``position`` in the given order (for small, bounded lists)."""
-    return df.withColumn("position", F.row_number().over(Window.orderBy(*order)))

@@ -41,8 +41,14 @@ def stamp_stats(bronze: DataFrame) -> DataFrame:
 
 
 def sync_stats(resolved: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Latest stamp and stamped row count per resolved pair; NULL and 0 when none."""
-    return (resolved.join(stamp_stats(bronze), ["project_id", "table_name"], "left")
+    """Latest stamp and stamped row count per resolved pair; NULL and 0 when none.
+
+    The few tracked table names are looked up first, so that the bronze scan
+    skips all other tables.
+    """
+    names = [row.table_name for row in resolved.select("table_name").distinct().collect()]
+    tracked = bronze.filter(F.col("table_name").isin(names))
+    return (resolved.join(stamp_stats(tracked), ["project_id", "table_name"], "left")
             .select("company_id", "table_name", "project_id", "max_sync",
                     F.coalesce("row_count", F.lit(0)).alias("row_count")))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, time, timezone
 
 import logging
 
@@ -233,7 +233,7 @@ def access_matrix(spark: SparkSession, root: str, project_id: str | None = None,
     """Datasets by principals of one project: a tick where any role is held."""
     acl, project, grants = _grants(spark, root, project_id, datasets)
     order = ops.matrix_principals(grants)
-    cells = ops.access_matrix_cells(grants, acl, project, datasets, principals=order)
+    cells = ops.access_matrix_cells(grants, acl, project, datasets)
     return ops.access_matrix(cells, order)
 
 
@@ -648,16 +648,18 @@ def backfill_access_history(spark: SparkSession, root: str, as_of: datetime = DE
                             target: str | None = None) -> DataFrame:
     """Rebuild every environment's change history and store it by capture date.
 
-    Partitions are replaced, not appended, so a rerun stores no change twice.
+    Days are replaced whole, up to the end of the day of ``as_of``, so a rerun
+    stores no change twice and loses none. Returns the changes up to ``as_of``.
     """
     (snapshot,) = load(spark, root, "access_snapshot")
     path = f"{target or new_run_dir(spark, 'access_history_backfill')}/changes"
-    changes = ops.backfill_access_history(snapshot, as_of)
+    day_end = datetime.combine(as_utc(as_of).date(), time.max, timezone.utc)
+    changes = ops.backfill_access_history(snapshot, day_end)
     overwrite_partitions(changes.withColumn("snapshot_date", F.to_date("snapshot_timestamp")),
                          path, "snapshot_date")
     stored = spark.read.schema(
         ops.DIFF_SCHEMA + ", snapshot_date date").parquet(path)
-    return stored.select(*ops.DIFF_COLUMNS)
+    return stored.filter(F.col("snapshot_timestamp") <= ts_lit(as_of)).select(*ops.DIFF_COLUMNS)
 
 
 @dataclass
@@ -673,14 +675,16 @@ class AccessAuditRun:
 def run_access_audit_job(spark: SparkSession, dataset_acl: DataFrame, catalog_tables: DataFrame,
                          database: str, as_of: datetime,
                          environments: Sequence[str] | None = None, dry_run: bool = False,
-                         compare: bool = False) -> AccessAuditRun:
+                         compare: bool = False,
+                         earlier: DataFrame | None = None) -> AccessAuditRun:
     """Daily job: capture all chosen environments under one time, append, compare.
 
     The capture is validated (no NULL in the seven required columns) and
     appended to ``<database>/access_snapshot``; with ``compare`` the changes
     against each environment's previous capture are appended to
     ``<database>/access_history``. Reruns for the same capture time append
-    nothing twice. A dry run only counts.
+    nothing twice. A dry run only counts. ``earlier`` holds captures that are
+    kept outside ``database``.
     """
     capture = require_not_null(
         ops.capture_access_snapshot(dataset_acl, catalog_tables, environments, as_of),
@@ -692,18 +696,10 @@ def run_access_audit_job(spark: SparkSession, dataset_acl: DataFrame, catalog_ta
     table = append_access_snapshot(spark, capture, snapshot_path)
     changes = None
     if compare:
-        # One small collect gives every environment captured now and its previous capture.
-        known = ops.previous_captures(table, as_of)
-        older = {env: before for env, _, before in known}
-        envs = sorted({env for env, now, _ in known if now} | set(environments or []))
-        history = [ops.history_rows_between(table, env, as_utc(as_of), older.get(env))
-                   for env in envs]
-        if history:
-            rows = history[0]
-            for more in history[1:]:
-                rows = rows.unionByName(more)
-            changes = append_history(spark, rows, f"{database}/access_history").filter(
-                F.col("snapshot_timestamp") == ts_lit(as_of))
+        known = table if earlier is None else table.unionByName(earlier)
+        rows = ops.history_rows_at(known, as_of, environments)
+        changes = append_history(spark, rows, f"{database}/access_history").filter(
+            F.col("snapshot_timestamp") == ts_lit(as_of))
     captured = table.filter(F.col("snapshot_timestamp") == ts_lit(as_of))
     if environments is not None:
         captured = captured.filter(F.col("environment").isin(list(environments)))
@@ -717,11 +713,11 @@ def run_access_audit(spark: SparkSession, root: str, as_of: datetime = DEFAULT_A
 
     Returns the captured rows.
     """
-    acl, catalog = load(spark, root, "dataset_acl", "catalog_tables")
+    acl, catalog, earlier = load(spark, root, "dataset_acl", "catalog_tables", "access_snapshot")
     database = target or new_run_dir(spark, "warehouse")
     create_database(spark, database)
     run = run_access_audit_job(spark, acl, catalog, database, as_of, environments, dry_run,
-                               compare)
+                               compare, earlier.filter(F.col("snapshot_timestamp") < ts_lit(as_of)))
     return run.capture
 
 

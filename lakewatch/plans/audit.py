@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakewatch.functions import day_start
 from lakewatch.operators import audit as ops
 from lakewatch.plans.common import AS_OF_DATE_SQL, AS_OF_SQL, AUDITED_SERVICE, DEFAULT_AS_OF, load
+from lakewatch.sources import table_path
 
 
 def _since_sql(days: int) -> str:
@@ -316,8 +317,7 @@ GROUP BY 1, 2, 3
 """
 
 
-def stream_daily_usage(spark: SparkSession, root: str, target: str | None = None,
-                       lateness: str = "3 days") -> DataFrame:
+def stream_daily_usage(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Distinct successful calls per day and dataset, maintained by a stream over audit files.
 
     The stream reads the audit files of ``root``, processes everything
@@ -327,8 +327,8 @@ def stream_daily_usage(spark: SparkSession, root: str, target: str | None = None
     from lakewatch.streaming import read_daily_usage, start_daily_usage_stream
     use_utc(spark)
     out = target or new_run_dir(spark, "stream_daily_usage")
-    query = start_daily_usage_stream(spark, root, f"{out}/result", f"{out}/checkpoint",
-                                     file_glob="audit_log.parquet", lateness=lateness)
+    query = start_daily_usage_stream(spark, table_path(root, "audit_log"), f"{out}/result",
+                                     f"{out}/checkpoint")
     query.awaitTermination()
     return read_daily_usage(spark, f"{out}/result")
 

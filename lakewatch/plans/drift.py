@@ -131,7 +131,8 @@ def compare_tables(spark: SparkSession, root: str, target: str | None = None) ->
     pairs, paired = _paired(spark, root)
     bronze = _bronze(spark, root)
     out = target or new_run_dir(spark, "compare_tables")
-    summary = ops.compare_tables(pairs, paired, bronze).cache()
+    ops.compare_tables(pairs, paired, bronze).write.parquet(f"{out}/summary")
+    summary = spark.read.parquet(f"{out}/summary")
     exports.export_comparison_csv(summary, f"{out}/csv")
     exports.export_comparison_json(ops.comparison_documents(pairs, paired, bronze), f"{out}/json")
     return summary

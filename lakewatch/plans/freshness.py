@@ -460,7 +460,7 @@ def sync_matrix(spark: SparkSession, root: str,
     """Live matrix: companies by id as rows, monitored tables sorted as columns."""
     companies, table_metadata = load(spark, root, "companies", "table_metadata")
     tables = registry.monitored_table_names(table_metadata, "endpoints")
-    grid = registry.with_tables(registry.environment_companies(companies, environment), tables)
+    grid = registry.expected_grid(companies, table_metadata, environment, "endpoints")
     return ops.sync_matrix(ops.live_freshness(grid, _bronze(spark, root)), tables)
 
 
@@ -469,13 +469,10 @@ def sync_matrix_by_table(spark: SparkSession, root: str,
     """Older matrix: bronze-fed tables as rows, active companies by name as columns."""
     companies, table_metadata = load(spark, root, "companies", "table_metadata")
     active = registry.environment_companies(companies, environment)
-    names = [r[0] for r in active.select("company_name").distinct()
-             .filter(F.col("company_name").isNotNull()).limit(ops.MAX_BOARD_ENDPOINTS + 1).collect()]
-    if len(names) > ops.MAX_BOARD_ENDPOINTS:
-        raise ValueError("too many companies for one matrix")
-    grid = registry.with_tables(active, registry.monitored_table_names(table_metadata,
-                                                                       "bronze_tables"))
-    return ops.sync_matrix_by_table(ops.live_freshness(grid, _bronze(spark, root)), names)
+    columns = [(row.company_id, row.company_name) for row in
+               active.groupBy("company_id").agg(F.max("company_name").alias("company_name")).collect()]
+    grid = registry.expected_grid(companies, table_metadata, environment, "bronze_tables")
+    return ops.sync_matrix_by_table(ops.live_freshness(grid, _bronze(spark, root)), columns)
 
 
 def run_matrix(spark: SparkSession, root: str,
@@ -484,10 +481,7 @@ def run_matrix(spark: SparkSession, root: str,
     (table_metadata,) = load(spark, root, "table_metadata")
     latest = _latest(spark, root, environment)
     universe = ops.endpoint_universe(table_metadata, latest)
-    endpoints = [r[0] for r in universe.limit(ops.MAX_BOARD_ENDPOINTS + 1).collect()]
-    if len(endpoints) > ops.MAX_BOARD_ENDPOINTS:
-        raise ValueError("too many endpoints for one matrix")
-    return ops.run_matrix(latest, endpoints)
+    return ops.run_matrix(latest, [row.endpoint for row in universe.collect()])
 
 
 # ---------------------------------------------------------------- streaming
@@ -502,8 +496,8 @@ def stream_last_sync(spark: SparkSession, root: str, target: str | None = None)
     from lakewatch.streaming import read_stream_result, start_last_sync_stream
     use_utc(spark)
     out = target or new_run_dir(spark, "stream_last_sync")
-    query = start_last_sync_stream(spark, root, f"{out}/result", f"{out}/checkpoint",
-                                   file_glob="bronze_rows.parquet")
+    query = start_last_sync_stream(spark, table_path(root, "bronze_rows"), f"{out}/result",
+                                   f"{out}/checkpoint")
     query.awaitTermination()
     return read_stream_result(spark, f"{out}/result")
 

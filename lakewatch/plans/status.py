@@ -26,23 +26,35 @@ from lakewatch.session import new_run_dir
 from lakewatch.sinks import read_version, write_version
 
 
-def busiest_bronze_table(companies: DataFrame, bronze: DataFrame) -> tuple[str, str] | None:
-    """The (project, table) with the most stamped rows among active companies' projects."""
+def widest_project(companies: DataFrame, catalog_tables: DataFrame) -> str | None:
+    """The active companies' project with the most readable tables in the catalog."""
     projects = (companies.filter(F.col("company_fivetran_status"))
                 .select(F.col("company_project_id").alias("project_id")).distinct())
-    row = (bronze.filter(F.col("_etl_synced").isNotNull())
-           .join(projects, "project_id", "left_semi")
-           .groupBy("project_id", "table_name").count()
-           .orderBy(F.col("count").desc(), "project_id", "table_name").first())
-    return None if row is None else (row.project_id, row.table_name)
+    row = (catalog_tables.filter("readable").join(projects, "project_id", "left_semi")
+           .groupBy("project_id").agg(F.countDistinct("table_id").alias("tables"))
+           .orderBy(F.col("tables").desc(), "project_id").first())
+    return None if row is None else row.project_id
 
 
-BUSY_TABLE_SQL = """
-SELECT project_id, table_name FROM bronze_rows
-WHERE _etl_synced IS NOT NULL
+def busiest_table(bronze: DataFrame, project_id: str) -> str | None:
+    """The table with the most stamped rows of one project; only that project is read."""
+    row = (bronze.filter((F.col("project_id") == project_id) & F.col("_etl_synced").isNotNull())
+           .groupBy("table_name").count().orderBy(F.col("count").desc(), "table_name").first())
+    return None if row is None else row.table_name
+
+
+WIDEST_PROJECT_SQL = """
+SELECT project_id FROM catalog_tables
+WHERE readable
   AND project_id IN (SELECT company_project_id FROM companies WHERE company_fivetran_status)
+GROUP BY project_id ORDER BY count(DISTINCT table_id) DESC, project_id LIMIT 1
+"""
+
+BUSY_TABLE_SQL = f"""
+SELECT project_id, table_name FROM bronze_rows
+WHERE _etl_synced IS NOT NULL AND project_id = ({WIDEST_PROJECT_SQL})
 GROUP BY project_id, table_name
-ORDER BY count(*) DESC, project_id, table_name LIMIT 1
+ORDER BY count(*) DESC, table_name LIMIT 1
 """
 
 
@@ -81,21 +93,20 @@ LEFT JOIN ({_STAMP_STATS_SQL}) s ON s.project_id = r.project_id AND s.table_name
 """
 
 
-def _default_table(spark: SparkSession, root: str, project_id: str | None):
-    companies, = load(spark, root, "companies")
-    bronze = _bronze(spark, root)
+def _project(spark: SparkSession, root: str, project_id: str | None):
+    """The companies, the bronze stamps and the project to report on (the widest by default)."""
+    companies, catalog = load(spark, root, "companies", "catalog_tables")
     if project_id is None:
-        busy = busiest_bronze_table(companies, bronze)
-        project_id = busy[0] if busy else ""
-        return companies, bronze, project_id, (busy[1] if busy else "")
-    return companies, bronze, project_id, None
+        project_id = widest_project(companies, catalog) or ""
+    return companies, _bronze(spark, root), project_id
 
 
 def project_sync_stats(spark: SparkSession, root: str, project_id: str | None = None,
                        table_name: str | None = None) -> DataFrame:
-    """One table's stats for the active companies of one project (busiest by default)."""
-    companies, bronze, project, busy_table = _default_table(spark, root, project_id)
-    return ops.project_sync_stats(companies, bronze, project, table_name or busy_table)
+    """One table's stats for the active companies of one project (its busiest by default)."""
+    companies, bronze, project = _project(spark, root, project_id)
+    table = table_name or busiest_table(bronze, project) or ""
+    return ops.project_sync_stats(companies, bronze, project, table)
 
 
 PROJECT_SYNC_STATS_SQL = f"""
@@ -123,7 +134,7 @@ WHERE endpoint IS NOT NULL AND active AND silver_use_bronze
 def stacked_sync_stats(spark: SparkSession, root: str, project_id: str | None = None,
                        tables: Sequence[str] | None = None) -> DataFrame:
     """Stats of one project's active companies for many tables (bronze-fed ones by default)."""
-    companies, bronze, project, _ = _default_table(spark, root, project_id)
+    companies, bronze, project = _project(spark, root, project_id)
     names = list(tables) if tables is not None else _bronze_table_names(spark, root)
     return ops.stacked_sync_stats(companies, bronze, project, names)
 
@@ -143,7 +154,7 @@ WHERE c.company_project_id = (SELECT project_id FROM p) AND c.company_fivetran_s
 def dispatch_sync_stats(spark: SparkSession, root: str, project_id: str | None = None,
                         tables: Sequence[str] | None = None) -> DataFrame:
     """Stats for the status rows of one project's active companies."""
-    companies, bronze, project, _ = _default_table(spark, root, project_id)
+    companies, bronze, project = _project(spark, root, project_id)
     (sync_status,) = load(spark, root, "sync_status")
     names = list(tables) if tables is not None else _bronze_table_names(spark, root)
     return ops.dispatch_sync_stats(sync_status, companies, bronze, project, names)

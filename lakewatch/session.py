@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -43,8 +44,8 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    It is read from ``spark.checkpoint.dir``. Only when the session has none
-    (a local run or a test) is a fresh local folder made and set.
+    It is read from ``spark.checkpoint.dir``. Only a local session that has none
+    gets a fresh local folder; on a cluster that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -52,6 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="lakewatch-")
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewatch.functions.text import distinct_headers
+
 # The nine lines of a pair's comparison CSV: metric name and summary column.
 COMPARISON_METRICS = [
     ("fields_left", "left_fields"), ("fields_right", "right_fields"),
@@ -20,7 +22,6 @@ COMPARISON_JSON_SCHEMA = (
     "type_differences array<struct<field_path:string,left_type:string,right_type:string>>")
 
 MATRIX_FIRST_HEADER = "Dataset"
-MAX_MATRIX_COLUMNS = 10_000
 
 
 def export_comparison_csv(summary: DataFrame, path: str) -> None:
@@ -59,20 +60,19 @@ def read_comparison_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_access_matrix(cells: DataFrame, path: str) -> list[str]:
-    """Write the access matrix as one CSV: ``Dataset`` then principal labels in order.
+    """Write the access matrix as CSV: ``Dataset`` then principal labels in order.
 
-    ``cells`` is the long form (dataset_id, principal_order, label, mark). The
-    header list is bounded by one project's principals. Returns the header.
+    ``cells`` is the long form (dataset_id, principal_order, label, mark). Every
+    part file carries the header, in which labels that differ only in case are
+    numbered. Returns the header.
     """
     order = (cells.select("principal_order", "label").distinct().orderBy("principal_order")
-             .limit(MAX_MATRIX_COLUMNS + 1).collect())
-    if len(order) > MAX_MATRIX_COLUMNS:
-        raise ValueError("too many principals for one matrix file")
+             .collect())
     positions = [row.principal_order for row in order]
-    header = [MATRIX_FIRST_HEADER] + [row.label for row in order]
+    header = distinct_headers([MATRIX_FIRST_HEADER, *(row.label for row in order)])
     wide = (cells.groupBy("dataset_id").pivot("principal_order", positions)
             .agg(F.first("mark")).orderBy("dataset_id"))
-    (wide.toDF(*header).coalesce(1)
+    (wide.toDF(*header)
      .write.mode("errorifexists").option("header", True).option("emptyValue", "").csv(path))
     return header
 

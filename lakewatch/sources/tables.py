@@ -46,18 +46,16 @@ def scan_run_snapshot(spark: SparkSession, source: str) -> DataFrame:
     double 12345678.0 gives ``12345678`` rather than ``1.2345678E7``.
     """
     try:
-        raw = spark.read.parquet(source)
-        fields = {f.name: f.dataType for f in raw.schema.fields}
-        missing = [f.name for f in schemas.RUN_SNAPSHOT.fields if f.name not in fields]
+        stored = {f.name: f.dataType for f in spark.read.parquet(source).schema.fields}
+        missing = [name for name in schemas.RUN_SNAPSHOT.fieldNames() if name not in stored]
         if missing:
             raise ValueError(f"run records lack columns {missing}")
-        cols = []
-        for field in schemas.RUN_SNAPSHOT.fields:
-            col = F.col(field.name)
-            if field.name == "company_id":
-                col = _id_as_text(col, fields[field.name])
-            cols.append(col.cast(field.dataType).alias(field.name))
-        return raw.select(*cols)
+        # Only the id's stored type varies between loaders.
+        kind = stored["company_id"]
+        declared = T.StructType([T.StructField(f.name, kind if f.name == "company_id" else f.dataType)
+                                 for f in schemas.RUN_SNAPSHOT.fields])
+        return spark.read.schema(declared).parquet(source).withColumn(
+            "company_id", _id_as_text(F.col("company_id"), kind))
     except Exception as error:
         if not _is_read_failure(error):
             raise

@@ -1,12 +1,10 @@
 """Daily audited calls per dataset, maintained over audit records as they are delivered.
 
-The audit export delivers some calls twice and some late. The stream keeps
-event time as its clock: a watermark ``lateness`` behind the newest event
-seen bounds how long a call's id is remembered for dropping repeated
-deliveries and how long a day stays open for late calls. Calls older than
-the watermark when they arrive are not counted. The daily counts live in the
-checkpointed state; each micro-batch's updated days are folded into a
-versioned result table, so a restarted query neither loses nor doubles a call.
+The audit export delivers some calls twice and some late, in any order. Each
+micro-batch stores the ids of the calls it brings, by day, leaving out those
+that an earlier batch stored; readers count them. No call is ever too late, and
+a batch that runs again rewrites its own folder, so a restart neither loses nor
+doubles a call.
 """
 
 from __future__ import annotations
@@ -18,51 +16,59 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakewatch import schemas
 from lakewatch.operators import audit
-from lakewatch.streaming.last_sync import read_versioned_result, versioned_sink
+from lakewatch.sinks.tables import path_exists
+from lakewatch.streaming.last_sync import stream_table
 
-USAGE_KEYS = ["usage_date", "project_id", "dataset_id"]
-USAGE_SCHEMA = T.StructType([
-    T.StructField("usage_date", T.DateType()), T.StructField("project_id", T.StringType()),
-    T.StructField("dataset_id", T.StringType()), T.StructField("calls", T.LongType())])
+CALL_KEY = ["usage_date", "project_id", "dataset_id", "insert_id"]
+CALLS_SCHEMA = T.StructType([
+    T.StructField("project_id", T.StringType()), T.StructField("dataset_id", T.StringType()),
+    T.StructField("insert_id", T.StringType()), T.StructField("batch", T.LongType()),
+    T.StructField("usage_date", T.DateType())])
 
 
-def daily_call_updates(audit_log: DataFrame, lateness: str = "3 days",
-                       service: str = audit.AUDITED_SERVICE) -> DataFrame:
-    """Distinct successful calls per UTC day and referenced dataset; valid on a stream.
+def audited_calls(audit_log: DataFrame, service: str = audit.AUDITED_SERVICE) -> DataFrame:
+    """Day, referenced dataset and id of successful calls; valid on a stream."""
+    return (audit_log.filter((F.col("serviceName") == service) & audit.succeeded()
+                             & audit.ref_project().isNotNull() & audit.ref_dataset().isNotNull())
+            .select(F.to_date("timestamp").alias("usage_date"),
+                    audit.ref_project().alias("project_id"),
+                    audit.ref_dataset().alias("dataset_id"), "insert_id"))
 
-    Calls are filtered first (service, success, a referenced dataset), so only
-    those reach the state; copies (same ``insert_id``) are then dropped within
-    the watermark, and the days are one-day event-time windows.
+
+def store_calls(calls: DataFrame, output: str, batch_id: int) -> None:
+    """Write the calls that no earlier batch stored, under the batch's own folder.
+
+    Only the days of the new calls are read for that check.
     """
-    calls = audit_log.filter((F.col("serviceName") == service) & audit.succeeded()
-                             & audit.ref_project().isNotNull()
-                             & audit.ref_dataset().isNotNull())
-    distinct = (calls.withWatermark("timestamp", lateness)
-                .dropDuplicatesWithinWatermark(["insert_id"]))
-    return (distinct.groupBy(F.window("timestamp", "1 day").alias("day"),
-                             audit.ref_project().alias("project_id"),
-                             audit.ref_dataset().alias("dataset_id"))
-            .agg(F.count("*").alias("calls"))
-            .select(F.to_date("day.start").alias("usage_date"), "project_id", "dataset_id",
-                    "calls"))
-
-
-def start_daily_usage_stream(spark: SparkSession, source_dir: str, output: str,
-                             checkpoint: str, file_glob: str = "*.parquet",
-                             lateness: str = "3 days", max_files_per_trigger: int | None = None,
+    fresh = calls.distinct()
+    if path_exists(calls.sparkSession, output):
+        days = fresh.select("usage_date").distinct()
+        known = (_stored(calls.sparkSession, output).filter(F.col("batch") < batch_id)
+                 .join(days, "usage_date", "left_semi").select(*CALL_KEY))
+        same = [fresh[name].eqNullSafe(known[name]) for name in CALL_KEY]
+        fresh = fresh.join(known, same, "left_anti")
+    fresh.write.mode("overwrite").partitionBy("usage_date").parquet(f"{output}/batch={batch_id}")
+
+
+def _stored(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema(CALLS_SCHEMA).parquet(output)
+
+
+def start_daily_usage_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
+                             max_files_per_trigger: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
-    """Start the stream over audit files arriving in ``source_dir``."""
-    reader = spark.readStream.schema(schemas.AUDIT_LOG).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    updates = daily_call_updates(reader.parquet(source_dir), lateness)
-    writer = (updates.writeStream.outputMode("update")
-              .foreachBatch(versioned_sink(output, USAGE_KEYS, USAGE_SCHEMA))
+    """Start the stream over an audit table: one file, or a folder that files arrive in."""
+    log = stream_table(spark, source, schemas.AUDIT_LOG, max_files_per_trigger)
+    writer = (audited_calls(log).writeStream
+              .foreachBatch(lambda batch, number: store_calls(batch, output, number))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_daily_usage(spark: SparkSession, output: str) -> DataFrame:
-    """The current daily counts: the newest committed version of the result table."""
-    return read_versioned_result(spark, output, USAGE_SCHEMA)
+    """The current number of distinct calls per day and dataset."""
+    calls = (_stored(spark, output) if path_exists(spark, output)
+             else spark.createDataFrame([], CALLS_SCHEMA))
+    return calls.groupBy("usage_date", "project_id", "dataset_id").agg(
+        F.countDistinct("insert_id").alias("calls"))

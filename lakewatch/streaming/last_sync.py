@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewatch import schemas
-from lakewatch.sinks.tables import latest_version, read_version, version_path
+from lakewatch.sinks.tables import is_file, latest_version, read_version, version_path
 
 KEYS = ["project_id", "table_name"]
 RESULT_SCHEMA = T.StructType([
@@ -69,20 +69,32 @@ def read_versioned_result(spark: SparkSession, output: str, schema: T.StructType
     return read_version(spark, output, schema)
 
 
-def start_last_sync_stream(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
-                           file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+def stream_table(spark: SparkSession, source: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table as a stream: all files of a folder, or the one file it is.
+
+    Spark streams folders only, so a single file is picked from its folder by name.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_file(spark, source):
+        folder, _, name = source.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(source)
+
+
+def start_last_sync_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
-    """Start the stream over bronze files in ``source_dir``.
+    """Start the stream over a bronze table: one file, or a folder that files arrive in.
 
     With ``available_now`` the query processes what is there, in as many
     batches as ``max_files_per_trigger`` asks for, and stops; otherwise it
     keeps running and picks up new files.
     """
-    reader = (spark.readStream.schema(schemas.BRONZE_STAMPS)
-              .option("pathGlobFilter", file_glob))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    updates = last_sync_updates(reader.parquet(source_dir))
+    updates = last_sync_updates(
+        stream_table(spark, source, schemas.BRONZE_STAMPS, max_files_per_trigger))
 
     writer = (updates.writeStream.outputMode("update")
               .foreachBatch(versioned_sink(output, KEYS, RESULT_SCHEMA))

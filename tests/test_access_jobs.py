@@ -70,9 +70,41 @@ def test_run_access_audit_matches_sql_and_is_idempotent(spark, scale, tmp_path):
     access.run_access_audit(spark, root, target=target)
     assert spark.read.schema(schemas.ACCESS_SNAPSHOT).parquet(
         f"{target}/access_snapshot").count() == n
-    # The first capture of a fresh table: every grant is ADDED in the history.
-    history = spark.read.schema(schemas.ACCESS_HISTORY).parquet(f"{target}/access_history")
-    assert {r.change_type for r in history.select("change_type").distinct().collect()} <= {"ADDED"}
+
+
+def test_audit_records_changes_against_the_stored_captures(spark, tmp_path):
+    before, now = (dt.datetime(2026, 9, day, 2, tzinfo=dt.timezone.utc) for day in (29, 30))
+    entry = lambda role, user: {"role": role, "user_by_email": user, "group_by_email": None,
+                                "special_group": None}
+    acl = spark.createDataFrame(
+        [("pro", "p", "d", [entry("READER", "kept@x"), entry("OWNER", "changed@x"),
+                            entry("READER", "added@x")])], schemas.SCHEMAS["dataset_acl"])
+    (catalog,) = load(spark, data_root("sf0.001"), "catalog_tables")
+    # The stored date of one row differs from the day of its capture.
+    earlier = spark.createDataFrame(
+        [(day, before, "pro", "p", "d", user, "USER", "READER", None, None, 0, before)
+         for day, user in ((dt.date(2026, 9, 29), "kept@x"), (dt.date(2026, 9, 29), "changed@x"),
+                           (dt.date(2026, 9, 28), "removed@x"))], schemas.ACCESS_SNAPSHOT)
+    os.makedirs(tmp_path / "db")
+    for _ in range(2):
+        access.run_access_audit_job(spark, acl, catalog, str(tmp_path / "db"), now, compare=True,
+                                    earlier=earlier)
+        history = spark.read.schema(schemas.ACCESS_HISTORY).parquet(f"{tmp_path}/db/access_history")
+        assert sorted((r.principal_email, r.change_type) for r in history.collect()) == [
+            ("added@x", "ADDED"), ("changed@x", "MODIFIED"), ("removed@x", "REMOVED")]
+
+
+def test_backfill_rerun_with_an_earlier_time_loses_nothing(spark, tmp_path):
+    morning, noon, later = (dt.datetime(2026, 9, 30, h, tzinfo=dt.timezone.utc) for h in (2, 12, 14))
+    rows = [(dt.date(2026, 9, 30), at, "pro", "p", "d", user, "USER", "READER", None, None, 0, at)
+            for at, user in ((morning, "a@x"), (later, "a@x"), (later, "b@x"))]
+    spark.createDataFrame(rows, schemas.ACCESS_SNAPSHOT).write.parquet(
+        f"{tmp_path}/access_snapshot.parquet")
+    run = lambda as_of: sorted(r.principal_email for r in access.backfill_access_history(
+        spark, str(tmp_path), as_of, str(tmp_path / "out")).collect())
+    assert run(later) == ["a@x", "b@x"]
+    assert run(noon) == ["a@x"]
+    assert spark.read.parquet(f"{tmp_path}/out/changes").count() == 2
 
 
 def test_dry_run_writes_nothing(spark, tmp_path):

@@ -34,17 +34,27 @@ def test_matrix_by_table_equals_its_cells(spark, scale):
     root = data_root(scale)
     cells = [c for c in freshness.live_freshness(spark, root, listing="bronze_tables").collect()]
     wide = freshness.sync_matrix_by_table(spark, root)
-    names = sorted({c.company_name for c in cells if c.company_name is not None})
-    assert wide.columns == ["table_name", *names]
+    companies = sorted({(c.company_name or "", c.company_id) for c in cells})
+    names = [name.lower() for name, _ in companies]
+    headers = [name if name and names.count(name.lower()) == 1 else f"{name} ({number})".strip()
+               for name, number in companies]
+    assert wide.columns == ["table_name", *headers]
+    at = {number: place for place, (_, number) in enumerate(companies)}
     expected = {}
     for c in cells:
-        row = expected.setdefault(c.table_name, dict.fromkeys(names))
-        if c.company_name is None or c.max_sync is None:
-            continue
-        # Companies sharing a name share a column, which shows the latest of their loads.
-        if row[c.company_name] is None or c.max_sync > row[c.company_name]:
-            row[c.company_name] = c.max_sync
-    assert {r[0]: dict(zip(names, r[1:])) for r in wide.collect()} == expected
+        row = expected.setdefault(c.table_name, [None] * len(companies))
+        row[at[c.company_id]] = max(filter(None, [row[at[c.company_id]], c.max_sync]), default=None)
+    assert {r[0]: list(r[1:]) for r in wide.collect()} == expected
+
+
+def test_companies_with_one_name_have_columns_of_their_own(spark):
+    from lakewatch.operators.freshness import sync_matrix, sync_matrix_by_table
+    rows = [(1, "Acme", "a", None), (2, "acme", "a", None), (3, None, "a", None), (4, "B", "A", None)]
+    cells = spark.createDataFrame(
+        rows, "company_id long, company_name string, table_name string, max_sync timestamp")
+    wide = sync_matrix_by_table(cells, [(r[0], r[1]) for r in rows])
+    assert wide.columns == ["table_name", "(3)", "Acme (1)", "B", "acme (2)"]
+    assert sync_matrix(cells, ["a", "A"]).columns == ["company_id", "company_name", "A", "a (2)"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

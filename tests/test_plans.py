@@ -94,10 +94,17 @@ def test_capture_copies_collapse_before_the_history_shuffle(spark):
     assert "RoundRobinPartitioning" not in text
 
 
-def test_matrix_expands_dataset_rows_in_place(spark):
-    (acl,) = load(spark, data_root("sf0.001"), "dataset_acl")
-    project = access.busiest_project(acl)
-    grants = access_ops.selected_grants(acl, project)
-    text = plan_text(access_ops.access_matrix_cells(grants, acl, project))
-    assert "posexplode" in text
-    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+def test_status_queries_read_tracked_tables_only(spark):
+    text = plan_text(status.sync_stats(spark, data_root("sf0.001")))
+    assert "In(table_name" in text or "EqualTo(table_name" in text
+
+
+def test_grid_of_many_tables_is_a_join(spark):
+    from lakewatch.operators.registry import expected_grid
+    companies = spark.createDataFrame(
+        [("pro", n, str(n), "p", True) for n in range(3)],
+        "environment string, company_id long, company_name string, company_project_id string, "
+        "company_fivetran_status boolean")
+    tables = spark.range(20_000).selectExpr(
+        "named_struct('name', cast(id as string)) endpoint", "true active")
+    assert expected_grid(companies, tables).count() == 60_000

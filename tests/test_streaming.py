@@ -76,7 +76,7 @@ def test_daily_usage_over_many_batches_and_a_restart(spark, tmp_path):
     log.repartition(5).write.parquet(source)
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
     for _ in range(2):
-        start_daily_usage_stream(spark, source, out, checkpoint, lateness="3650 days",
+        start_daily_usage_stream(spark, source, out, checkpoint,
                                  max_files_per_trigger=2).awaitTermination()
     assert_same(read_daily_usage(spark, out), duck_for(root), audit.STREAM_DAILY_USAGE_SQL)
 
@@ -94,12 +94,23 @@ def test_late_calls_and_repeated_deliveries(spark, tmp_path):
     day = dt.datetime(2026, 9, 20, 12, tzinfo=dt.timezone.utc)
     first = [("a", day, "d"), ("b", day, "d"), ("a", day, "d")]         # 'a' delivered twice
     _audit_rows(spark, first).coalesce(1).write.parquet(f"{source}/part=1")
-    start_daily_usage_stream(spark, source, out, checkpoint, lateness="1 day").awaitTermination()
+    start_daily_usage_stream(spark, source, out, checkpoint).awaitTermination()
     later = [("a", day, "d"),                                          # a third delivery
-             ("c", day - dt.timedelta(hours=6), "d"),                  # late, within a day
-             ("old", day - dt.timedelta(days=3), "d"),                 # later than the watermark
+             ("c", day - dt.timedelta(hours=6), "d"),                  # hours late
+             ("old", day - dt.timedelta(days=3), "d"),                 # days late
              ("e", day + dt.timedelta(days=1), "d")]
     _audit_rows(spark, later).coalesce(1).write.parquet(f"{source}/part=2")
-    start_daily_usage_stream(spark, source, out, checkpoint, lateness="1 day").awaitTermination()
+    start_daily_usage_stream(spark, source, out, checkpoint).awaitTermination()
     got = sorted((r.usage_date.isoformat(), r.calls) for r in read_daily_usage(spark, out).collect())
-    assert got == [("2026-09-20", 3), ("2026-09-21", 1)]
+    assert got == [("2026-09-17", 1), ("2026-09-20", 3), ("2026-09-21", 1)]
+
+
+def test_tables_stored_as_folders_are_read_whole(spark, tmp_path):
+    root = data_root("sf0.01")
+    for name in ("bronze_rows", "audit_log"):
+        spark.read.parquet(f"{root}/{name}.parquet").repartition(6).write.parquet(
+            f"{tmp_path}/{name}.parquet")
+    assert_same(freshness.stream_last_sync(spark, str(tmp_path)), duck_for(root),
+                freshness.STREAM_LAST_SYNC_SQL)
+    assert_same(audit.stream_daily_usage(spark, str(tmp_path)), duck_for(root),
+                audit.STREAM_DAILY_USAGE_SQL)
