@@ -7,12 +7,15 @@ other in WARC-Concurrent-To; ``assemble_captures`` joins them into one row.
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewatch.llm.tables import broadcast_if_small, stored
+
 # Bytes of one archive file; a task holds one file in memory.
 ARCHIVE_BYTES = 16 << 20
 # Payloads below this size are stored again rather than referred to.
@@ -34,6 +37,7 @@ def mark_revisits(captures: DataFrame, key: str, payload: str,
     first = (hashed.filter(F.octet_length(payload) >= min_bytes).groupBy("payload_digest")
              .agg(F.min(key).alias("refers_to"), F.count(F.lit(1)).alias("copies"))
              .filter("copies > 1").drop("copies"))
+    first = broadcast_if_small(stored(first, "repeated-payloads"))
     joined = hashed.join(first, "payload_digest", "left")
     return joined.withColumn("refers_to", F.when(
         ~F.col("refers_to").eqNullSafe(F.col(key)), F.col("refers_to")))
@@ -60,14 +64,14 @@ def record_text(kind: Column | str, record_id: Column, uri: Column, date: Column
         field("Content-Length", F.octet_length(block)), F.lit("\r\n"), block)
 
 
-def write_archives(records: DataFrame, path: str, total_bytes: int) -> None:
-    """Write one text column of records as WARC files of about ``ARCHIVE_BYTES`` each.
+def write_archives(records: DataFrame, path: str, record_bytes: int) -> None:
+    """Write one text column of records as gzipped WARC files of about ``ARCHIVE_BYTES`` each.
 
-    A record ends with two line ends, which Spark's text writer adds as its
-    line separator.
+    ``record_bytes`` is the mean size of a record. A record ends with two line
+    ends, which Spark's text writer adds as its line separator.
     """
-    (records.repartition(total_bytes // ARCHIVE_BYTES + 1)
-     .write.option("lineSep", "\r\n\r\n").text(path))
+    (records.write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
+     .option("maxRecordsPerFile", max(1, ARCHIVE_BYTES // max(1, record_bytes))).text(path))
 
 
 def _parse(content: bytes) -> Iterator[tuple]:
@@ -96,13 +100,15 @@ def _parse(content: bytes) -> Iterator[tuple]:
 
 
 def read_archives(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """One row per record of all archives in a folder, payloads whole."""
+    """One row per record of all archives in a folder, gzipped or not, payloads whole."""
     names = [part.split()[0] for part in RECORD.split(", ")]
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
                 rows, size = [], 0
+                if content[:2] == b"\x1f\x8b":
+                    content = gzip.decompress(content)
                 for record in _parse(content):
                     rows.append(record)
                     size += len(record[-1])
@@ -125,14 +131,16 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     stored twice makes two captures with the same companions.
     """
     is_capture = F.col("type").isin("response", "revisit")
-    named = records.select("record_id", F.explode("concurrent_to").alias("other"))
+    # The links are found on a table without the payloads of responses.
+    light = stored(records.withColumn("payload", F.when(~is_capture, F.col("payload"))), "records")
+    named = light.select("record_id", F.explode("concurrent_to").alias("other"))
     links = named.union(named.select("other", "record_id")).distinct()
-    captures = records.filter(is_capture).select(F.col("record_id").alias("capture")).distinct()
+    captures = light.filter(is_capture).select(F.col("record_id").alias("capture")).distinct()
     direct = links.join(captures, F.col("other") == F.col("capture")).select("record_id", "capture")
     onward = links.join(direct.withColumnRenamed("record_id", "other"), "other").select(
         "record_id", "capture")
     members = direct.union(onward).distinct()
-    others = records.filter(~is_capture).join(members, "record_id")
+    others = light.filter(~is_capture).join(members, "record_id")
     whole = F.struct(*[F.col(name) for name in records.columns])
     grouped = others.groupBy("capture").agg(
         F.collect_set(F.when(F.col("type") == "request", whole)).alias("requests"),
