@@ -163,10 +163,13 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 def anchors(texts: list[bytes], length: int = LENGTH,
             size: int = ANCHOR_BYTES) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the anchors in the joined texts."""
+    """Places of the anchors in the joined texts, and the anchor's hash of every window.
+
+    A window over the edge of a text has the hash 0.
+    """
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < length:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     hashes, done = (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15), 1
     for step in (1, 2, 4, 8):
         hashes = hashes[:-step] * np.uint64(0xD6E8FEB86659FD93 + 2 * step) + hashes[step:]
@@ -179,13 +182,30 @@ def anchors(texts: list[bytes], length: int = LENGTH,
     hashes ^= hashes >> np.uint64(32)
     width = length - size + 1
     least = _sliding(hashes, width, np.minimum)
-    # Windows over the edge of a text count for nothing.
     for edge in np.cumsum([*map(len, texts)])[:-1]:
         least[max(0, edge - length + 1):edge] = 0
     sides = np.zeros(width - 1, np.uint64)
     highest = _sliding(np.concatenate([sides, least, sides]), width, np.maximum)
-    places = np.flatnonzero((highest == hashes) & (hashes > 0))
-    return hashes[places], places
+    return np.flatnonzero((highest == hashes) & (hashes > 0)), least
+
+
+def surroundings(places: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last window of every stretch of windows around the given anchors.
+
+    Neighbouring windows with one anchor hash form a stretch. In repetitive text
+    it is cut so that all its windows overlap.
+    """
+    if not len(windows):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    width = LENGTH - ANCHOR_BYTES + 1
+    index = np.arange(len(windows))
+    new = np.ones(len(windows), bool)
+    new[1:] = windows[1:] != windows[:-1]
+    first = np.flatnonzero((index - np.maximum.accumulate(np.where(new, index, 0))) % width == 0)
+    last = np.append(first[1:], len(windows)) - 1
+    before = np.concatenate([[0], np.cumsum(np.bincount(places, minlength=len(windows) + width))])
+    near = (before[last + width] > before[first]) & (windows[first] > 0)
+    return first[near], last[near]
 
 
 def extended_hashes(texts: list[bytes], places: np.ndarray) -> np.ndarray:
@@ -232,6 +252,17 @@ def _chunks(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, list[bytes]]]:
         yield np.array(rows), texts
 
 
+def _pack(ordered: np.ndarray) -> bytes:
+    """Sorted 32-bit numbers as steps, byte by byte: the high bytes are mostly equal."""
+    steps = np.diff(ordered, prepend=np.uint32(0)).astype("<u4")
+    return steps.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(data, np.uint8).reshape(4, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view("<u4").ravel(), dtype=np.uint32)
+
+
 def _repeated_anchors(documents: DataFrame) -> np.ndarray:
     """Bit filter of the extended anchors that occur in two documents or more."""
     low = FILTER_BITS - GROUP_BITS
@@ -240,7 +271,7 @@ def _repeated_anchors(documents: DataFrame) -> np.ndarray:
         for batch in batches:
             parts = [np.zeros(0, np.uint64)]
             for rows, texts in _chunks(batch):
-                places = anchors(texts)[1]
+                places = anchors(texts)[0]
                 owner = rows[np.searchsorted(np.cumsum([*map(len, texts)]), places, side="right")]
                 hashes = extended_hashes(texts, places)
                 parts.append(((hashes << np.uint64(32)) + owner.astype(np.uint64)).ravel())
@@ -255,10 +286,10 @@ def _repeated_anchors(documents: DataFrame) -> np.ndarray:
             groups = hashes >> np.uint32(32 - GROUP_BITS)
             cuts = np.searchsorted(groups, np.arange((1 << GROUP_BITS) + 1))
             yield pd.DataFrame({"part": np.arange(1 << GROUP_BITS), "hashes": [
-                hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
+                _pack(hashes[a:b]) for a, b in zip(cuts, cuts[1:])]})
 
     def repeated(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes = np.sort(np.frombuffer(b"".join(rows["hashes"]), np.uint32))
+        hashes = np.sort(np.concatenate([*map(_unpack, rows["hashes"])]))
         twice = hashes[1:][hashes[1:] == hashes[:-1]]
         bits = np.zeros(1 << low, bool)
         bits[(twice >> np.uint32(32 - FILTER_BITS)) & ((1 << low) - 1)] = True
@@ -337,16 +368,15 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id",
         bits = repeated.value
         for batch in batches:
             for rows, texts in _chunks(batch):
-                hashes, places = anchors(texts)
+                places, windows = anchors(texts)
                 extended = extended_hashes(texts, places)
                 slot = (extended >> np.uint64(32 - FILTER_BITS)).astype(np.int64)
                 known = (bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 > 0
                 known = (known & (extended > 0)).any(axis=0)
-                hashes, places = hashes[known], places[known]
+                low, high = surroundings(places[known], windows)
+                hashes, high = windows[low], high + LENGTH
                 edges = np.cumsum([0, *map(len, texts)])
-                owner = np.searchsorted(edges, places, side="right") - 1
-                low = np.maximum(edges[owner], places + ANCHOR_BYTES - LENGTH)
-                high = np.minimum(edges[owner + 1], places + LENGTH)
+                owner = np.searchsorted(edges, low, side="right") - 1
                 joined = b"".join(texts)
                 yield pd.DataFrame({
                     "anchor": (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32),
