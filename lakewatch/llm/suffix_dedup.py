@@ -18,11 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LENGTH = 50
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 12
 # A window around an anchor reaches at least this far beyond one of its ends.
 REACH = (LENGTH - ANCHOR_BYTES) // 2
 # Bits of the filter that tells repeated strings; it is sent to every task (32 MB).
@@ -163,15 +163,12 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 def anchors(texts: list[bytes], length: int = LENGTH,
             size: int = ANCHOR_BYTES) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the anchors in the joined texts, and the anchor's hash of every window.
-
-    A window over the edge of a text has the hash 0.
-    """
+    """Hashes and places of the anchors in the joined texts."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     hashes, done = (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15), 1
-    for step in (1, 2, 4, 8):
+    for step in (1, 2, 4):
         hashes = hashes[:-step] * np.uint64(0xD6E8FEB86659FD93 + 2 * step) + hashes[step:]
         hashes ^= hashes >> np.uint64(32)
         done += step
@@ -182,30 +179,13 @@ def anchors(texts: list[bytes], length: int = LENGTH,
     hashes ^= hashes >> np.uint64(32)
     width = length - size + 1
     least = _sliding(hashes, width, np.minimum)
+    # Windows over the edge of a text count for nothing.
     for edge in np.cumsum([*map(len, texts)])[:-1]:
         least[max(0, edge - length + 1):edge] = 0
     sides = np.zeros(width - 1, np.uint64)
     highest = _sliding(np.concatenate([sides, least, sides]), width, np.maximum)
-    return np.flatnonzero((highest == hashes) & (hashes > 0)), least
-
-
-def surroundings(places: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last window of every stretch of windows around the given anchors.
-
-    Neighbouring windows with one anchor hash form a stretch. In repetitive text
-    it is cut so that all its windows overlap.
-    """
-    if not len(windows):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    width = LENGTH - ANCHOR_BYTES + 1
-    index = np.arange(len(windows))
-    new = np.ones(len(windows), bool)
-    new[1:] = windows[1:] != windows[:-1]
-    first = np.flatnonzero((index - np.maximum.accumulate(np.where(new, index, 0))) % width == 0)
-    last = np.append(first[1:], len(windows)) - 1
-    before = np.concatenate([[0], np.cumsum(np.bincount(places, minlength=len(windows) + width))])
-    near = (before[last + width] > before[first]) & (windows[first] > 0)
-    return first[near], last[near]
+    places = np.flatnonzero((highest == hashes) & (hashes > 0))
+    return hashes[places], places
 
 
 def extended_hashes(texts: list[bytes], places: np.ndarray) -> np.ndarray:
@@ -271,7 +251,7 @@ def _repeated_anchors(documents: DataFrame) -> np.ndarray:
         for batch in batches:
             parts = [np.zeros(0, np.uint64)]
             for rows, texts in _chunks(batch):
-                places = anchors(texts)[0]
+                places = anchors(texts)[1]
                 owner = rows[np.searchsorted(np.cumsum([*map(len, texts)]), places, side="right")]
                 hashes = extended_hashes(texts, places)
                 parts.append(((hashes << np.uint64(32)) + owner.astype(np.uint64)).ravel())
@@ -304,12 +284,36 @@ def _repeated_anchors(documents: DataFrame) -> np.ndarray:
 
 
 def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
-    """Span of every surrounding that repeats text of a smaller key."""
-    fragments, first = np.unique(rows["fragment"].to_numpy(), return_inverse=True)
+    """Span of every surrounding that repeats text of a smaller key.
+
+    Equal surroundings count as one with their smallest key. Where an anchor has
+    only one left, nothing else can hold its windows.
+    """
+    fragments, place, first = np.unique(rows["fragment"].to_numpy(), return_index=True,
+                                        return_inverse=True)
     key = rows["key"].to_numpy()
     least = np.full(len(fragments), np.iinfo(np.int64).max)
     np.minimum.at(least, first, key)
     sizes = np.array([*map(len, fragments)])
+    _, group, members = np.unique(rows["anchor"].to_numpy()[place], return_inverse=True,
+                                  return_counts=True)
+    start = np.full(len(fragments), np.iinfo(np.int64).max)
+    stop = np.zeros(len(fragments), np.int64)
+    varied = np.flatnonzero(members[group] > 1)
+    if len(varied):
+        _mark_repeats(fragments[varied], sizes[varied], least[varied], varied, start, stop)
+    copied = key > least[first]
+    begin = np.where(copied, 0, start[first])
+    end = np.where(copied, sizes[first], stop[first])
+    found = end > 0
+    return pd.DataFrame({"key": key[found], "digest": rows["digest"].to_numpy()[found],
+                         "start": (rows["place"].to_numpy()[found] + begin[found]),
+                         "stop": (rows["place"].to_numpy()[found] + end[found])})
+
+
+def _mark_repeats(fragments: np.ndarray, sizes: np.ndarray, least: np.ndarray, number: np.ndarray,
+                  start: np.ndarray, stop: np.ndarray) -> None:
+    """Sort the suffixes of different surroundings; note where each repeats a smaller key."""
     ends = np.cumsum(sizes + 1)
     data = np.frombuffer(b"\0".join(fragments) + b"\0", np.uint8)
     symbols = data.astype(np.int32) + 1
@@ -321,18 +325,9 @@ def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
     lowest = np.minimum.reduceat(least[owner[array]], begins)
     lowest = np.repeat(lowest, np.diff(begins, append=len(array)))
     later = array[lowest < least[owner[array]]]
-    start = np.full(len(fragments), np.iinfo(np.int64).max)
-    stop = np.zeros(len(fragments), np.int64)
     at = later - (ends - sizes - 1)[owner[later]]
-    np.minimum.at(start, owner[later], at)
-    np.maximum.at(stop, owner[later], at + LENGTH)
-    copied = key > least[first]
-    begin = np.where(copied, 0, start[first])
-    end = np.where(copied, sizes[first], stop[first])
-    found = end > 0
-    place = rows["place"].to_numpy()
-    return pd.DataFrame({"key": key, "digest": rows["digest"], "start": place + begin,
-                         "stop": place + end})[found]
+    np.minimum.at(start, number[owner[later]], at)
+    np.maximum.at(stop, number[owner[later]], at + LENGTH)
 
 
 def cut_spans(text: str | None, starts: list[int], stops: list[int]) -> tuple[bytes, int]:
@@ -348,6 +343,12 @@ def cut_spans(text: str | None, starts: list[int], stops: list[int]) -> tuple[by
     return b"".join(kept) + data[done:], runs
 
 
+def _digest(key: str, text: str) -> Column:
+    """Tells rows with equal keys apart; short where a row has a key, which few others share."""
+    whole = F.xxhash64(text)
+    return F.when(F.col(key).isNull(), whole).otherwise(whole.bitwiseAND(F.lit(0xFFFFFF)))
+
+
 def remove_repeated_passages(documents: DataFrame, key: str = "doc_id",
                              text: str = "text") -> DataFrame:
     """Remove every byte inside a 50-byte string that a document with a smaller key holds too.
@@ -361,22 +362,23 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id",
     spark = documents.sparkSession
     last = (1 << 63) - 1
     source = documents.select(F.coalesce(F.col(key).cast("long"), F.lit(last)).alias("key"),
-                              F.hash(text).alias("digest"), F.col(text).alias("text"))
+                              _digest(key, text).alias("digest"), F.col(text).alias("text"))
     repeated = spark.sparkContext.broadcast(_repeated_anchors(source))
 
     def surround(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = repeated.value
         for batch in batches:
             for rows, texts in _chunks(batch):
-                places, windows = anchors(texts)
+                hashes, places = anchors(texts)
                 extended = extended_hashes(texts, places)
                 slot = (extended >> np.uint64(32 - FILTER_BITS)).astype(np.int64)
                 known = (bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 > 0
                 known = (known & (extended > 0)).any(axis=0)
-                low, high = surroundings(places[known], windows)
-                hashes, high = windows[low], high + LENGTH
+                hashes, places = hashes[known], places[known]
                 edges = np.cumsum([0, *map(len, texts)])
-                owner = np.searchsorted(edges, low, side="right") - 1
+                owner = np.searchsorted(edges, places, side="right") - 1
+                low = np.maximum(edges[owner], places + ANCHOR_BYTES - LENGTH)
+                high = np.minimum(edges[owner + 1], places + LENGTH)
                 joined = b"".join(texts)
                 yield pd.DataFrame({
                     "anchor": (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32),
@@ -400,9 +402,9 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id",
             yield _repeats(rest)
 
     fragments = source.mapInPandas(
-        surround, "anchor int, key long, digest int, place int, fragment binary")
+        surround, "anchor int, key long, digest long, place int, fragment binary")
     spans = (fragments.repartition("anchor").sortWithinPartitions("anchor")
-             .mapInPandas(search, "key long, digest int, start int, stop int")
+             .mapInPandas(search, "key long, digest long, start int, stop int")
              .groupBy("key", "digest").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
 
     @F.pandas_udf("kept binary, runs long")
@@ -412,7 +414,7 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id",
         return pd.DataFrame(rows, columns=["kept", "runs"])
 
     keyed = documents.withColumns({"__key": F.coalesce(F.col(key).cast("long"), F.lit(last)),
-                                   "__digest": F.hash(text)})
+                                   "__digest": _digest(key, text)})
     spans = spans.select(F.col("key").alias("__key"), F.col("digest").alias("__digest"),
                          F.col("spans.start").alias("__starts"), F.col("spans.stop").alias("__stops"))
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
