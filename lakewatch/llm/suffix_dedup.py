@@ -268,15 +268,27 @@ def _repeated_anchors(documents: DataFrame) -> np.ndarray:
             yield pd.DataFrame({"part": np.arange(1 << GROUP_BITS), "hashes": [
                 _pack(hashes[a:b]) for a, b in zip(cuts, cuts[1:])]})
 
-    def repeated(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes = np.sort(np.concatenate([*map(_unpack, rows["hashes"])]))
-        twice = hashes[1:][hashes[1:] == hashes[:-1]]
-        bits = np.zeros(1 << low, bool)
-        bits[(twice >> np.uint32(32 - FILTER_BITS)) & ((1 << low) - 1)] = True
-        return pd.DataFrame({"part": [rows["part"].iloc[0]], "bits": [np.packbits(bits).tobytes()]})
+    def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Rows arrive by part; whatever their number, only marks of a part are held."""
+        part, seen, twice = None, None, None
+        for batch in batches:
+            for number, packed in zip(batch["part"], batch["hashes"]):
+                if number != part:
+                    if part is not None:
+                        yield pd.DataFrame({"part": [part], "bits": [np.packbits(twice).tobytes()]})
+                    part, twice = number, np.zeros(1 << low, bool)
+                    seen = np.zeros(1 << (32 - GROUP_BITS), bool)
+                hashes = _unpack(packed) & np.uint32(len(seen) - 1)
+                again = seen[hashes]
+                again[1:] |= hashes[1:] == hashes[:-1]
+                twice[hashes[again] >> np.uint32(32 - FILTER_BITS)] = True
+                seen[hashes] = True
+        if part is not None:
+            yield pd.DataFrame({"part": [part], "bits": [np.packbits(twice).tobytes()]})
 
     parts = (documents.select("text").mapInPandas(emit, "part int, hashes binary")
-             .groupBy("part").applyInPandas(repeated, "part int, bits binary").collect())
+             .repartition("part").sortWithinPartitions("part")
+             .mapInPandas(repeated, "part int, bits binary").collect())
     bits = np.zeros((1 << GROUP_BITS, 1 << (low - 3)), np.uint8)
     for part, row in parts:
         bits[part] = np.frombuffer(row, np.uint8)
@@ -373,12 +385,17 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id",
                 extended = extended_hashes(texts, places)
                 slot = (extended >> np.uint64(32 - FILTER_BITS)).astype(np.int64)
                 known = (bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 > 0
-                known = (known & (extended > 0)).any(axis=0)
-                hashes, places = hashes[known], places[known]
+                after, before = known & (extended > 0)
                 edges = np.cumsum([0, *map(len, texts)])
                 owner = np.searchsorted(edges, places, side="right") - 1
-                low = np.maximum(edges[owner], places + ANCHOR_BYTES - LENGTH)
-                high = np.minimum(edges[owner + 1], places + LENGTH)
+                # Windows that start up to REACH bytes before the anchor hold the string after
+                # it, earlier ones the string before it: only those of a known string can repeat.
+                low = places - np.where(before, LENGTH - ANCHOR_BYTES, REACH)
+                high = places + np.where(after, LENGTH, LENGTH - REACH)
+                low = np.maximum(edges[owner], low)
+                high = np.minimum(edges[owner + 1], high)
+                found = (after | before) & (high - low >= LENGTH)
+                hashes, owner, low, high = hashes[found], owner[found], low[found], high[found]
                 joined = b"".join(texts)
                 yield pd.DataFrame({
                     "anchor": (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32),
