@@ -33,6 +33,8 @@ GROUP_BITS = 8
 SHARD_BYTES = 2 << 20
 # Bytes of text hashed at once; the arrays then stay in a processor's cache.
 CHUNK_BYTES = 1 << 18
+# Surroundings sorted before they are sent: equal ones side by side compress well.
+SORTED_ROWS = 1 << 19
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -318,9 +320,9 @@ def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
     begin = np.where(copied, 0, start[first])
     end = np.where(copied, sizes[first], stop[first])
     found = end > 0
+    place = rows["place"].to_numpy(np.int64)[found]
     return pd.DataFrame({"key": key[found], "digest": rows["digest"].to_numpy()[found],
-                         "start": (rows["place"].to_numpy()[found] + begin[found]),
-                         "stop": (rows["place"].to_numpy()[found] + end[found])})
+                         "span": ((place + begin[found]) << 32) + place + end[found]})
 
 
 def _mark_repeats(fragments: np.ndarray, sizes: np.ndarray, least: np.ndarray, number: np.ndarray,
@@ -342,11 +344,14 @@ def _mark_repeats(fragments: np.ndarray, sizes: np.ndarray, least: np.ndarray, n
     np.maximum.at(stop, number[owner[later]], at + LENGTH)
 
 
-def cut_spans(text: str | None, starts: list[int], stops: list[int]) -> tuple[bytes, int]:
-    """The text's bytes without the spans, and how many separate runs they form."""
+def cut_spans(text: str | None, spans: list[int]) -> tuple[bytes, int]:
+    """The text's bytes without the spans, and how many separate runs they form.
+
+    A span is one number: its start in the upper 32 bits, its end in the lower ones.
+    """
     data, kept, runs, at = (text or "").encode("utf-8"), [], 0, -1
     done = 0
-    for start, stop in sorted(zip(starts, stops)):
+    for start, stop in (divmod(span, 1 << 32) for span in sorted(spans)):
         if start > at:
             kept.append(data[done:start])
             runs += 1
@@ -379,6 +384,7 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id",
 
     def surround(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = repeated.value
+        parts, held = [], 0
         for batch in batches:
             for rows, texts in _chunks(batch):
                 hashes, places = anchors(texts)
@@ -397,12 +403,18 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id",
                 found = (after | before) & (high - low >= LENGTH)
                 hashes, owner, low, high = hashes[found], owner[found], low[found], high[found]
                 joined = b"".join(texts)
-                yield pd.DataFrame({
+                parts.append(pd.DataFrame({
                     "anchor": (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32),
                     "key": batch["key"].to_numpy()[rows[owner]],
                     "digest": batch["digest"].to_numpy()[rows[owner]],
                     "place": low - edges[owner],
-                    "fragment": [joined[a:b] for a, b in zip(low.tolist(), high.tolist())]})
+                    "fragment": [joined[a:b] for a, b in zip(low.tolist(), high.tolist())]}))
+                held += len(parts[-1])
+                if held >= SORTED_ROWS:
+                    yield pd.concat(parts).sort_values("anchor")
+                    parts, held = [], 0
+        if parts:
+            yield pd.concat(parts).sort_values("anchor")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -421,23 +433,22 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id",
     fragments = source.mapInPandas(
         surround, "anchor int, key long, digest long, place int, fragment binary")
     spans = (fragments.repartition("anchor").sortWithinPartitions("anchor")
-             .mapInPandas(search, "key long, digest long, start int, stop int")
-             .groupBy("key", "digest").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
+             .mapInPandas(search, "key long, digest long, span long")
+             .groupBy("key", "digest").agg(F.collect_set("span").alias("spans")))
 
     @F.pandas_udf("kept binary, runs long")
-    def cut(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
-        rows = [cut_spans(t, () if a is None else a, () if b is None else b)
-                for t, a, b in zip(texts, starts, stops)]
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        rows = [cut_spans(t, [] if s is None else s.tolist()) for t, s in zip(texts, spans)]
         return pd.DataFrame(rows, columns=["kept", "runs"])
 
     keyed = documents.withColumns({"__key": F.coalesce(F.col(key).cast("long"), F.lit(last)),
                                    "__digest": _digest(key, text)})
     spans = spans.select(F.col("key").alias("__key"), F.col("digest").alias("__digest"),
-                         F.col("spans.start").alias("__starts"), F.col("spans.stop").alias("__stops"))
+                         F.col("spans").alias("__spans"))
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
     return (keyed.join(spans, ["__key", "__digest"], "left")
-            .withColumn("__cut", cut(F.col(text), F.col("__starts"), F.col("__stops")))
+            .withColumn("__cut", cut(F.col(text), F.col("__spans")))
             .withColumns({"n_bytes": size, "kept_bytes": F.col("__cut.kept"),
                           "n_removed": size - F.octet_length("__cut.kept"),
                           "n_spans": F.col("__cut.runs")})
-            .drop("__key", "__digest", "__starts", "__stops", "__cut"))
+            .drop("__key", "__digest", "__spans", "__cut"))
