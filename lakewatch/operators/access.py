@@ -357,11 +357,18 @@ def access_snapshot_diff(access_snapshot: DataFrame, environment: str, as_of: da
     newer, older = capture_times(access_snapshot, environment, as_of, current_ts)
     if newer is None:
         return _empty_diff(access_snapshot)
-    sets = _role_sets(_side_rows(access_snapshot, environment, newer, older))
-    return (sets.withColumn("change_type", _change_type())
+    return changed_grants(_side_rows(access_snapshot, environment, newer, older), newer)
+
+
+def changed_grants(rows: DataFrame, moment: datetime) -> DataFrame:
+    """Grants whose role sets differ between the two sides of ``rows``, told by ``is_new``.
+
+    An absent side has no role set. ``moment`` is the time the changes are reported for.
+    """
+    return (_role_sets(rows).withColumn("change_type", _change_type())
             .filter(F.col("change_type").isNotNull())
             .select("environment",
-                    ts_lit(newer).alias("snapshot_timestamp"), *GRANT_KEY, "change_type",
+                    ts_lit(moment).alias("snapshot_timestamp"), *GRANT_KEY, "change_type",
                     F.when(F.col("in_old") == 1, F.col("old_roles")).alias("previous_roles"),
                     F.when(F.col("in_new") == 1, F.col("new_roles")).alias("new_roles")))
 
@@ -373,7 +380,7 @@ def _history_side_json(roles: Column, rep: Column, present: Column) -> Column:
     return F.when(present == 1, F.to_json(body, {"ignoreNullFields": "false"}))
 
 
-def access_history_rows(access_snapshot: DataFrame, environment: str, as_of: datetime,
+def accesshistory_rows(access_snapshot: DataFrame, environment: str, as_of: datetime,
                         current_ts: datetime | None = None) -> DataFrame:
     """The changes between the two latest captures in the 15-column history layout.
 
@@ -403,16 +410,17 @@ def history_rows_at(access_snapshot: DataFrame, current_ts: datetime,
     # One row per environment.
     rows = access_snapshot.join(F.broadcast(known.filter(wanted)), "environment").filter(
         (ts == moment) | (ts == F.col("older")))
-    return _history_rows(rows.withColumn("is_new", ts == moment), current_ts)
+    return history_rows(rows.withColumn("is_new", ts == moment), current_ts)
 
 
 def history_rows_between(access_snapshot: DataFrame, environment: str, newer: datetime,
                          older: datetime | None) -> DataFrame:
     """The history rows of one environment between two known capture times."""
-    return _history_rows(_side_rows(access_snapshot, environment, newer, older), newer)
+    return history_rows(_side_rows(access_snapshot, environment, newer, older), newer)
 
 
-def _history_rows(rows: DataFrame, newer: datetime) -> DataFrame:
+def history_rows(rows: DataFrame, newer: datetime) -> DataFrame:
+    """The history rows of two sides of captured grants, told by ``is_new``."""
     sets = _role_sets(rows)
     removed = F.col("change_type") == "REMOVED"
     rep = F.when(removed, F.col("old_rep")).otherwise(F.col("new_rep"))

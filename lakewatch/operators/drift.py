@@ -209,3 +209,35 @@ def comparison_documents(pairs: DataFrame, paired: DataFrame, bronze: DataFrame)
                     F.coalesce("only_left_fields", empty_paths).alias("only_left_fields"),
                     F.coalesce("only_right_fields", empty_paths).alias("only_right_fields"),
                     F.coalesce("type_differences", empty_diffs).alias("type_differences")))
+
+
+def compare_table_records(pairs: DataFrame, bronze: DataFrame,
+                          dataset: str = "bronze") -> DataFrame:
+    """Records that are missing on one side of a pair, or whose payloads differ.
+
+    A record's content is its set of distinct payloads (NULL is one of them),
+    compared through their SHA-256. Loaded copies collapse before the pairs are
+    joined, so a table with many rows sends one row per record and payload.
+    """
+    def side(name: str) -> Column:
+        ref = F.col(f"{name}_ref")
+        return F.struct(F.lit(name).alias("side"), _ref_part(ref, 1).alias("project_id"),
+                        _ref_part(ref, 2).alias("dataset"), _ref_part(ref, 3).alias("table_name"))
+
+    # A table has no differences from itself.
+    sides = (pairs.filter("left_ref != right_ref")
+             .select("pair_id", F.explode(F.array(side("left"), side("right"))).alias("s"))
+             .select("pair_id", "s.*").filter(F.col("dataset") == dataset))
+    contents = bronze.select("project_id", "table_name", "record_id",
+                             F.sha2("payload", 256).alias("content")).distinct()
+    left = F.max(F.col("side") == "left")
+    right = F.max(F.col("side") == "right")
+    shared = (contents.join(sides, ["project_id", "table_name"])
+              .groupBy("pair_id", "record_id", "content")
+              .agg(left.alias("left"), right.alias("right")))
+    records = shared.groupBy("pair_id", "record_id").agg(
+        F.max("left").alias("left"), F.max("right").alias("right"),
+        F.max(F.col("left") != F.col("right")).alias("differs"))
+    difference = (F.when(~F.col("right"), "ONLY_LEFT").when(~F.col("left"), "ONLY_RIGHT")
+                  .otherwise("CHANGED"))
+    return records.filter("differs").select("pair_id", "record_id", difference.alias("difference"))

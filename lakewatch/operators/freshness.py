@@ -443,3 +443,24 @@ def bronze_load_quality(bronze_rows: DataFrame, as_of: datetime) -> DataFrame:
                  .cast("bigint").alias("unstamped_rows"),
                  F.coalesce(F.sum(F.when(F.col("_etl_synced") > ts_lit(as_of), F.col("n"))),
                             F.lit(0)).cast("bigint").alias("future_stamps")))
+
+
+def load_outages(grid: DataFrame, bronze: DataFrame, as_of: datetime, days: int = 2) -> DataFrame:
+    """Periods of ``days`` days or more in which an expected table got no load.
+
+    A gap that long cannot lie inside a span of ``days`` days, only between two
+    of them. The loads are therefore first reduced to the earliest and latest of
+    each span, which leaves few rows of even the busiest table to be ordered.
+    An outage without a next load is still going on at ``as_of``.
+    """
+    micros, stamp = days * 86_400_000_000, F.col("_etl_synced")
+    spans = (bronze.filter(stamp <= ts_lit(as_of))
+             .groupBy(F.col("project_id").alias("company_project_id"), "table_name",
+                      F.floor(F.unix_micros(stamp) / micros).alias("span"))
+             .agg(F.min(stamp).alias("first_load"), F.max(stamp).alias("last_load")))
+    order = Window.partitionBy("company_project_id", "table_name").orderBy("span")
+    gaps = spans.withColumn("next_load", F.lead("first_load").over(order)).withColumn(
+        "gap", F.unix_micros(F.coalesce("next_load", ts_lit(as_of))) - F.unix_micros("last_load"))
+    return (grid.join(gaps.filter(F.col("gap") >= micros), ["company_project_id", "table_name"])
+            .select("company_id", "company_name", "company_project_id", "table_name", "last_load",
+                    "next_load", F.floor(F.col("gap") / 3_600_000_000).alias("outage_hours")))

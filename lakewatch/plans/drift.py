@@ -217,3 +217,24 @@ SELECT c.pair_id, c.left_ref, c.right_ref, c.left_fields, c.right_fields, c.comm
 FROM ({COUNTS_SQL}) c LEFT JOIN ({PAIRED_SQL}) x ON x.pair_id = c.pair_id
 GROUP BY ALL
 """
+
+
+def compare_table_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of a compared pair that is missing on one side or differs."""
+    pairs, bronze = load(spark, root, "compare_pairs", "bronze_rows")
+    return ops.compare_table_records(pairs, bronze)
+
+
+COMPARE_TABLE_RECORDS_SQL = """
+WITH r AS (
+  SELECT project_id || '.bronze.' || table_name AS ref, record_id,
+         list_sort(list(DISTINCT coalesce('=' || payload, 'NULL'))) AS content
+  FROM bronze_rows GROUP BY ALL),
+l AS (SELECT pair_id, record_id, content FROM compare_pairs JOIN r ON ref = left_ref),
+g AS (SELECT pair_id, record_id, content FROM compare_pairs JOIN r ON ref = right_ref)
+SELECT pair_id, record_id,
+       CASE WHEN g.content IS NULL THEN 'ONLY_LEFT' WHEN l.content IS NULL THEN 'ONLY_RIGHT'
+            ELSE 'CHANGED' END AS difference
+FROM l FULL JOIN g USING (pair_id, record_id)
+WHERE l.content IS DISTINCT FROM g.content
+"""

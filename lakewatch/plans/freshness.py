@@ -525,3 +525,27 @@ FROM (SELECT project_id, table_name, record_id, _etl_synced, payload, count(*) A
       FROM bronze_rows GROUP BY ALL)
 GROUP BY project_id, table_name
 """
+
+
+def load_outages(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                 environment: str = DEFAULT_ENVIRONMENT, days: int = 2) -> DataFrame:
+    """Every period in which an active company's monitored table went days without a load."""
+    companies, table_metadata = load(spark, root, "companies", "table_metadata")
+    grid = registry.expected_grid(companies, table_metadata, environment)
+    return ops.load_outages(grid, _bronze(spark, root), as_of, days)
+
+
+LOAD_OUTAGES_SQL = f"""
+WITH loads AS (
+  SELECT *, lead(last_load) OVER (PARTITION BY project_id, table_name ORDER BY last_load)
+              AS next_load
+  FROM (SELECT DISTINCT project_id, table_name, _etl_synced AS last_load FROM bronze_rows
+        WHERE _etl_synced <= {AS_OF_SQL})),
+gaps AS (SELECT *, epoch_us(coalesce(next_load, {AS_OF_SQL})) - epoch_us(last_load) AS gap
+         FROM loads)
+SELECT g.company_id, g.company_name, g.company_project_id, g.table_name, last_load, next_load,
+       gap // 3600000000 AS outage_hours
+FROM ({GRID_SQL}) g
+JOIN gaps ON gaps.project_id = g.company_project_id AND gaps.table_name = g.table_name
+WHERE gap >= 172800000000
+"""
