@@ -17,9 +17,10 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -30,7 +31,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 LEXICON_WORDS = 1 << 16
 # Characters encoded at once; longer texts are cut where a word ends for certain.
 CHUNK_CHARS = 1 << 20
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 16
+# Texts that are Python objects at one time.
+SLICE_ROWS = 500
 WORDS = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 OTHER, LETTER, NUMBER, SPACE = range(4)
@@ -60,8 +63,13 @@ class Vocabulary:
                  if token not in self.special}
         self.tokens = {number: token for token, number in ranks.items()}
         self.tokens |= {number: text.encode() for text, number in self.special.items()}
-        self.merger = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks,
-                                        special_tokens=self.special)
+        self._ranks = ranks
+
+    @cached_property
+    def merger(self) -> tiktoken.Encoding:
+        """The pair merger, which only encoding needs."""
+        return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=self._ranks,
+                                 special_tokens=self.special)
 
     def merge(self, word: str) -> list[int]:
         """Token ids of one word, by merging its pairs in order of rank."""
@@ -295,6 +303,13 @@ def _encoder(path: str, name: str) -> Encoder:
     return _loaded[name]
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[list]:
+    """The values of all batches, a few rows at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS).to_pylist()
+
+
 def encode_documents(documents: DataFrame, tokenizer: str, text: str = "text",
                      lexicon_words: int = LEXICON_WORDS) -> DataFrame:
     """Add ``ids``: the token ids of a text column as little-endian unsigned 32-bit integers.
@@ -312,12 +327,12 @@ def encode_documents(documents: DataFrame, tokenizer: str, text: str = "text",
     np.save(path, np.concatenate([character_kinds().view(np.int32), compile_lexicon(words)]))
     spark.sparkContext.addFile(path)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(tokenizer, name)
-        for batch in batches:
-            yield pd.Series([ids.astype("<u4").tobytes()
-                             for ids in encoder.encode([t or "" for t in batch])], dtype=object)
+        for texts in _slices(batches):
+            yield pa.array([ids.astype("<u4").tobytes()
+                            for ids in encoder.encode([t or "" for t in texts])], pa.binary())
 
     return documents.withColumn("ids", encode(F.col(text)))
 
@@ -328,13 +343,14 @@ def decode_documents(documents: DataFrame, tokenizer: str, ids: str = "ids",
 
     Bytes that form no valid character, as at a cut inside one, become U+FFFD.
     """
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _loaded.clear()  # a worker that encoded before needs the memory now
         tokens = Vocabulary(tokenizer).tokens
         table = [tokens.get(n, b"") for n in range(max(tokens) + 1)]
-        for batch in batches:
-            yield pd.Series([b"".join(map(table.__getitem__, np.frombuffer(b or b"", "<u4")
-                                          .tolist())).decode("utf-8", "replace")
-                             for b in batch], dtype=object)
+        for rows in _slices(batches):
+            yield pa.array([b"".join(map(table.__getitem__, np.frombuffer(b or b"", "<u4")
+                                         .tolist())).decode("utf-8", "replace")
+                            for b in rows], pa.string())
 
     return documents.withColumn(output, decode(F.col(ids)))
