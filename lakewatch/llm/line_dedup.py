@@ -31,10 +31,10 @@ def drop_boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "
     totals = (hosted.filter(F.col(text).isNotNull())
               .groupBy("__host", F.xxhash64(text).alias("page")).agg(F.lit(1).alias("one"))
               .groupBy(F.col("__host").alias("host")).agg(F.count(F.lit(1)).alias("pages")))
-    common = line_frequencies(distinct_lines(hosted, "__host", text, [])).filter(
-        F.col("settings") >= min_pages)
+    common = line_frequencies(distinct_lines(hosted, "__host", text, []), ["setting"]).filter(
+        F.col("documents") >= min_pages)
     boilerplate = (common.join(totals, "host")
-                   .filter(F.col("settings") > ratio * F.col("pages"))
+                   .filter(F.col("documents") > ratio * F.col("pages"))
                    .groupBy(F.col("host").alias("__host"))
                    .agg(F.collect_set("line").alias("__boilerplate")))
     boilerplate = broadcast_if_small(stored(boilerplate, "boilerplate-lines"))

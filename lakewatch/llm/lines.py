@@ -38,12 +38,11 @@ def distinct_lines(documents: DataFrame, host: str, text: str, keys: list[str])
                         F.col("item.chars").alias("chars"))
 
 
-def line_frequencies(lines: DataFrame) -> DataFrame:
-    """Per host and line: ``documents`` that hold it and distinct ``settings``.
+def line_frequencies(lines: DataFrame, distinct: list[str]) -> DataFrame:
+    """Per host and line: ``documents``, the different values of ``distinct`` it stands with.
 
     Both groupings reduce inside each task first, so a line or host with a large
     share of all rows sends few rows to any one task.
     """
-    per_setting = lines.groupBy("host", "line", "setting").agg(F.count(F.lit(1)).alias("n"))
-    return per_setting.groupBy("host", "line").agg(
-        F.sum("n").alias("documents"), F.count(F.lit(1)).alias("settings"))
+    return (lines.select("host", "line", *distinct).distinct()
+            .groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")))

@@ -1,8 +1,9 @@
 """Quality rules from text statistics and cross-document line frequency.
 
-Lines are hashed after normalisation and counted over the documents of their
-host. Lines above the limit are taken out of the text, and a document that
-loses most of itself that way is rejected: it was mostly template.
+Lines are hashed after normalisation and counted over the distinct documents of
+their host, so that exact copies of a page do not make its prose a template.
+Lines above the limit are taken out of the text, and a document that loses most
+of itself that way is rejected: it was mostly template.
 """
 
 from __future__ import annotations
@@ -16,10 +17,8 @@ from lakewatch.llm.tables import broadcast_if_small, stored
 SPACE = r"[\x20\x09-\x0D]+"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# A template line stands in over this many settings of its host ...
+# A template line stands in over this many distinct documents of its host.
 MAX_LINE_DOCUMENTS = 20
-# ... which are at least this share of the documents that hold it.
-MIN_SETTING_SHARE = 0.5
 # A document is depleted when less than this share of its characters is left.
 MIN_KEPT_SHARE = 0.5
 
@@ -109,9 +108,8 @@ def apply_quality_rules(documents: DataFrame, host: str = "source", text: str =
         "__text_key": F.xxhash64(text), "__row_key": F.xxhash64(F.col(host), F.length(text))})
     lines = distinct_lines(keyed.withColumn("__host", F.coalesce(F.col(host), F.lit(""))),
                            "__host", text, keys)
-    frequent = line_frequencies(lines).filter(
-        (F.col("settings") > max_line_documents)
-        & (F.col("settings") >= MIN_SETTING_SHARE * F.col("documents"))).select("host", "line")
+    frequent = line_frequencies(lines, keys).filter(
+        F.col("documents") > max_line_documents).select("host", "line")
     frequent = broadcast_if_small(stored(frequent, "frequent-lines"))
     # A copy of the same text on the same host repeats the same lines: one of each is summed.
     template = (lines.join(frequent, ["host", "line"])

@@ -69,6 +69,22 @@ def test_template_documents_are_rejected_and_copies_are_not(spark):
     assert all(judged[n].kept and judged[n].kept_text == copied for n in range(200, 240))
 
 
+def test_template_lines_are_counted_by_distinct_documents(spark):
+    rng = random.Random(6)
+    menu = [prose(rng, 6) for _ in range(8)]
+    copied = "\n".join([menu[0], prose(rng, 60), prose(rng, 60)])
+    own = [prose(rng, 150) for _ in range(21)]
+    rows = [(n, "\n".join([*menu, x]), "a") for n, x in enumerate(own)]
+    rows += [(100 + n, copied, "a") for n in range(90)]
+    rows += [(300 + n, "\n".join([*menu, x]), "b") for n, x in enumerate(own[:20])]
+    judged = {r.doc_id: r for r in apply_quality_rules(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert [judged[n].kept_text for n in range(21)] == own
+    assert all(judged[n].kept and judged[n].kept_text == copied.removeprefix(menu[0] + "\n")
+               for n in range(100, 190))
+    assert all(judged[n].kept_text == judged[n].text for n in range(300, 320))
+
+
 def test_boilerplate_lines_go_by_their_share_of_the_site(spark):
     rng = random.Random(2)
     rows = [(n, "a" if n < 40 else "b", ("Menu 7\n" if n % 4 == 0 else "") + prose(rng, 9))
