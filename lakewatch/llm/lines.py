@@ -19,23 +19,15 @@ def normalised_hash(line: Column) -> Column:
 
 
 def distinct_lines(documents: DataFrame, host: str, text: str, keys: list[str]) -> DataFrame:
-    """One row per document and distinct non-blank line: ``keys``, host, line, setting, chars.
-
-    ``chars`` is the length of all the document's lines with that hash.
-    """
-    hashed = F.transform(F.split(F.col(text), "\n"),
-                         lambda x: F.struct(normalised_hash(x).alias("line"),
-                                            F.length(x).cast("long").alias("chars")))
+    """One row per document and distinct non-blank line: ``keys``, host, line, setting."""
+    hashed = F.array_distinct(F.array_remove(
+        F.transform(F.split(F.col(text), "\n"), normalised_hash), F.xxhash64(F.lit(""))))
     lines = documents.select(*keys, F.col(host).alias("host"), hashed.alias("lines"))
-    least = F.sort_array(F.array_distinct(F.array_remove(F.col("lines.line"), F.xxhash64(F.lit("")))))
-    lines = lines.select(*keys, "host", "lines", F.slice(least, 1, 2).alias("least"))
-    lines = lines.select(*keys, "host", "least", F.explode("lines").alias("item"))
-    lines = lines.filter(F.col("item.line") != F.xxhash64(F.lit("")))
-    setting = F.when(F.get("least", F.lit(0)) == F.col("item.line"), F.get("least", F.lit(1)))
-    return lines.select(*keys, "host", F.col("item.line").alias("line"),
-                        F.coalesce(setting.otherwise(F.get("least", F.lit(0))),
-                                   F.lit(0)).alias("setting"),
-                        F.col("item.chars").alias("chars"))
+    lines = lines.select(*keys, "host", F.slice(F.sort_array("lines"), 1, 2).alias("least"),
+                         F.explode("lines").alias("line"))
+    setting = F.when(F.get("least", F.lit(0)) == F.col("line"), F.get("least", F.lit(1)))
+    return lines.select(*keys, "host", "line", F.coalesce(
+        setting.otherwise(F.get("least", F.lit(0))), F.lit(0)).alias("setting"))
 
 
 def line_frequencies(lines: DataFrame, distinct: list[str]) -> DataFrame:

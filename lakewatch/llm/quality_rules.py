@@ -111,19 +111,18 @@ def apply_quality_rules(documents: DataFrame, host: str = "source", text: str =
     frequent = line_frequencies(lines, keys).filter(
         F.col("documents") > max_line_documents).select("host", "line")
     frequent = broadcast_if_small(stored(frequent, "frequent-lines"))
-    # A copy of the same text on the same host repeats the same lines: one of each is summed.
     template = (lines.join(frequent, ["host", "line"])
-                .groupBy(*keys, "line").agg(F.max("chars").alias("chars"))
-                .groupBy(*keys).agg(F.sum("chars").alias("__template"),
-                                    F.collect_set("line").alias("__lines")))
+                .groupBy(*keys).agg(F.collect_set("line").alias("__lines")))
     judged = text_statistics(keyed, text).withColumn("__length", F.length(text)).join(
         template, keys, "left")
-    kept_lines = F.filter(F.split(F.col(text), "\n"), lambda x: F.coalesce(
-        ~F.array_contains("__lines", normalised_hash(x)), F.lit(True)))
+    kept_lines = F.filter(F.split(F.col(text), "\n"), lambda x: ~F.array_contains(
+        "__lines", normalised_hash(x)))
+    judged = judged.withColumn("__kept", F.when(F.col("__lines").isNotNull(), kept_lines))
+    # Every repeat of a template line counts; the line breaks do not.
+    removed = F.length(F.translate(text, "\n", "")) - F.length(F.array_join("__kept", ""))
     return judged.withColumns({
-        "template_chars": F.coalesce("__template", F.lit(0)).cast("long"),
-        "kept_text": F.when(F.col("__lines").isNull(), F.col(text))
-        .otherwise(F.array_join(kept_lines, "\n")),
+        "template_chars": F.coalesce(removed, F.lit(0)).cast("long"),
+        "kept_text": F.coalesce(F.array_join("__kept", "\n"), F.col(text)),
     }).withColumn("kept", ~F.col("base_failed") & (
         F.col("template_chars") <= (1 - min_kept_share) * F.col("__length"))).drop(
-        *keys, "__length", "__template", "__lines")
+        *keys, "__length", "__lines", "__kept")

@@ -85,6 +85,18 @@ def test_template_lines_are_counted_by_distinct_documents(spark):
     assert all(judged[n].kept_text == judged[n].text for n in range(300, 320))
 
 
+def test_every_repeat_of_a_template_line_counts(spark):
+    rng = random.Random(7)
+    banner = prose(rng, 20)
+    rows = [(n, "\n".join([banner, prose(rng, 60), *[banner] * 9]), "s") for n in range(25)]
+    rows += [(50 + n, f"{banner}\n{prose(rng, 60)}", "s") for n in range(5)]
+    judged = apply_quality_rules(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for row in judged:
+        assert row.template_chars == row.text.count(banner) * len(banner)
+        assert row.kept == (row.doc_id >= 50) and banner not in row.kept_text
+
+
 def test_boilerplate_lines_go_by_their_share_of_the_site(spark):
     rng = random.Random(2)
     rows = [(n, "a" if n < 40 else "b", ("Menu 7\n" if n % 4 == 0 else "") + prose(rng, 9))
