@@ -18,8 +18,8 @@ def drop_boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "
     """Drop the lines that stand on more than ``ratio`` of their host's pages.
 
     Every input row and column is kept; ``text`` loses its boilerplate lines and
-    ``n_lines`` and ``n_dropped_lines`` are added. Copies of a page count once
-    on both sides of the ratio, and a line on fewer than ``min_pages`` pages
+    ``n_lines`` and ``n_dropped_lines`` are added. Exact copies of a page count
+    once on both sides of the ratio, and a line on fewer than ``min_pages`` pages
     always stays. Blank lines stay, a null text stays null with zero lines, and
     rows without a host form one host.
 
@@ -27,12 +27,13 @@ def drop_boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "
     ``ratio`` can exceed the ratio on one host: the list joined to each page is
     bounded whatever the size of the host.
     """
-    hosted = pages.withColumn("__host", F.coalesce(F.col(host), F.lit("")))
+    hosted = pages.withColumns({
+        "__host": F.coalesce(F.col(host), F.lit("")), "__page": F.xxhash64(text)})
     totals = (hosted.filter(F.col(text).isNotNull())
-              .groupBy("__host", F.xxhash64(text).alias("page")).agg(F.lit(1).alias("one"))
+              .select("__host", "__page").distinct()
               .groupBy(F.col("__host").alias("host")).agg(F.count(F.lit(1)).alias("pages")))
-    common = line_frequencies(distinct_lines(hosted, "__host", text, []), ["setting"]).filter(
-        F.col("documents") >= min_pages)
+    common = (line_frequencies(distinct_lines(hosted, "__host", text, ["__page"]), ["__page"])
+              .filter(F.col("documents") >= min_pages))
     boilerplate = (common.join(totals, "host")
                    .filter(F.col("documents") > ratio * F.col("pages"))
                    .groupBy(F.col("host").alias("__host"))
@@ -47,4 +48,4 @@ def drop_boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "
         "n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"),
         "n_dropped_lines": F.coalesce(F.size(lines) - F.size("__kept"), F.lit(0)).cast("long"),
         text: F.array_join("__kept", "\n"),
-    }).drop("__host", "__boilerplate", "__kept")
+    }).drop("__host", "__page", "__boilerplate", "__kept")

@@ -1,10 +1,8 @@
 """Line statistics shared by the line-based filters.
 
-Copies of a page must not make its own prose look like a template. A line is
-therefore counted by its *settings*: the smallest hash among the other lines of
-each document that holds it. Copies and lightly edited copies share a setting
-and count about once, while a real template line stands in as many settings as
-documents.
+Copies of a page must not make its own prose look like a template, so a line is
+counted by the distinct documents that hold it. Edited copies differ and count
+each.
 """
 
 from __future__ import annotations
@@ -19,22 +17,17 @@ def normalised_hash(line: Column) -> Column:
 
 
 def distinct_lines(documents: DataFrame, host: str, text: str, keys: list[str]) -> DataFrame:
-    """One row per document and distinct non-blank line: ``keys``, host, line, setting."""
+    """One row per document and distinct non-blank line: ``keys``, host, line."""
     hashed = F.array_distinct(F.array_remove(
         F.transform(F.split(F.col(text), "\n"), normalised_hash), F.xxhash64(F.lit(""))))
-    lines = documents.select(*keys, F.col(host).alias("host"), hashed.alias("lines"))
-    lines = lines.select(*keys, "host", F.slice(F.sort_array("lines"), 1, 2).alias("least"),
-                         F.explode("lines").alias("line"))
-    setting = F.when(F.get("least", F.lit(0)) == F.col("line"), F.get("least", F.lit(1)))
-    return lines.select(*keys, "host", "line", F.coalesce(
-        setting.otherwise(F.get("least", F.lit(0))), F.lit(0)).alias("setting"))
+    return documents.select(*keys, F.col(host).alias("host"), F.explode(hashed).alias("line"))
 
 
-def line_frequencies(lines: DataFrame, distinct: list[str]) -> DataFrame:
-    """Per host and line: ``documents``, the different values of ``distinct`` it stands with.
+def line_frequencies(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Per host and line: the distinct ``documents``, told apart by ``keys``, that hold it.
 
     Both groupings reduce inside each task first, so a line or host with a large
     share of all rows sends few rows to any one task.
     """
-    return (lines.select("host", "line", *distinct).distinct()
+    return (lines.select("host", "line", *keys).distinct()
             .groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")))

@@ -110,6 +110,17 @@ def test_boilerplate_lines_go_by_their_share_of_the_site(spark):
     assert drop_boilerplate_lines(table.limit(0)).count() == 0
 
 
+def test_long_menus_are_dropped_from_pages_with_one_line_of_their_own(spark):
+    rng = random.Random(8)
+    menu = [prose(rng, 4) for _ in range(40)]
+    own = [prose(rng, 30) for _ in range(200)]
+    rows = [(n, "s", "\n".join([*menu, x])) for n, x in enumerate(own)] * 2
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = drop_boilerplate_lines(table).collect()
+    assert sorted((r.doc_id, r.text, r.n_dropped_lines) for r in got) == sorted(
+        [(n, x, 40) for n, x in enumerate(own)] * 2)
+
+
 def test_near_duplicates_equal_all_pairs(spark, documents):
     rows = documents.select("doc_id", "text").collect()
     points = np.array([simhash_dedup.majority_fingerprint(r.text) for r in rows]).view(np.uint64)
