@@ -38,7 +38,7 @@ def drop_boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "
                    .filter(F.col("documents") > ratio * F.col("pages"))
                    .groupBy(F.col("host").alias("__host"))
                    .agg(F.collect_set("line").alias("__boilerplate")))
-    boilerplate = broadcast_if_small(stored(boilerplate, "boilerplate-lines"))
+    boilerplate = broadcast_if_small(stored(boilerplate, "boilerplate-lines"), "__boilerplate")
     lines = F.split(F.col(text), "\n")
     kept = F.filter(lines, lambda x: F.coalesce(
         ~F.array_contains("__boilerplate", normalised_hash(x)), F.lit(True)))

@@ -11,11 +11,13 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakewatch.llm import bpe, fingerprints, line_quality, packing, simhash_dedup, suffix_dedup
 from lakewatch.llm.components import connected_components
 from lakewatch.llm.line_dedup import drop_boilerplate_lines
 from lakewatch.llm.quality_rules import apply_quality_rules, text_statistics
+from lakewatch.llm.tables import broadcast_if_small
 
 SCHEMA = "doc_id long, text string, source string, `__key` string, length int"
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -121,6 +123,13 @@ def test_long_menus_are_dropped_from_pages_with_one_line_of_their_own(spark):
         [(n, x, 40) for n, x in enumerate(own)] * 2)
 
 
+def test_long_arrays_are_not_broadcast(spark):
+    table = spark.range(3).select("id", F.sequence(F.lit(1), F.lit(100_000)).alias("lines"))
+    assert broadcast_if_small(table, "lines") is table
+    short = table.limit(1)
+    assert broadcast_if_small(short, "lines") is not short
+
+
 def test_near_duplicates_equal_all_pairs(spark, documents):
     rows = documents.select("doc_id", "text").collect()
     points = np.array([simhash_dedup.majority_fingerprint(r.text) for r in rows]).view(np.uint64)
