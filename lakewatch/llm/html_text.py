@@ -26,6 +26,8 @@ TREES, DEPTH, RATE, BINS = 60, 4, 0.2, 32
 # Elements whose content is never text of the page, and those without content.
 HIDDEN = {"script", "style", "noscript", "template", "svg", "head", "title", "select", "textarea",
           "iframe", "object", "math", "button"}
+# Elements that can stand in a head; any other start tag, or text, ends an open one.
+HEAD = {"base", "link", "meta", "title", "style", "script", "noscript", "template", "head", "html"}
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
         "track", "wbr"}
@@ -91,6 +93,8 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     while at < size:
         match = TOKEN.search(page, at)
         piece = page[at:match.start() if match else size]
+        if hidden and open_tags[-1][0] == "head" and piece.strip():
+            close(len(open_tags) - 1)
         if piece and not hidden:
             text.append(piece)
             owner = elements[open_tags[-1][1]]
@@ -102,6 +106,8 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             break
         at = match.end()
         comment, slash, tag, rest = match[1], match[2], (match[3] or "").lower(), match[4]
+        if hidden and open_tags[-1][0] == "head" and tag and not slash and tag not in HEAD:
+            close(len(open_tags) - 1)
         if comment is not None:
             side += (comment == "side") - (comment == "/side")
         elif not tag:

@@ -43,6 +43,13 @@ def test_markup_is_decoded_and_space_is_levelled(spark):
     assert got[2].text == got[3].text == got[None].text == ""
 
 
+def test_a_head_without_end_tag_hides_no_text():
+    start = "<html><head><meta charset='utf-8'><title>Title</title><script>var a;</script>\n"
+    for body in ("<body><p>Some text.</p></body>", "<p>Some text.", "<b>Some</b> text.", "Some text."):
+        assert [words for _, words in html_text.parse(start + body)[1]] == ["Some text."]
+        assert html_text.parse(start + body)[1:] == html_text.parse(start + "</head>" + body)[1:]
+
+
 def test_equal_payloads_refer_to_the_smallest_key(spark):
     long = "x" * 100
     rows = [(3, long), (1, long), (2, long), (1, long), (5, "short"), (4, "short"), (None, long)]
