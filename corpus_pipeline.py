@@ -40,15 +40,16 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every near-duplicate group: the one with the smallest id.
 
-    Rows without an id stay only if their whole group has none. Of repeated rows
-    with that id, one stays.
+    A row without an id stays only if its whole group has none. Equal ids are
+    told apart by their texts, and of repeated rows one stays.
     """
-    groups = find_near_duplicates(docs)
-    named = groups.filter("component_id is not null").select(
-        F.col("component_id").alias("doc_id")).distinct()
-    kept = docs.select(*COLUMNS).join(named, "doc_id", "left_semi")
-    nameless = docs.select(*COLUMNS).filter("doc_id is null")
-    return kept.dropDuplicates(["doc_id"]).unionByName(nameless)
+    keyed = docs.select(*COLUMNS, F.struct(
+        F.col("doc_id").isNull().alias("nameless"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+        F.xxhash64("text").alias("text"), F.coalesce(F.length("text"), F.lit(0)).alias("length"))
+        .alias("row_key"))
+    first = find_near_duplicates(keyed, key="row_key").select(
+        F.col("component_id").alias("row_key")).distinct()
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*COLUMNS)
 
 
 def suffix_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakewatch.llm import bpe, fingerprints, line_quality, packing, simhash_dedup, suffix_dedup
 from lakewatch.llm.components import connected_components
 from lakewatch.llm.line_dedup import drop_boilerplate_lines
@@ -148,6 +149,17 @@ def test_near_duplicates_equal_all_pairs(spark, documents):
     assert simhash_dedup.find_near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_one_document_of_every_group_stays(spark):
+    rng = random.Random(9)
+    a, b, c, d = (prose(rng, 80) for _ in range(4))
+    rows = [(None, a), (None, a), (None, a.replace(" ", "  ")), (None, b), (7, b), (3, b), (3, b), (5, c), (5, d)]
+    table = spark.createDataFrame([(n, x, "en", "s", len(x)) for n, x in rows],
+                                  "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.near_duplicates(spark, table, "").collect()
+    assert sorted((str(r.doc_id), " ".join(r.text.split())) for r in got) == sorted(
+        [("None", a), ("3", b), ("5", c), ("5", d)])
+
+
 def test_shards_lose_no_close_pair(spark):
     rng = np.random.default_rng(3)
     base = rng.integers(0, 1 << 63, 1500, dtype=np.uint64)
