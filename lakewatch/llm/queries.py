@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from lakewatch.llm.bpe import decode_documents, encode_documents
 from lakewatch.llm.html_text import extract_main_text
+from lakewatch.llm.license_scan import scan_licenses
 from lakewatch.llm.line_dedup import drop_boilerplate_lines
 from lakewatch.llm.line_quality import score_documents, train_on
 from lakewatch.llm.packing import cut_documents, pack_pieces
 from lakewatch.llm.quality_rules import apply_quality_rules
 from lakewatch.llm.simhash_dedup import find_near_duplicates
 from lakewatch.llm.suffix_dedup import remove_repeated_passages
+from lakewatch.llm.whitening import COMPONENTS, fit_whitening, whiten
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -82,3 +84,45 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(_table(spark, root, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str,
+                        components: int = COMPONENTS) -> DataFrame:
+    """Every embedding's whitened leading components, one row each.
+
+    ``explained`` is the component's share of the variance. A component without
+    variance has no rows.
+    """
+    embeddings = _table(spark, root, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(embeddings, components=components)
+    shares = [] if model is None else [float(v / model.trace) for v in model.values]
+    return whiten(embeddings, model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).cast("int").alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.array(*map(F.lit, shares)).cast("array<double>"), "place").alias("explained"),
+        F.lit(model.identity_error if model else None).cast("double").alias("identity_error"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that every document names or quotes.
+
+    ``score`` grows with the most wording that one licence had to match: about 0.3
+    for a name alone, close to 1 for a whole licence text, 0 without any.
+    """
+    scanned = scan_licenses(_table(spark, root, "documents").select("doc_id", "text"))
+    named = F.filter("licenses", lambda found: found["is_name"])
+
+    def joined(found):
+        return F.array_join(F.array_sort(F.array_distinct(found["label"])), ",")
+
+    return scanned.select(
+        "doc_id", "n_words",
+        F.aggregate(named, F.lit(0).cast("long"), lambda n, found: n + found["places"])
+        .alias("n_base"),
+        F.array_min(named["first_word"]).alias("first_word"),
+        F.array_max(named["last_word"]).alias("last_word"),
+        joined(named).alias("base_labels"), joined(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform(
+            "licenses", lambda found: found["fixed_words"] / (found["fixed_words"] + F.lit(5.0)))),
+            F.lit(0.0)).alias("score"))
