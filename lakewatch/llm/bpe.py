@@ -17,7 +17,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 # Most words the transducer holds. It decides speed and driver memory, not results.
@@ -36,6 +37,9 @@ CACHED_WORDS = 1 << 16
 SLICE_ROWS = 500
 WORDS = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# White space that long is too much for the pair merger's splitter.
+LONG_SPACE = 100_000
+_LONG_SPACE = re.compile(r"\s{%d}" % LONG_SPACE)
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
 
@@ -63,7 +67,12 @@ class Vocabulary:
                  if token not in self.special}
         self.tokens = {number: token for token, number in ranks.items()}
         self.tokens |= {number: text.encode() for text, number in self.special.items()}
-        self._ranks = ranks
+        self._ranks, self._path = ranks, path
+        # Pairs are merged in the order of their tokens' ids, so the file must list them like that.
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in content["model"]["merges"]]
+        merged = [content["model"]["vocab"]["".join(pair)] for pair in pairs]
+        if any(a >= b for a, b in zip(merged, merged[1:])):
+            raise ValueError(f"{path} merges pairs in another order than that of its ids")
 
     @cached_property
     def merger(self) -> tiktoken.Encoding:
@@ -71,13 +80,28 @@ class Vocabulary:
         return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=self._ranks,
                                  special_tokens=self.special)
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The slower encoder that any run of white space is short enough for."""
+        return Tokenizer.from_file(self._path)
+
     def merge(self, word: str) -> list[int]:
         """Token ids of one word, by merging its pairs in order of rank."""
+        if len(word) >= LONG_SPACE and word.isspace():
+            return self.library.encode(word, add_special_tokens=False).ids
         return self.merger.encode_ordinary(word)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text; the names of special tokens become those tokens."""
-        return self.merger.encode(text, allowed_special="all")
+        if len(text) >= LONG_SPACE and _LONG_SPACE.search(text):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.merger.encode_to_numpy(text, allowed_special="all")
+
+
+@lru_cache(maxsize=1)
+def worker_vocabulary(path: str) -> Vocabulary:
+    """This worker's copy of a tokenizer file, kept from task to task."""
+    return Vocabulary(path)
 
 
 def character_kinds() -> np.ndarray:

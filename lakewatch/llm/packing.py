@@ -14,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakewatch.llm.bpe import Vocabulary
+from lakewatch.llm.bpe import SLICE_ROWS, Vocabulary, worker_vocabulary
 from lakewatch.llm.tables import stored
 
 SEQUENCE_TOKENS = 2048
@@ -34,20 +35,29 @@ def cut_documents(documents: DataFrame, tokenizer: str, key: str = "doc_id", tex
     ``length``, ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit). Every
     document ends with ``end_id``, so a null or empty text still is one token.
     """
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = Vocabulary(tokenizer)
-        for batch in batches:
-            rows = []
-            for row in batch.itertuples(index=False):
-                ids = np.array([*vocabulary.encode(row.text or ""), end_id], "<u4")
-                rows += [(row.key, at, min(capacity, len(ids) - at), len(ids),
-                          ids[at:at + capacity].tobytes()) for at in range(0, len(ids), capacity)]
-            out = pd.DataFrame(rows, columns=["key", "start", "length", "doc_tokens", "ids"])
-            yield out.astype({"key": batch["key"].dtype})
-
     source = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = source.schema["key"].dataType.simpleString()
-    pieces = source.mapInPandas(
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = worker_vocabulary(tokenizer)
+        for batch in batches:
+            for at in range(0, len(batch), SLICE_ROWS):
+                yield cut_slice(vocabulary, batch.slice(at, SLICE_ROWS))
+
+    def cut_slice(vocabulary: Vocabulary, rows: pa.RecordBatch) -> pa.RecordBatch:
+        ids = [np.append(vocabulary.encode(value.as_py() or ""), np.uint32(end_id)).astype("<u4")
+               for value in rows.column("text")]
+        lengths = np.array([len(i) for i in ids], np.int64)
+        parts = -(-lengths // capacity)
+        row = np.repeat(np.arange(len(ids)), parts)
+        start = (np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)) * capacity
+        return pa.RecordBatch.from_pydict({
+            "key": rows.column("key").take(pa.array(row)), "start": start,
+            "length": np.minimum(capacity, lengths[row] - start), "doc_tokens": lengths[row],
+            "ids": pa.array([ids[r][s:s + capacity].tobytes() for r, s in zip(row, start)],
+                            pa.binary())})
+
+    pieces = source.mapInArrow(
         cut, f"key {kind}, start long, length long, doc_tokens long, ids binary")
     return stored(pieces.select(F.monotonically_increasing_id().alias("piece"),
                                 F.col("key").alias(key), "start", "length", "doc_tokens", "ids"),

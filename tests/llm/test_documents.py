@@ -253,11 +253,29 @@ def test_odd_words_encode_like_the_library(reference_ids, monkeypatch):
         assert [ids.tolist() for ids in encoder.encode(odd)] == [*map(reference_ids, odd)]
 
 
+def test_long_white_space_encodes_like_the_library(spark, reference_ids):
+    long = [" " * 2_000_000 + "a", "b" + "\n" * 1_200_000, "x" + " \n\t" * 400_000 + " y"]
+    table = spark.createDataFrame([*enumerate(long)], "doc_id long, text string")
+    encoded = bpe.encode_documents(table, TOKENIZER, lexicon_words=5).collect()
+    pieces = packing.cut_documents(table, TOKENIZER).orderBy("doc_id", "start").collect()
+    for number, text in enumerate(long):
+        expected = np.array(reference_ids(text), "<u4").tobytes()
+        assert next(bytes(r.ids) for r in encoded if r.doc_id == number) == expected
+        joined = b"".join(bytes(r.ids) for r in pieces if r.doc_id == number)
+        assert joined == expected + np.array([packing.END_OF_DOCUMENT], "<u4").tobytes()
+
+
 def test_packing_places_every_token_once(documents, reference_ids):
-    pieces = packing.cut_documents(documents, TOKENIZER, capacity=256)
-    packed = packing.pack_pieces(pieces, 256).collect()
-    assert sum(r.length for r in packed) == sum(
-        len(reference_ids(r.text)) + 1 for r in documents.select("text").collect())
+    cut = packing.cut_documents(documents, TOKENIZER, capacity=256)
+    packed = packing.pack_pieces(cut, 256).collect()
+    pieces = collections.Counter()
+    for row in documents.select("doc_id", "text").collect():
+        ids = [*reference_ids(row.text), packing.END_OF_DOCUMENT]
+        pieces.update((row.doc_id, at, len(ids), np.array(ids[at:at + 256], "<u4").tobytes())
+                      for at in range(0, len(ids), 256))
+    assert pieces == collections.Counter(
+        (r.doc_id, r.start, r.doc_tokens, bytes(r.ids)) for r in packed)
+    assert all(len(r.ids) == 4 * r.length for r in packed)
     windows = collections.defaultdict(list)
     for row in packed:
         windows[row.sequence_id].append((row.offset, row.length))
@@ -267,6 +285,15 @@ def test_packing_places_every_token_once(documents, reference_ids):
             assert offset == at
             at += length
         assert at <= 256
+    first_fit: list[int] = []
+    for length in sorted((r.length for r in packed), reverse=True):
+        at = next((n for n, filled in enumerate(first_fit) if filled + length <= 256), None)
+        if at is None:
+            first_fit.append(length)
+        else:
+            first_fit[at] += length
+    assert len(windows) <= len(first_fit)
+    assert packing.pack_pieces(packing.cut_documents(documents.limit(0), TOKENIZER)).count() == 0
 
 
 def test_windows_are_filled_as_well_as_any_choice_could():
@@ -318,7 +345,12 @@ def test_tokenizers_of_another_kind_are_refused(tmp_path):
         content = json.load(file)
     content["normalizer"] = {"type": "Lowercase"}
     (tmp_path / "t.json").write_text(json.dumps(content), encoding="utf-8")
-    with pytest.raises(ValueError):
+    with pytest.raises(ValueError, match="plain"):
+        bpe.Vocabulary(str(tmp_path / "t.json"))
+    content["normalizer"] = None
+    content["model"]["merges"][5:7] = content["model"]["merges"][6:4:-1]
+    (tmp_path / "t.json").write_text(json.dumps(content), encoding="utf-8")
+    with pytest.raises(ValueError, match="order"):
         bpe.Vocabulary(str(tmp_path / "t.json"))
 
 
