@@ -18,8 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 LENGTH = 50
 ANCHOR_BYTES = 12
@@ -360,6 +362,13 @@ def cut_spans(text: str | None, spans: list[int]) -> tuple[bytes, int]:
     return b"".join(kept) + data[done:], runs
 
 
+@F.arrow_udf(StringType())
+def whole_characters(data: pa.Array) -> pa.Array:
+    """Bytes as text, without what a cut left of a character."""
+    return pa.array([None if value is None else value.decode("utf-8", "ignore")
+                     for value in data.to_pylist()], pa.string())
+
+
 def _digest(key: str, text: str) -> Column:
     """Tells rows with equal keys apart; short where a row has a key, which few others share."""
     whole = F.xxhash64(text)

@@ -359,3 +359,14 @@ def test_equal_texts_have_equal_weighted_fingerprints(spark, documents):
     for row in fingerprints.add_fingerprint(documents).collect():
         by_text[hashlib.md5((row.text or "").encode()).digest()].add(row.fingerprint)
     assert all(len(found) == 1 for found in by_text.values())
+
+
+def test_cut_passages_leave_whole_characters(spark):
+    rng = random.Random(13)
+    shared = prose(rng, 40)
+    rows = [(1, "ä" + shared, "s"), (2, "\x00\ufffd kept é" + shared + "ö also", "s"), (3, shared, "s"),
+            (4, "", "s"), (None, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumns(
+        {"lang": F.lit("en"), "n_chars": F.length("text").cast("long")})
+    got = {r.doc_id: r.text for r in corpus_pipeline.suffix_dedup(spark, table, "").collect()}
+    assert got == {1: "ä" + shared, 2: "\x00\ufffd kept éö also"}
