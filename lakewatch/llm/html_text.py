@@ -12,6 +12,7 @@ import functools
 import html
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,16 +25,19 @@ from lakewatch.llm.html_layouts import MAIN_NAMES, SIDE_PARTS, compose_page
 TRAINING_PAGES = 700
 TREES, DEPTH, RATE, BINS = 60, 4, 0.2, 32
 # Elements whose content is never text of the page, and those without content.
-HIDDEN = {"script", "style", "noscript", "template", "svg", "head", "title", "select", "textarea",
-          "iframe", "object", "math", "button"}
+HIDDEN = {"head", "title", "select", "textarea", "iframe", "object", "button"}
 # Elements that can stand in a head; any other start tag, or text, ends an open one.
 HEAD = {"base", "link", "meta", "title", "style", "script", "noscript", "template", "head", "html"}
-RAW = {"script", "style", "textarea", "title", "noscript", "iframe"}
+RAW = {"textarea", "title", "iframe"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
         "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font",
           "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong",
-          "sub", "sup", "time", "tt", "u", "var"}
+          "sub", "sup", "time", "tt", "u", "var", "math", "mrow", "mi", "mn", "mo", "mtext", "mfrac",
+          "msqrt", "mroot", "msub", "msup", "msubsup", "munder", "mover", "munderover", "mstyle",
+          "semantics"}
+# Hidden elements that can stand in the middle of a paragraph; they are passed over whole.
+ASIDE = {"script", "style", "template", "noscript", "svg", "annotation", "annotation-xml"}
 # A start tag of the first kind ends an open element of the second kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -44,8 +48,11 @@ TAG_GROUPS = [{"p", "blockquote", "pre"}, {"h1", "h2", "h3", "h4", "h5", "h6"},
               {"table", "tr", "td", "th", "tbody"}, {"body", "html"}]
 MAIN_WORDS = {w for name in MAIN_NAMES for w in name.split("-") if w}
 SIDE_WORDS = [{w for name in names for w in name.split("-") if w} for _, names in SIDE_PARTS.values()]
-TOKEN = re.compile(r"<!--(.*?)(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
-                   r"|<[!?][^>]*>", re.S)
+# A quote only opens a value right after "="; a tag still open at the end of a page ends there.
+# Nothing is tried twice, so that broken pages take no longer than whole ones.
+TOKEN = re.compile(r"""<!--(.*?)(?:-->|\Z)
+                   |<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)
+                   |<[!?/][^>]*+(?:>|\Z)""", re.S | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
@@ -70,6 +77,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """Block elements in page order and blocks of text with their element's number."""
     elements, blocks = [Element("html", -1, 0)], []
     open_tags: list[tuple[str, int]] = [("html", 0)]
+    count = Counter()  # open tags by name, so that an end tag without a start isn't searched for
     text: list[str] = []
     linked = hidden = 0
     side, at = 0, 0
@@ -87,6 +95,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         for tag, _ in open_tags[position:]:
             linked -= tag == "a"
             hidden -= tag in HIDDEN
+            count[tag] -= 1
         del open_tags[position:]
 
     size = len(page)
@@ -113,24 +122,31 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         elif not tag:
             continue
         elif slash:
-            for position in range(len(open_tags) - 1, 0, -1):
+            for position in range(len(open_tags) - 1, 0, -1) if count[tag] else ():
                 if open_tags[position][0] == tag:
                     if tag in INLINE:
                         linked -= tag == "a"
+                        count[tag] -= 1
                         del open_tags[position]
                     else:
                         close(position)
                     break
-        elif tag in VOID or tag in {"html", "body"} and tag in [t for t, _ in open_tags[1:]]:
+        elif tag in VOID or tag == "body" and count[tag]:
             text.append(" " if tag == "br" else "")
+        elif tag in ASIDE:
+            if not (tag == "svg" and rest.endswith("/")):
+                end = re.compile(f"</{tag}[^>]*+(?:>|\\Z)", re.I).search(page, at)
+                at = end.end() if end else size
         elif tag in INLINE:
             open_tags.append((tag, open_tags[-1][1]))
+            count[tag] += 1
             linked += tag == "a"
         elif tag == "html":
             continue
         else:
             ends = ENDS.get(tag, set())
-            for position in range(len(open_tags) - 1, 0, -1):
+            closes = count["p"] or any(count[end] for end in ends)
+            for position in range(len(open_tags) - 1, 0, -1) if closes else ():
                 if open_tags[position][0] == "p" or open_tags[position][0] in ends:
                     close(position)
                     if open_tags[-1][0] not in INLINE and not ends:
@@ -148,6 +164,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
                                     set(re.findall(r"[a-z]+", names)),
                                     place=elements[parent].children, side=side > 0))
             open_tags.append((tag, len(elements) - 1))
+            count[tag] += 1
             hidden += tag in HIDDEN
     flush()
     return elements, blocks

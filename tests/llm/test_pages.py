@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -50,6 +51,30 @@ def test_a_head_without_end_tag_hides_no_text():
         assert html_text.parse(start + body)[1:] == html_text.parse(start + "</head>" + body)[1:]
 
 
+def blocks_of(page: str) -> list[str]:
+    return [words for _, words in html_text.parse(page)[1]]
+
+
+def test_quotes_open_a_value_only_after_an_equals_sign():
+    for tag in ("<p title=Bob's>", "<p title='a>b'>", '<p title = "a>b" \'>', "<p don't>", "<p a=''>",
+                '<p a="x"b=y/>'):
+        assert blocks_of(f"<h1>Head</h1>{tag}One.</p><p>It's \"two\".</p>") == [
+            "Head", "One.", 'It\'s "two".']
+
+
+def test_formulas_and_scripts_stay_inside_their_paragraph():
+    formula = "<math><msup><mi>x</mi><mn>2</mn></msup><annotation>x^2</annotation></math>"
+    page = f"<p>With {formula} and <svg><text>no</text></svg><script>if (a < b) '<p>'</script>more.</p>"
+    assert blocks_of(page) == ["With x2 and more."]
+
+
+def test_broken_pages_are_read_in_one_pass():
+    start = time.monotonic()
+    for part in ("<a ", "<! ", "<a b='", '<a b="c', "<b></i>", "<div>", "</p", "<!-- ", "<x =", "<"):
+        html_text.parse("<p>Text.</p>" + part * (300_000 // len(part)))
+    assert time.monotonic() - start < 30
+
+
 def test_equal_payloads_refer_to_the_smallest_key(spark):
     long = "x" * 100
     rows = [(3, long), (1, long), (2, long), (1, long), (5, "short"), (4, "short"), (None, long)]
