@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from lakewatch.llm.tables import stored
+
 # Most words the transducer holds. It decides speed and driver memory, not results.
 LEXICON_WORDS = 1 << 16
 # Characters encoded at once; longer texts are cut where a word ends for certain.
@@ -307,11 +309,23 @@ class Encoder:
 
 
 def frequent_words(documents: DataFrame, text: str, limit: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words of all documents, ties in word order."""
+    """The most frequent words of all documents, at most ``limit``.
+
+    A histogram of the counts tells from which count on words fit in, so that only
+    those come to the driver. Of words with one count, all are taken or none.
+    """
     words = documents.select(F.explode(F.regexp_extract_all(F.col(text), F.lit(WORDS), F.lit(0)))
                              .alias("word"))
-    return [r[0] for r in words.groupBy("word").count()
-            .orderBy(F.desc("count"), "word").limit(limit).select("word").collect()]
+    counted = stored(words.groupBy("word").count().filter("count > 1"), "word-counts")
+    least, taken = None, 0
+    for count, size in sorted(map(tuple, counted.groupBy("count").agg(
+            F.count(F.lit(1)).alias("size")).collect()), reverse=True):
+        taken += size
+        if taken > limit:
+            break
+        least = count
+    return [] if least is None else [
+        r[0] for r in counted.filter(F.col("count") >= least).select("word").collect()]
 
 
 _loaded: dict[str, Encoder] = {}

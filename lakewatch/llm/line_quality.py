@@ -142,7 +142,8 @@ def train_on(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     """Fit the model on at most ``most`` labelled documents.
 
     Rows without a key or label are left out. Features are made by the tasks;
-    only they come to the driver.
+    only they come to the driver. Without labelled documents every text scores a
+    half; where all have one label, texts like them score towards it.
     """
     chosen = (labels.filter(F.col(key).isNotNull() & F.col(label).isNotNull())
               .groupBy(key).agg(F.max(label).alias("label"))
@@ -157,8 +158,9 @@ def train_on(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     rows = (documents.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key)
             .select("text", F.col("label").cast("int").alias("label"))
             .mapInPandas(describe, "label int, lines int, features binary").toPandas())
-    if rows["label"].nunique() < 2:
-        raise ValueError("training needs documents of both labels")
+    if rows.empty:
+        size = document_features("")[0].shape[1]
+        return LineModel(np.zeros(size), np.ones(size), np.zeros((size + 1, 2)), np.zeros((2, 2)))
     flat = np.frombuffer(b"".join(rows["features"]), "<f4").astype(float)
     lengths = rows["lines"].to_numpy()
     return fit_line_model(flat.reshape(lengths.sum(), -1), lengths, rows["label"].to_numpy())

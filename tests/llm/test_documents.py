@@ -340,6 +340,22 @@ def test_line_quality_separates_junk_it_has_not_seen(spark):
     assert sum(right) / len(right) > 0.95
 
 
+def test_line_quality_without_labels_or_with_one(spark):
+    table = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    labels = table.select("doc_id", F.lit(1).alias("quality"))
+    for known, rows in ((labels.limit(0), 2), (labels, 2), (labels.limit(0), 0)):
+        model = line_quality.train_on(table.limit(rows), known)
+        scores = [r.score for r in line_quality.score_documents(table, model).collect()]
+        assert all(s > 0.5 for s in scores) if known is labels else scores == [0.5, 0.5]
+
+
+def test_frequent_words_come_by_whole_counts(spark):
+    text = " ".join(["a"] * 5 + ["b"] * 3 + ["c"] * 3 + ["d"] * 2)
+    table = spark.createDataFrame([(text,), (None,)], "text string")
+    for limit, words in ((0, []), (1, [" a"]), (2, [" a"]), (3, [" a", " b", " c"])):
+        assert sorted(bpe.frequent_words(table, "text", limit)) == words
+
+
 def test_tokenizers_of_another_kind_are_refused(tmp_path):
     with open(TOKENIZER, encoding="utf-8") as file:
         content = json.load(file)
