@@ -21,7 +21,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 LENGTH = 50
 ANCHOR_BYTES = 12
@@ -220,11 +219,11 @@ def extended_hashes(texts: list[bytes], places: np.ndarray) -> np.ndarray:
     return np.array(rows, np.uint64)
 
 
-def _chunks(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[bytes]]]:
     """Rows of a batch with their texts in bytes, a part of the batch at a time."""
     rows, texts, size = [], [], 0
-    for row, text in enumerate(batch["text"]):
-        data = (text or "").encode("utf-8")
+    for row, text in enumerate(batch.column("text").cast(pa.binary())):
+        data = text.as_py() or b""
         if len(data) >= LENGTH:
             rows.append(row)
             texts.append(data)
@@ -251,7 +250,7 @@ def _repeated_anchors(documents: DataFrame) -> np.ndarray:
     """Bit filter of the extended anchors that occur in two documents or more."""
     low = FILTER_BITS - GROUP_BITS
 
-    def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [np.zeros(0, np.uint64)]
             for rows, texts in _chunks(batch):
@@ -269,8 +268,9 @@ def _repeated_anchors(documents: DataFrame) -> np.ndarray:
             hashes = hashes[~left_out]
             groups = hashes >> np.uint32(32 - GROUP_BITS)
             cuts = np.searchsorted(groups, np.arange((1 << GROUP_BITS) + 1))
-            yield pd.DataFrame({"part": np.arange(1 << GROUP_BITS), "hashes": [
-                _pack(hashes[a:b]) for a, b in zip(cuts, cuts[1:])]})
+            yield pa.RecordBatch.from_pydict({
+                "part": np.arange(1 << GROUP_BITS, dtype=np.int32),
+                "hashes": [_pack(hashes[a:b]) for a, b in zip(cuts, cuts[1:])]})
 
     def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Rows arrive by part; whatever their number, only marks of a part are held."""
@@ -290,7 +290,7 @@ def _repeated_anchors(documents: DataFrame) -> np.ndarray:
         if part is not None:
             yield pd.DataFrame({"part": [part], "bits": [np.packbits(twice).tobytes()]})
 
-    parts = (documents.select("text").mapInPandas(emit, "part int, hashes binary")
+    parts = (documents.select("text").mapInArrow(emit, "part int, hashes binary")
              .repartition("part").sortWithinPartitions("part")
              .mapInPandas(repeated, "part int, bits binary").collect())
     bits = np.zeros((1 << GROUP_BITS, 1 << (low - 3)), np.uint8)
@@ -362,11 +362,10 @@ def cut_spans(text: str | None, spans: list[int]) -> tuple[bytes, int]:
     return b"".join(kept) + data[done:], runs
 
 
-@F.arrow_udf(StringType())
-def whole_characters(data: pa.Array) -> pa.Array:
-    """Bytes as text, without what a cut left of a character."""
-    return pa.array([None if value is None else value.decode("utf-8", "ignore")
-                     for value in data.to_pylist()], pa.string())
+def mended(data: bytes) -> str | None:
+    """The bytes as text without what a cut left of a character; None if it split none."""
+    text = data.decode("utf-8", "ignore")
+    return None if len(text.encode("utf-8")) == len(data) else text
 
 
 def _digest(key: str, text: str) -> Column:
@@ -380,8 +379,8 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id",
     """Remove every byte inside a 50-byte string that a document with a smaller key holds too.
 
     All rows and columns stay. ``kept_bytes`` (the remaining bytes, which a cut
-    inside a character can leave invalid), ``n_bytes``, ``n_removed`` and
-    ``n_spans`` are added. Strings are judged on the input and never cross
+    inside a character can leave invalid), ``kept_text`` (the whole characters among
+    them), ``n_bytes``, ``n_removed`` and ``n_spans`` are added. Strings are judged on the input and never cross
     documents. A row without a key counts as the last one; rows with equal keys
     do not affect each other. A null text has no bytes.
     """
@@ -391,7 +390,7 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id",
                               _digest(key, text).alias("digest"), F.col(text).alias("text"))
     repeated = spark.sparkContext.broadcast(_repeated_anchors(source))
 
-    def surround(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = repeated.value
         parts, held = [], 0
         for batch in batches:
@@ -412,18 +411,19 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id",
                 found = (after | before) & (high - low >= LENGTH)
                 hashes, owner, low, high = hashes[found], owner[found], low[found], high[found]
                 joined = b"".join(texts)
-                parts.append(pd.DataFrame({
+                parts.append(pa.RecordBatch.from_pydict({
                     "anchor": (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32),
-                    "key": batch["key"].to_numpy()[rows[owner]],
-                    "digest": batch["digest"].to_numpy()[rows[owner]],
-                    "place": low - edges[owner],
-                    "fragment": [joined[a:b] for a, b in zip(low.tolist(), high.tolist())]}))
+                    "key": batch.column("key").take(pa.array(rows[owner])),
+                    "digest": batch.column("digest").take(pa.array(rows[owner])),
+                    "place": (low - edges[owner]).astype(np.int32),
+                    "fragment": pa.array([joined[a:b] for a, b in zip(low.tolist(), high.tolist())],
+                                         pa.binary())}))
                 held += len(parts[-1])
                 if held >= SORTED_ROWS:
-                    yield pd.concat(parts).sort_values("anchor")
+                    yield from pa.Table.from_batches(parts).sort_by("anchor").to_batches()
                     parts, held = [], 0
         if parts:
-            yield pd.concat(parts).sort_values("anchor")
+            yield from pa.Table.from_batches(parts).sort_by("anchor").to_batches()
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -439,16 +439,17 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id",
         if rest is not None and len(rest):
             yield _repeats(rest)
 
-    fragments = source.mapInPandas(
+    fragments = source.mapInArrow(
         surround, "anchor int, key long, digest long, place int, fragment binary")
     spans = (fragments.repartition("anchor").sortWithinPartitions("anchor")
              .mapInPandas(search, "key long, digest long, span long")
              .groupBy("key", "digest").agg(F.collect_set("span").alias("spans")))
 
-    @F.pandas_udf("kept binary, runs long")
+    @F.pandas_udf("kept binary, runs long, mended string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = [cut_spans(t, [] if s is None else s.tolist()) for t, s in zip(texts, spans)]
-        return pd.DataFrame(rows, columns=["kept", "runs"])
+        return pd.DataFrame([(kept, runs, mended(kept) if runs else None) for kept, runs in rows],
+                            columns=["kept", "runs", "mended"])
 
     keyed = documents.withColumns({"__key": F.coalesce(F.col(key).cast("long"), F.lit(last)),
                                    "__digest": _digest(key, text)})
@@ -458,6 +459,7 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id",
     return (keyed.join(spans, ["__key", "__digest"], "left")
             .withColumn("__cut", cut(F.col(text), F.col("__spans")))
             .withColumns({"n_bytes": size, "kept_bytes": F.col("__cut.kept"),
+                          "kept_text": F.coalesce("__cut.mended", F.col("__cut.kept").cast("string")),
                           "n_removed": size - F.octet_length("__cut.kept"),
                           "n_spans": F.col("__cut.runs")})
             .drop("__key", "__digest", "__spans", "__cut"))
