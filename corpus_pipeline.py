@@ -14,7 +14,7 @@ from lakewatch.llm.line_dedup import drop_boilerplate_lines
 from lakewatch.llm.packing import cut_documents, pack_pieces
 from lakewatch.llm.quality_rules import apply_quality_rules
 from lakewatch.llm.simhash_dedup import find_near_duplicates
-from lakewatch.llm.suffix_dedup import remove_repeated_passages, whole_characters
+from lakewatch.llm.suffix_dedup import remove_repeated_passages
 from lakewatch.llm.tables import stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -59,7 +59,7 @@ def suffix_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     which nothing but white space is left are dropped.
     """
     cleaned = remove_repeated_passages(docs.select(*COLUMNS))
-    return _with_text(cleaned, whole_characters(F.col("kept_bytes"))).filter(F.trim("text") != "")
+    return _with_text(cleaned, F.col("kept_text")).filter(F.trim("text") != "")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
