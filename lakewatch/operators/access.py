@@ -380,19 +380,6 @@ def _history_side_json(roles: Column, rep: Column, present: Column) -> Column:
     return F.when(present == 1, F.to_json(body, {"ignoreNullFields": "false"}))
 
 
-def accesshistory_rows(access_snapshot: DataFrame, environment: str, as_of: datetime,
-                        current_ts: datetime | None = None) -> DataFrame:
-    """The changes between the two latest captures in the 15-column history layout.
-
-    Capture columns come from the newer side, or the older one for REMOVED;
-    ``role`` is that side's sorted roles joined by commas.
-    """
-    newer, older = capture_times(access_snapshot, environment, as_of, current_ts)
-    if newer is None:
-        return access_snapshot.sparkSession.createDataFrame([], schemas.ACCESS_HISTORY)
-    return history_rows_between(access_snapshot, environment, newer, older)
-
-
 def history_rows_at(access_snapshot: DataFrame, current_ts: datetime,
                     environments: Sequence[str] | None = None) -> DataFrame:
     """The history rows of every environment's capture at one time, in one plan.

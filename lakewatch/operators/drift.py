@@ -188,8 +188,8 @@ def comparison_summary(pairs: DataFrame, paired: DataFrame, bronze: DataFrame) -
         "left_rows", "right_rows", "all_match")
 
 
-def comparison_documents(pairs: DataFrame, paired: DataFrame, bronze: DataFrame) -> DataFrame:
-    """One document per pair: counts, sorted exclusive field lists and type differences.
+def comparison_documents(summary: DataFrame, paired: DataFrame) -> DataFrame:
+    """One document per pair of ``compare_tables``: counts, exclusive fields and type differences.
 
     Field lists are bounded by the width of one table's schema.
     """
@@ -203,7 +203,7 @@ def comparison_documents(pairs: DataFrame, paired: DataFrame, bronze: DataFrame)
             F.struct("field_path", "left_type", "right_type")))).alias("type_differences"))
     empty_paths = F.array().cast("array<string>")
     empty_diffs = F.array().cast("array<struct<field_path:string,left_type:string,right_type:string>>")
-    return (compare_tables(pairs, paired, bronze).join(lists, "pair_id", "left")
+    return (summary.join(lists, "pair_id", "left")
             .select("pair_id", "left_ref", "right_ref", "left_fields", "right_fields", "common",
                     "only_left", "only_right", "retyped",
                     F.coalesce("only_left_fields", empty_paths).alias("only_left_fields"),
@@ -241,3 +241,31 @@ def compare_table_records(pairs: DataFrame, bronze: DataFrame,
     difference = (F.when(~F.col("right"), "ONLY_LEFT").when(~F.col("left"), "ONLY_RIGHT")
                   .otherwise("CHANGED"))
     return records.filter("differs").select("pair_id", "record_id", difference.alias("difference"))
+
+
+def fleet_schema_drift(table_schemas: DataFrame) -> DataFrame:
+    """Fields in which a table departs from most projects' copies of the same table.
+
+    A field is standard if more than half of the copies have it; its standard type
+    is the most frequent one, the first in letter order among equals.
+    """
+    kind = F.expr("substring(table_ref, locate('.', table_ref) + 1)")
+    tables = table_schemas.filter("schema_json is not null").select("table_ref", kind.alias("kind"))
+    copies = tables.groupBy("kind").agg(F.count(F.lit(1)).alias("copies"))
+    fields = flatten_schemas(table_schemas).withColumn("kind", kind)
+    types = fields.groupBy("kind", "field_path", "field_type").agg(F.count(F.lit(1)).alias("n"))
+    usual = (types.groupBy("kind", "field_path")
+             .agg(F.sum("n").alias("copies_with_field"),
+                  F.min(F.struct((-F.col("n")).alias("rank"), "field_type")).alias("most"))
+             .join(copies, "kind")
+             .withColumn("standard_type", F.when(F.col("copies_with_field") * 2 > F.col("copies"),
+                                                 F.col("most.field_type"))).drop("most"))
+    present = fields.join(usual, ["kind", "field_path"]).withColumn(
+        "difference", F.when(F.col("standard_type").isNull(), "EXTRA")
+        .when(F.col("standard_type") != F.col("field_type"), "RETYPED")).filter("difference is not null")
+    missing = (tables.join(usual.filter("standard_type is not null"), "kind")
+               .join(fields, ["table_ref", "field_path"], "left_anti")
+               .withColumns({"difference": F.lit("MISSING"), "field_type": F.lit(None).cast("string")}))
+    columns = ["table_ref", "field_path", "difference", "field_type", "standard_type",
+               "copies_with_field", "copies"]
+    return present.select(*columns).unionByName(missing.select(*columns))

@@ -464,3 +464,39 @@ def load_outages(grid: DataFrame, bronze: DataFrame, as_of: datetime, days: int
     return (grid.join(gaps.filter(F.col("gap") >= micros), ["company_project_id", "table_name"])
             .select("company_id", "company_name", "company_project_id", "table_name", "last_load",
                     "next_load", F.floor(F.col("gap") / 3_600_000_000).alias("outage_hours")))
+
+
+def shared_outages(grid: DataFrame, bronze: DataFrame, as_of: datetime,
+                   share: float = 0.5) -> DataFrame:
+    """Periods in which at least ``share`` of a table's companies, and two, had a load outage.
+
+    Starts and ends of outages are added up in order of time. Outages are few
+    compared with loads, which are reduced before anything is put in order.
+    """
+    loaded = bronze.filter(F.col("_etl_synced") <= ts_lit(as_of)).select(
+        F.col("project_id").alias("company_project_id"), "table_name").distinct()
+    companies = (grid.join(loaded, ["company_project_id", "table_name"], "left_semi")
+                 .groupBy("table_name").agg(F.count_distinct("company_id").alias("companies")))
+    outages = load_outages(grid, bronze, as_of).select(
+        "table_name", "company_id", "last_load", "next_load").distinct()
+    changes = outages.select("table_name", F.inline(F.array(
+        F.struct(F.col("last_load").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("next_load").alias("at"), F.lit(-1).alias("change"))))).filter("at is not null")
+    order = Window.partitionBy("table_name").orderBy("at")
+    needed = F.greatest(F.lit(2), F.col("companies") * F.lit(share))
+    levels = (changes.groupBy("table_name", "at").agg(F.sum("change").alias("change"))
+              .withColumn("hit", F.sum("change").over(order)).join(companies, "table_name")
+              .withColumn("shared", F.col("hit") >= needed)
+              .withColumn("turns", F.col("shared") != F.coalesce(F.lag("shared").over(order),
+                                                                 F.lit(False)))
+              .withColumn("period", F.sum(F.col("turns").cast("int")).over(order)))
+    spans = levels.groupBy("table_name", "period", "shared", "companies").agg(
+        F.min("at").alias("started_at"), F.max("hit").alias("peak")).withColumn(
+        "ended_at", F.lead("started_at").over(Window.partitionBy("table_name").orderBy("period")))
+    periods = spans.filter("shared")
+    during = ((F.col("ended_at").isNull() | (F.col("last_load") < F.col("ended_at")))
+              & (F.col("next_load").isNull() | (F.col("next_load") > F.col("started_at"))))
+    return (periods.join(outages, "table_name").filter(during)
+            .groupBy("table_name", "started_at", "ended_at", "peak", "companies")
+            .agg(F.count_distinct("company_id").alias("companies_hit"))
+            .select("table_name", "started_at", "ended_at", "companies_hit", "peak", "companies"))

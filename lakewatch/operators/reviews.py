@@ -65,12 +65,20 @@ def revoked_grants(access_snapshot: DataFrame, as_of: datetime) -> DataFrame:
 
 def calls_after_revocation(access_snapshot: DataFrame, audit_log: DataFrame,
                            as_of: datetime) -> DataFrame:
-    """Successful calls on a dataset while the caller's grant there was revoked."""
-    calls = audit_log.filter((F.col("serviceName") == audit.AUDITED_SERVICE) & audit.succeeded()
-                             & (F.col("timestamp") <= ts_lit(as_of))).select(
-        audit.ref_project().alias("source_project_id"), audit.ref_dataset().alias("dataset_id"),
-        _caller(audit.principal()), "insert_id", "timestamp")
+    """Successful calls on a dataset while the caller's grant there was revoked.
+
+    Calls before the first revocation, and those of callers who never lost a
+    grant, are left out before the join; repeated deliveries count once.
+    """
     revoked = revoked_grants(access_snapshot, as_of)
+    first = revoked.agg(F.unix_micros(F.min("revoked_at"))).first()[0]
+    since = F.timestamp_micros(F.lit(first).cast("long"))
+    calls = (audit_log.filter((F.col("serviceName") == audit.AUDITED_SERVICE) & audit.succeeded()
+                              & (F.col("timestamp") >= since) & (F.col("timestamp") <= ts_lit(as_of)))
+             .select(audit.ref_project().alias("source_project_id"),
+                     audit.ref_dataset().alias("dataset_id"), _caller(audit.principal()),
+                     "insert_id", "timestamp")
+             .join(revoked, [*DATASET, "principal_email"], "left_semi").distinct())
     during = (F.col("timestamp") >= F.col("revoked_at")) & (
         F.col("restored_at").isNull() | (F.col("timestamp") < F.col("restored_at")))
     return (revoked.join(calls, [*DATASET, "principal_email"]).filter(during)
@@ -181,3 +189,74 @@ def learned_access_anomalies(audit_log: DataFrame, as_of: datetime, days: int =
                        + sigma * F.greatest("deviation", F.lit(0.05))))
             .select("principal_email", F.col("day").alias("activity_date"), "trait", "calls",
                     "score", "usual_score", "deviation", "learned_days"))
+
+
+def access_sessions(audit_log: DataFrame, as_of: datetime, days: int = 30,
+                    pause_minutes: int = 30) -> DataFrame:
+    """Each principal's audited calls, grouped into sittings without a pause that long.
+
+    Calls in one time slot as long as the pause always belong together. They are
+    reduced to one row per principal and slot first, so that even the busiest
+    account leaves few rows to be put in order.
+    """
+    micros = pause_minutes * 60_000_000
+    calls = (audit.audit_window(audit_log, as_of, days)
+             .filter(F.col("principal_email").isNotNull() & (F.col("timestamp") <= ts_lit(as_of)))
+             .dropDuplicates(["insert_id"]))
+    dataset = F.when(F.col("project_id").isNotNull() & F.col("dataset_id").isNotNull(),
+                     F.struct("project_id", "dataset_id"))
+    slots = (calls.groupBy(_caller(F.col("principal_email")),
+                           F.floor(F.unix_micros("timestamp") / micros).alias("slot"))
+             .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
+                  F.count(F.lit(1)).alias("calls"), F.count("status_code").alias("failed"),
+                  F.collect_set(dataset).alias("datasets"),
+                  F.collect_set("project_id").alias("projects")))
+    order = Window.partitionBy("principal_email").orderBy("slot")
+    rest = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
+    numbered = slots.withColumn("starts", F.coalesce(rest >= micros, F.lit(True)).cast("int")) \
+        .withColumn("session", F.sum("starts").over(order))
+
+    def distinct_items(name: str) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(name)))).cast("long").alias(name)
+
+    return numbered.groupBy("principal_email", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+        F.sum("calls").alias("calls"), F.sum("failed").alias("failed_calls"),
+        distinct_items("datasets"), distinct_items("projects")).drop("session")
+
+
+def role_at_call(access_snapshot: DataFrame, audit_log: DataFrame, as_of: datetime) -> DataFrame:
+    """Every successful call with the roles that its caller held on the dataset at that time.
+
+    A captured grant holds until its environment's next capture. All grants of one
+    user on one dataset form one row with their periods, so that a call meets one
+    row however many captures there are.
+    """
+    rows = access_snapshot.filter(F.col("snapshot_timestamp") <= ts_lit(as_of))
+    captures = rows.select("environment", "snapshot_timestamp").distinct().withColumns({
+        "until": F.lead("snapshot_timestamp").over(
+            Window.partitionBy("environment").orderBy("snapshot_timestamp")),
+        "first": F.min("snapshot_timestamp").over(Window.partitionBy("environment"))})
+    dated = rows.join(captures, ["environment", "snapshot_timestamp"]).withColumnRenamed(
+        "source_project_id", "project_id")
+    known = dated.groupBy("project_id", "dataset_id").agg(F.min("first").alias("known_from"))
+    grants = (dated.filter(F.col("principal_type") == "USER")
+              .groupBy("project_id", "dataset_id", F.lower("principal_email").alias("who"))
+              .agg(F.collect_set(F.struct("snapshot_timestamp", "until", "role")).alias("periods")))
+    calls = (audit_log.filter((F.col("serviceName") == audit.AUDITED_SERVICE) & audit.succeeded()
+                              & (F.col("timestamp") <= ts_lit(as_of)) & audit.principal().isNotNull()
+                              & audit.ref_project().isNotNull() & audit.ref_dataset().isNotNull())
+             .select("insert_id", "timestamp", audit.principal().alias("principal_email"),
+                     audit.method().alias("method"), audit.ref_project().alias("project_id"),
+                     audit.ref_dataset().alias("dataset_id"))
+             .dropDuplicates(["insert_id"]).withColumn("who", F.lower("principal_email")))
+    held = F.coalesce(F.filter("periods", lambda p: (p["snapshot_timestamp"] <= F.col("timestamp")) & (
+        p["until"].isNull() | (F.col("timestamp") < p["until"]))),
+        F.array().cast("array<struct<snapshot_timestamp:timestamp,until:timestamp,role:string>>"))
+    standing = (F.when(F.coalesce(F.col("timestamp") < F.col("known_from"), F.lit(True)), "UNKNOWN")
+                .when(F.size("held") > 0, "GRANTED").otherwise("NOT_GRANTED"))
+    return (calls.join(known, ["project_id", "dataset_id"], "left")
+            .join(grants, ["project_id", "dataset_id", "who"], "left").withColumn("held", held)
+            .select("insert_id", "timestamp", "principal_email", "method", "project_id",
+                    "dataset_id", standing.alias("standing"),
+                    F.array_sort(F.array_distinct(F.array_compact(F.col("held.role")))).alias("roles")))

@@ -129,12 +129,11 @@ ROW_COUNT_DIFF_SQL = ROW_COUNTS_SQL
 def compare_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Compare every listed pair and export a CSV and a JSON document per pair."""
     pairs, paired = _paired(spark, root)
-    bronze = _bronze(spark, root)
     out = target or new_run_dir(spark, "compare_tables")
-    ops.compare_tables(pairs, paired, bronze).write.parquet(f"{out}/summary")
+    ops.compare_tables(pairs, paired, _bronze(spark, root)).write.parquet(f"{out}/summary")
     summary = spark.read.parquet(f"{out}/summary")
     exports.export_comparison_csv(summary, f"{out}/csv")
-    exports.export_comparison_json(ops.comparison_documents(pairs, paired, bronze), f"{out}/json")
+    exports.export_comparison_json(ops.comparison_documents(summary, paired), f"{out}/json")
     return summary
 
 
@@ -197,8 +196,8 @@ def export_comparison_json(spark: SparkSession, root: str, target: str | None =
     """Write one JSON document per compared pair and read the documents back."""
     pairs, paired = _paired(spark, root)
     path = f"{target or new_run_dir(spark, 'comparison_json')}/json"
-    exports.export_comparison_json(
-        ops.comparison_documents(pairs, paired, _bronze(spark, root)), path)
+    summary = ops.compare_tables(pairs, paired, _bronze(spark, root))
+    exports.export_comparison_json(ops.comparison_documents(summary, paired), path)
     return exports.read_comparison_json(spark, path)
 
 
@@ -238,3 +237,29 @@ SELECT pair_id, record_id,
 FROM l FULL JOIN g USING (pair_id, record_id)
 WHERE l.content IS DISTINCT FROM g.content
 """
+
+
+def fleet_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Fields in which a table departs from most projects' copies of it."""
+    return ops.fleet_schema_drift(*load(spark, root, "table_schemas"))
+
+
+FLEET_SCHEMA_DRIFT_SQL = f"""
+WITH t AS (SELECT table_ref, substr(table_ref, position('.' IN table_ref) + 1) AS kind
+           FROM table_schemas WHERE schema_json IS NOT NULL),
+n AS (SELECT kind, count(*) AS copies FROM t GROUP BY kind),
+f AS (SELECT t.kind, x.* FROM ({FLATTEN_SCHEMAS_SQL}) x JOIN t USING (table_ref)),
+u AS (SELECT kind, field_path, count(*) AS copies_with_field, copies,
+             (SELECT field_type FROM f g WHERE g.kind = f.kind AND g.field_path = f.field_path
+              GROUP BY field_type ORDER BY count(*) DESC, field_type LIMIT 1) AS usual
+      FROM f JOIN n USING (kind) GROUP BY ALL)
+SELECT t.table_ref, u.field_path,
+       CASE WHEN f.field_path IS NULL THEN 'MISSING' WHEN 2 * copies_with_field <= copies THEN 'EXTRA'
+            ELSE 'RETYPED' END AS difference,
+       f.field_type, CASE WHEN 2 * copies_with_field > copies THEN usual END AS standard_type,
+       copies_with_field, copies
+FROM t JOIN u USING (kind)
+LEFT JOIN f ON f.table_ref = t.table_ref AND f.field_path = u.field_path
+WHERE (f.field_path IS NULL AND 2 * copies_with_field > copies)
+   OR (f.field_path IS NOT NULL AND (2 * copies_with_field <= copies OR f.field_type <> usual))
+"""

@@ -549,3 +549,34 @@ FROM ({GRID_SQL}) g
 JOIN gaps ON gaps.project_id = g.company_project_id AND gaps.table_name = g.table_name
 WHERE gap >= 172800000000
 """
+
+
+def shared_outages(spark: SparkSession, root: str, environment: str = DEFAULT_ENVIRONMENT,
+                   as_of: datetime = DEFAULT_AS_OF, share: float = 0.5) -> DataFrame:
+    """Periods in which many companies' loads of one table were out at once."""
+    companies, table_metadata = load(spark, root, "companies", "table_metadata")
+    grid = registry.expected_grid(companies, table_metadata, environment)
+    return ops.shared_outages(grid, _bronze(spark, root), as_of, share)
+
+
+SHARED_OUTAGES_SQL = f"""
+WITH o AS (SELECT DISTINCT table_name, company_id, last_load, next_load FROM ({LOAD_OUTAGES_SQL})),
+c AS (SELECT g.table_name, count(DISTINCT company_id) AS companies FROM ({GRID_SQL}) g
+      JOIN bronze_rows b ON b.project_id = g.company_project_id AND b.table_name = g.table_name
+       AND _etl_synced <= {AS_OF_SQL} GROUP BY ALL),
+m AS (SELECT table_name, last_load AS moment FROM o
+      UNION SELECT table_name, next_load FROM o WHERE next_load IS NOT NULL),
+hit AS (SELECT table_name, moment, companies,
+               (SELECT count(*) FROM o WHERE o.table_name = m.table_name AND last_load <= moment
+                  AND (next_load IS NULL OR next_load > moment)) AS n
+        FROM m JOIN c USING (table_name)),
+p AS (SELECT *, (SELECT min(moment) FROM hit e WHERE e.table_name = h.table_name
+                   AND e.moment > h.moment AND (e.n < 2 OR e.n < 0.5 * companies)) AS ended_at
+      FROM hit h WHERE n >= 2 AND n >= 0.5 * companies)
+SELECT table_name, min(moment) AS started_at, ended_at,
+       (SELECT count(DISTINCT company_id) FROM o WHERE o.table_name = p.table_name
+          AND (ended_at IS NULL OR last_load < ended_at)
+          AND (next_load IS NULL OR next_load > min(p.moment))) AS companies_hit,
+       max(n) AS peak, companies
+FROM p GROUP BY table_name, ended_at, companies
+"""

@@ -17,7 +17,7 @@ from lakewatch.plans.access import (
 )
 from lakewatch.plans.common import AS_OF_SQL, AUDITED_SERVICE, DEFAULT_AS_OF, load
 from lakewatch.session import new_run_dir
-from lakewatch.sinks import append_partitioned, create_database
+from lakewatch.sinks import append_missing, append_partitioned, create_database
 
 ALERTS = T.StructType([
     T.StructField("alert_date", T.DateType()), T.StructField("as_of", T.TimestampType()),
@@ -139,3 +139,77 @@ def learned_access_anomalies(spark: SparkSession, root: str, as_of: datetime = D
                              days: int = 7) -> DataFrame:
     """Recent days on which a principal departs from its learned habits."""
     return ops.learned_access_anomalies(*load(spark, root, "audit_log"), as_of, days)
+
+
+def access_sessions(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, days: int = 30,
+                    pause_minutes: int = 30) -> DataFrame:
+    """Each principal's audited calls grouped into sittings."""
+    return ops.access_sessions(*load(spark, root, "audit_log"), as_of, days, pause_minutes)
+
+
+ACCESS_SESSIONS_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT insert_id, lower(protoPayload.authenticationInfo.principalEmail) AS who,
+         "timestamp" AS made, protoPayload.status.code AS code, referenced_dataset.project_id AS p,
+         referenced_dataset.dataset_id AS d
+  FROM audit_log
+  WHERE serviceName = '{AUDITED_SERVICE}' AND "timestamp" <= {AS_OF_SQL}
+    AND "timestamp" >= {AS_OF_SQL} - INTERVAL 30 DAY
+    AND protoPayload.authenticationInfo.principalEmail IS NOT NULL),
+s AS (SELECT *, coalesce(made - lag(made) OVER w >= INTERVAL 30 MINUTE, true) AS starts
+      FROM c WINDOW w AS (PARTITION BY who ORDER BY made)),
+n AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY who ORDER BY made
+                                                     ROWS UNBOUNDED PRECEDING) AS session FROM s)
+SELECT who AS principal_email, min(made) AS session_start, max(made) AS session_end, count(*) AS calls,
+       count(code) AS failed_calls,
+       count(DISTINCT (p, d)) FILTER (WHERE p IS NOT NULL AND d IS NOT NULL) AS datasets,
+       count(DISTINCT p) AS projects
+FROM n GROUP BY who, session
+"""
+
+CALL_TRAIL = T.StructType([
+    T.StructField("insert_id", T.StringType()), T.StructField("timestamp", T.TimestampType()),
+    *[T.StructField(name, T.StringType()) for name in (
+        "principal_email", "method", "project_id", "dataset_id", "standing")],
+    T.StructField("roles", T.ArrayType(T.StringType())), T.StructField("call_date", T.DateType())])
+
+
+def role_at_call(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                 target: str | None = None) -> DataFrame:
+    """Every successful call up to ``as_of`` with the roles its caller held at the time.
+
+    The trail is kept in ``<target>/role_at_call`` by call date; a rerun stores no
+    call twice.
+    """
+    trail = ops.role_at_call(*load(spark, root, "access_snapshot", "audit_log"), as_of)
+    database = target or new_run_dir(spark, "warehouse")
+    create_database(spark, database)
+    stored = append_missing(spark, trail.withColumn("call_date", F.to_date("timestamp")),
+                            f"{database}/role_at_call", CALL_TRAIL, "call_date", "insert_id")
+    return stored.filter(F.col("timestamp") <= ts_lit(as_of)).drop("call_date")
+
+
+ROLE_AT_CALL_SQL = f"""
+WITH s AS (SELECT * FROM access_snapshot WHERE snapshot_timestamp <= {AS_OF_SQL}),
+t AS (SELECT DISTINCT environment, snapshot_timestamp AS at FROM s),
+c AS (SELECT DISTINCT insert_id, "timestamp", protoPayload.authenticationInfo.principalEmail AS who,
+             protoPayload.methodName AS method, referenced_dataset.project_id AS p,
+             referenced_dataset.dataset_id AS d
+      FROM audit_log
+      WHERE serviceName = '{AUDITED_SERVICE}' AND protoPayload.status.code IS NULL
+        AND "timestamp" <= {AS_OF_SQL} AND who IS NOT NULL AND p IS NOT NULL AND d IS NOT NULL),
+e AS (SELECT DISTINCT environment, source_project_id AS p, dataset_id AS d FROM s),
+k AS (SELECT insert_id, e.environment, max(t.at) AS at
+      FROM c JOIN e USING (p, d) JOIN t ON t.environment = e.environment AND t.at <= c."timestamp"
+      GROUP BY ALL)
+SELECT c.insert_id, c."timestamp", who AS principal_email, method, p AS project_id, d AS dataset_id,
+       CASE WHEN count(k.at) = 0 THEN 'UNKNOWN' WHEN count(s.principal_email) > 0 THEN 'GRANTED'
+            ELSE 'NOT_GRANTED' END AS standing,
+       coalesce(list_sort(list(DISTINCT s.role) FILTER (WHERE s.role IS NOT NULL)),
+                CAST([] AS VARCHAR[])) AS roles
+FROM c LEFT JOIN k USING (insert_id)
+LEFT JOIN s ON s.environment = k.environment AND s.snapshot_timestamp = k.at
+ AND s.source_project_id = p AND s.dataset_id = d AND s.principal_type = 'USER'
+ AND lower(s.principal_email) = lower(who)
+GROUP BY ALL
+"""

@@ -1,9 +1,9 @@
 """Writers: day-partitioned append tables, versioned tables and report exports."""
 
 from lakewatch.sinks.tables import (
-    append_partitioned, create_database, create_table_if_absent, latest_version, overwrite_partitions, path_exists, read_table, read_version,
+    append_missing, append_partitioned, create_database, create_table_if_absent, latest_version, overwrite_partitions, path_exists, read_table, read_version,
     require_not_null, write_version,
 )
 
-__all__ = ["append_partitioned", "create_database", "create_table_if_absent", "latest_version", "overwrite_partitions", "path_exists", "read_table",
+__all__ = ["append_missing", "append_partitioned", "create_database", "create_table_if_absent", "latest_version", "overwrite_partitions", "path_exists", "read_table",
            "read_version", "require_not_null", "write_version"]

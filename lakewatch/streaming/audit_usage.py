@@ -19,6 +19,7 @@ from lakewatch.operators import audit
 from lakewatch.sinks.tables import path_exists
 from lakewatch.streaming.last_sync import stream_table
 
+FILE_CALLS = 5_000_000
 CALL_KEY = ["usage_date", "project_id", "dataset_id", "insert_id"]
 CALLS_SCHEMA = T.StructType([
     T.StructField("project_id", T.StringType()), T.StructField("dataset_id", T.StringType()),
@@ -38,16 +39,26 @@ def audited_calls(audit_log: DataFrame, service: str = audit.AUDITED_SERVICE) ->
 def store_calls(calls: DataFrame, output: str, batch_id: int) -> None:
     """Write the calls that no earlier batch stored, under the batch's own folder.
 
-    Only the days of the new calls are read for that check.
+    Only the days of the new calls are read for that check. Each day gets one file,
+    and one more for every ``FILE_CALLS`` calls of the batch.
     """
-    fresh = calls.distinct()
-    if path_exists(calls.sparkSession, output):
+    fresh = calls.distinct().persist()
+    try:
+        _store_fresh(fresh, output, batch_id)
+    finally:
+        fresh.unpersist()
+
+
+def _store_fresh(fresh: DataFrame, output: str, batch_id: int) -> None:
+    spark, files = fresh.sparkSession, fresh.count() // FILE_CALLS + 1
+    if path_exists(spark, output):
         days = fresh.select("usage_date").distinct()
-        known = (_stored(calls.sparkSession, output).filter(F.col("batch") < batch_id)
+        known = (_stored(spark, output).filter(F.col("batch") < batch_id)
                  .join(days, "usage_date", "left_semi").select(*CALL_KEY))
         same = [fresh[name].eqNullSafe(known[name]) for name in CALL_KEY]
         fresh = fresh.join(known, same, "left_anti")
-    fresh.write.mode("overwrite").partitionBy("usage_date").parquet(f"{output}/batch={batch_id}")
+    spread = fresh.repartition("usage_date", F.pmod(F.xxhash64("insert_id"), F.lit(files)))
+    spread.write.mode("overwrite").partitionBy("usage_date").parquet(f"{output}/batch={batch_id}")
 
 
 def _stored(spark: SparkSession, output: str) -> DataFrame:
