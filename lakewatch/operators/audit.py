@@ -10,9 +10,11 @@ that makes a large share of all calls never concentrates raw rows in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from fractions import Fraction
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -388,3 +390,63 @@ def audit_delivery_health(audit_log: DataFrame, as_of: datetime, days: int = 30,
                  F.sum("late").alias("late_deliveries"),
                  (F.max("max_lag") / F.lit(1_000_000.0)).alias("max_lag_seconds"))
             .orderBy("event_date"))
+
+
+def level_changes(counts: np.ndarray, least: int = 7, price: float = 0.1) -> list[int]:
+    """Where the cheapest split of a series into periods of at least ``least`` values changes period.
+
+    A split costs the squared distances to the periods' means and, per further
+    period, the share ``price`` of the distances to the mean of the whole series. Of equally
+    cheap splits one with the fewest periods is taken.
+    """
+    size = len(counts)
+    sums = np.concatenate([[0.0], np.cumsum(counts)])
+    squares = np.concatenate([[0.0], np.cumsum(np.square(counts, dtype=float))])
+
+    def spread(start, stop):
+        return squares[stop] - squares[start] - (sums[stop] - sums[start]) ** 2 / (stop - start)
+
+    whole = spread(0, size)
+    cost, periods, before = np.full(size + 1, np.inf), np.zeros(size + 1, int), np.zeros(size + 1, int)
+    cost[0] = -price * whole
+    for stop in range(least, size + 1):
+        starts = np.arange(0, stop - least + 1)
+        total = cost[starts] + spread(starts, stop) + price * whole
+        cheapest = np.flatnonzero(total <= total.min() + 1e-9 * (whole + 1))
+        start = cheapest[np.argmin(periods[cheapest])]
+        cost[stop], periods[stop], before[stop] = total[start], periods[start] + 1, start
+    cuts, at = [], before[size]
+    while at > 0:
+        cuts.append(int(at))
+        at = before[at]
+    return cuts[::-1]
+
+
+def usage_change_points(audit_log: DataFrame, as_of: datetime, days: int = 90) -> DataFrame:
+    """Days on which the daily calls of a dataset changed their level.
+
+    Calls are counted per day first, so a dataset's series has ``days`` values however
+    many calls it gets. Days without calls count as zero.
+    """
+    first = day_start(as_of, days).date()
+    daily = (audit_calls(audit_log, as_of, days, success_only=True)
+             .filter((F.col("timestamp") < ts_lit(day_start(as_of)))
+                     & ref_project().isNotNull() & ref_dataset().isNotNull())
+             .groupBy(ref_project().alias("project_id"), ref_dataset().alias("dataset_id"),
+                      F.datediff(utc_date(F.col("timestamp")), F.lit(first)).alias("day"))
+             .agg(F.count_distinct("insert_id").alias("calls")))
+
+    def changes(series: pd.DataFrame) -> pd.DataFrame:
+        counts = np.zeros(days)
+        counts[series["day"].to_numpy()] = series["calls"].to_numpy()
+        edges = [0, *level_changes(counts), days]
+        means = [float(counts[a:b].mean()) for a, b in zip(edges, edges[1:])]
+        return pd.DataFrame(
+            [(series["project_id"].iloc[0], series["dataset_id"].iloc[0],
+              first + timedelta(days=at), old, new)
+             for at, old, new in zip(edges[1:-1], means, means[1:])],
+            columns=["project_id", "dataset_id", "changed_on", "mean_before", "mean_after"])
+
+    return daily.groupBy("project_id", "dataset_id").applyInPandas(
+        changes, "project_id string, dataset_id string, changed_on date, mean_before double, "
+                 "mean_after double")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -500,3 +501,34 @@ def shared_outages(grid: DataFrame, bronze: DataFrame, as_of: datetime,
             .groupBy("table_name", "started_at", "ended_at", "peak", "companies")
             .agg(F.count_distinct("company_id").alias("companies_hit"))
             .select("table_name", "started_at", "ended_at", "companies_hit", "peak", "companies"))
+
+
+def late_loads_by_rhythm(grid: DataFrame, bronze: DataFrame, as_of: datetime, share: float = 0.95,
+                         run_minutes: int = 10) -> DataFrame:
+    """Cells that wait longer for a load than ``share`` of their own gaps between loads lasted.
+
+    Gaps shorter than ``run_minutes`` lie within one load run. Loads are therefore
+    reduced to the first and last of each such span before they are put in order.
+    """
+    micros, stamp = run_minutes * 60_000_000, F.col("_etl_synced")
+    cell = ["company_project_id", "table_name"]
+    spans = (bronze.filter(stamp <= ts_lit(as_of))
+             .groupBy(F.col("project_id").alias("company_project_id"), "table_name",
+                      F.floor(F.unix_micros(stamp) / micros).alias("span"))
+             .agg(F.min(stamp).alias("first"), F.max(stamp).alias("last")))
+    order = Window.partitionBy(*cell).orderBy("span")
+    gap = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
+    rhythm = (spans.withColumn("gap", gap).groupBy(*cell)
+              .agg(F.max("last").alias("last_load"),
+                   F.sort_array(F.collect_list(F.when(F.col("gap") >= micros, F.col("gap"))))
+                   .alias("sorted")).filter(F.size("sorted") > 0))
+    place = F.ceil(F.lit(Decimal(str(share))) * F.size("sorted")).cast("int")
+    waiting = F.unix_micros(ts_lit(as_of)) - F.unix_micros("last_load")
+    late = rhythm.withColumns({
+        "usual": F.element_at("sorted", F.greatest(F.lit(1), place)), "waiting": waiting,
+    }).filter("waiting > usual")
+    return grid.distinct().join(late, cell).select(
+        "company_id", "company_name", *cell, "last_load",
+        F.floor(F.col("waiting") / 1_000_000).alias("waiting_seconds"),
+        F.floor(F.col("usual") / 1_000_000).alias("usual_gap_seconds"),
+        F.size("sorted").cast("long").alias("gaps"))

@@ -260,3 +260,35 @@ def role_at_call(access_snapshot: DataFrame, audit_log: DataFrame, as_of: dateti
             .select("insert_id", "timestamp", "principal_email", "method", "project_id",
                     "dataset_id", standing.alias("standing"),
                     F.array_sort(F.array_distinct(F.array_compact(F.col("held.role")))).alias("roles")))
+
+
+CHANGING_METHODS = ("datasets.patch", "datasets.update")
+
+
+def access_change_authors(access_snapshot: DataFrame, audit_log: DataFrame,
+                          as_of: datetime) -> DataFrame:
+    """Callers who altered a dataset's permissions between the captures that show a grant's change.
+
+    A change that no audited call explains stays, without an author.
+    """
+    earlier = (access_snapshot.filter(F.col("snapshot_timestamp") <= ts_lit(as_of))
+               .select("environment", "snapshot_timestamp").distinct()
+               .withColumn("previous", F.lag("snapshot_timestamp").over(
+                   Window.partitionBy("environment").orderBy("snapshot_timestamp"))))
+    change = ["environment", "snapshot_timestamp", *DATASET, "principal_email", "change_type"]
+    changes = (access.backfill_access_history(access_snapshot, as_of).select(*change)
+               .join(earlier.filter("previous is not null"), ["environment", "snapshot_timestamp"]))
+    calls = (audit_log.filter((F.col("serviceName") == audit.AUDITED_SERVICE) & audit.succeeded()
+                              & audit.method().isin(*CHANGING_METHODS))
+             .select(audit.ref_project().alias("source_project_id"),
+                     audit.ref_dataset().alias("dataset_id"),
+                     F.lower(audit.principal()).alias("changed_by"), "insert_id",
+                     F.col("timestamp").alias("called_at")).distinct())
+    between = [changes[name] == calls[name] for name in DATASET] + [
+        calls["called_at"] > changes["previous"], calls["called_at"] <= changes["snapshot_timestamp"]]
+    return (changes.join(calls, between, "left")
+            .groupBy(*[changes[name] for name in change], "changed_by")
+            .agg(F.count_distinct("insert_id").alias("calls"), F.max("called_at").alias("last_call"))
+            .withColumn("own_access", F.coalesce(
+                F.col("changed_by") == F.lower("principal_email"), F.lit(False)))
+            .select(*change, "changed_by", "calls", "last_call", "own_access"))

@@ -341,3 +341,9 @@ WHERE serviceName = '{AUDITED_SERVICE}' AND protoPayload.status.code IS NULL
   AND referenced_dataset.project_id IS NOT NULL AND referenced_dataset.dataset_id IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+
+def usage_change_points(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                        days: int = 90) -> DataFrame:
+    """Days on which the use of a dataset changed its level."""
+    return ops.usage_change_points(*load(spark, root, "audit_log"), as_of, days)

@@ -580,3 +580,33 @@ SELECT table_name, min(moment) AS started_at, ended_at,
        max(n) AS peak, companies
 FROM p GROUP BY table_name, ended_at, companies
 """
+
+
+def late_loads_by_rhythm(spark: SparkSession, root: str, environment: str = DEFAULT_ENVIRONMENT,
+                         as_of: datetime = DEFAULT_AS_OF, share: float = 0.95) -> DataFrame:
+    """Company tables that are late by their own usual time between loads."""
+    companies, table_metadata = load(spark, root, "companies", "table_metadata")
+    grid = registry.expected_grid(companies, table_metadata, environment)
+    return ops.late_loads_by_rhythm(grid, _bronze(spark, root), as_of, share)
+
+
+LATE_LOADS_BY_RHYTHM_SQL = f"""
+WITH l AS (SELECT DISTINCT project_id, table_name, _etl_synced AS loaded FROM bronze_rows
+           WHERE _etl_synced <= {AS_OF_SQL}),
+g AS (SELECT *, epoch_us(loaded) - epoch_us(lag(loaded) OVER (
+                  PARTITION BY project_id, table_name ORDER BY loaded)) AS gap FROM l),
+r AS (SELECT project_id, table_name, gap,
+             count(*) OVER (PARTITION BY project_id, table_name ORDER BY gap) AS no_longer,
+             count(*) OVER (PARTITION BY project_id, table_name) AS gaps
+      FROM g WHERE gap >= 600000000),
+u AS (SELECT project_id, table_name, gaps, min(gap) AS usual FROM r
+      WHERE no_longer * 100 >= gaps * 95 GROUP BY ALL),
+w AS (SELECT project_id, table_name, max(loaded) AS last_load,
+             epoch_us({AS_OF_SQL}) - epoch_us(max(loaded)) AS waiting FROM l GROUP BY ALL)
+SELECT DISTINCT company_id, company_name, company_project_id, x.table_name, last_load,
+       waiting // 1000000 AS waiting_seconds, usual // 1000000 AS usual_gap_seconds, gaps
+FROM ({GRID_SQL}) x
+JOIN u ON u.project_id = company_project_id AND u.table_name = x.table_name
+JOIN w ON w.project_id = company_project_id AND w.table_name = x.table_name
+WHERE waiting > usual
+"""

@@ -13,7 +13,8 @@ from lakewatch.functions import as_utc, ts_lit
 from lakewatch.operators import access
 from lakewatch.operators import reviews as ops
 from lakewatch.plans.access import (
-    _EMPTY_ROLES, _LATEST_CAPTURE_SQL, RUN_ACCESS_AUDIT_SQL, _success_calls_sql, append_history,
+    _EMPTY_ROLES, _LATEST_CAPTURE_SQL, BACKFILL_ACCESS_HISTORY_SQL, RUN_ACCESS_AUDIT_SQL,
+    _success_calls_sql, append_history,
 )
 from lakewatch.plans.common import AS_OF_SQL, AUDITED_SERVICE, DEFAULT_AS_OF, load
 from lakewatch.session import new_run_dir
@@ -213,3 +214,31 @@ LEFT JOIN s ON s.environment = k.environment AND s.snapshot_timestamp = k.at
  AND lower(s.principal_email) = lower(who)
 GROUP BY ALL
 """
+
+
+def access_change_authors(spark: SparkSession, root: str,
+                          as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Who changed each grant, by the audited permission changes between two captures."""
+    return ops.access_change_authors(*load(spark, root, "access_snapshot", "audit_log"), as_of)
+
+
+ACCESS_CHANGE_AUTHORS_SQL = f"""
+WITH t AS (SELECT environment, snapshot_timestamp,
+                  lag(snapshot_timestamp) OVER (PARTITION BY environment
+                                                ORDER BY snapshot_timestamp) AS previous
+           FROM (SELECT DISTINCT environment, snapshot_timestamp FROM access_snapshot
+                 WHERE snapshot_timestamp <= {AS_OF_SQL})),
+h AS (SELECT * FROM ({BACKFILL_ACCESS_HISTORY_SQL}) JOIN t USING (environment, snapshot_timestamp)
+      WHERE previous IS NOT NULL)
+SELECT environment, snapshot_timestamp, source_project_id, h.dataset_id, principal_email, change_type,
+       lower(a.protoPayload.authenticationInfo.principalEmail) AS changed_by,
+       count(DISTINCT insert_id) AS calls, max("timestamp") AS last_call,
+       coalesce(changed_by = lower(principal_email), false) AS own_access
+FROM h LEFT JOIN audit_log a
+  ON a.serviceName = '{AUDITED_SERVICE}' AND a.protoPayload.status.code IS NULL
+ AND a.protoPayload.methodName IN ('datasets.patch', 'datasets.update')
+ AND a.referenced_dataset.project_id = source_project_id
+ AND a.referenced_dataset.dataset_id = h.dataset_id
+ AND "timestamp" > previous AND "timestamp" <= snapshot_timestamp
+GROUP BY ALL
+"""
