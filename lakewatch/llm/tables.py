@@ -32,8 +32,3 @@ def broadcast_if_small(df: DataFrame, array: str | None = None) -> DataFrame:
     size = F.lit(1) if array is None else 1 + F.size(array)
     rows = df.agg(F.sum(size.cast("long"))).first()[0] or 0
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
-
-def column_or_null(df: DataFrame, name: str, kind: str):
-    """The column, or a typed null when the table has none of that name."""
-    return F.col(name).cast(kind) if name in df.columns else F.lit(None).cast(kind)
