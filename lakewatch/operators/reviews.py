@@ -292,3 +292,31 @@ def access_change_authors(access_snapshot: DataFrame, audit_log: DataFrame,
             .withColumn("own_access", F.coalesce(
                 F.col("changed_by") == F.lower("principal_email"), F.lit(False)))
             .select(*change, "changed_by", "calls", "last_call", "own_access"))
+
+
+def unusual_grants(access_snapshot: DataFrame, as_of: datetime, max_share: float = 0.1,
+                   min_others: int = 3) -> DataFrame:
+    """Grants in the latest captures that users with otherwise similar access don't have.
+
+    A user's peers are the other holders of each of its other datasets.
+    ``peer_share`` is the share of them who hold the dataset too, on average over
+    those ``other_datasets``. Users with equal access are judged once, together.
+    """
+    held = (access.latest_capture_rows(access_snapshot, as_of)
+            .filter(F.col("principal_type") == "USER")
+            .groupBy("environment", _caller(F.col("principal_email")))
+            .agg(F.array_sort(F.collect_set(F.struct(*DATASET))).alias("datasets")))
+    patterns = held.groupBy("environment", "datasets").agg(F.count(F.lit(1)).alias("users"))
+    each = patterns.withColumn("dataset", F.explode("datasets"))
+    pairs = each.withColumn("other", F.explode("datasets")).filter("dataset != other")
+    holders = each.groupBy("environment", F.col("dataset").alias("other")).agg(
+        F.sum("users").alias("holders"))
+    shares = (pairs.groupBy("environment", "dataset", "other").agg(F.sum("users").alias("both"))
+              .join(holders.filter("holders > 1"), ["environment", "other"])
+              .withColumn("share", (F.col("both") - 1) / (F.col("holders") - 1)))
+    judged = (pairs.join(shares, ["environment", "dataset", "other"])
+              .groupBy("environment", "datasets", "dataset")
+              .agg(F.avg("share").alias("peer_share"), F.count(F.lit(1)).alias("other_datasets"))
+              .filter((F.col("peer_share") <= max_share) & (F.col("other_datasets") >= min_others)))
+    return held.join(judged, ["environment", "datasets"]).select(
+        "environment", "dataset.*", "principal_email", "other_datasets", "peer_share")

@@ -242,3 +242,29 @@ FROM h LEFT JOIN audit_log a
  AND "timestamp" > previous AND "timestamp" <= snapshot_timestamp
 GROUP BY ALL
 """
+
+
+def unusual_grants(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                   max_share: float = 0.1) -> DataFrame:
+    """Grants that users with otherwise similar access don't have, for access reviews."""
+    return ops.unusual_grants(*load(spark, root, "access_snapshot"), as_of, max_share)
+
+
+UNUSUAL_GRANTS_SQL = f"""
+WITH g AS (SELECT DISTINCT environment, source_project_id, dataset_id,
+                  lower(principal_email) AS who
+           FROM ({_LATEST_CAPTURE_SQL}) WHERE principal_type = 'USER'),
+o AS (SELECT a.*, b.source_project_id AS p, b.dataset_id AS d
+      FROM g a JOIN g b ON b.environment = a.environment AND b.who = a.who
+       AND (b.source_project_id, b.dataset_id) <> (a.source_project_id, a.dataset_id)),
+s AS (SELECT o.environment, o.source_project_id, o.dataset_id, o.who, o.p, o.d,
+             avg(CASE WHEN h.who IS NULL THEN 0.0 ELSE 1.0 END) AS share
+      FROM o JOIN g v ON v.environment = o.environment AND v.source_project_id = o.p
+                     AND v.dataset_id = o.d AND v.who <> o.who
+      LEFT JOIN g h ON h.environment = o.environment AND h.who = v.who
+       AND h.source_project_id = o.source_project_id AND h.dataset_id = o.dataset_id
+      GROUP BY ALL)
+SELECT environment, source_project_id, dataset_id, who AS principal_email,
+       count(*) AS other_datasets, avg(share) AS peer_share
+FROM s GROUP BY ALL HAVING avg(share) <= 0.1 AND count(*) >= 3
+"""

@@ -19,6 +19,7 @@ CASES = [
     (freshness.shared_outages, freshness.SHARED_OUTAGES_SQL),
     (freshness.late_loads_by_rhythm, freshness.LATE_LOADS_BY_RHYTHM_SQL),
     (reviews.access_change_authors, reviews.ACCESS_CHANGE_AUTHORS_SQL),
+    (reviews.unusual_grants, reviews.UNUSUAL_GRANTS_SQL),
     (drift.fleet_schema_drift, drift.FLEET_SCHEMA_DRIFT_SQL),
 ]
 
