@@ -5,12 +5,14 @@ from __future__ import annotations
 import collections
 import hashlib
 import json
+import math
 import os
 import random
 import re
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -386,3 +388,65 @@ def test_cut_passages_leave_whole_characters(spark):
         {"lang": F.lit("en"), "n_chars": F.length("text").cast("long")})
     got = {r.doc_id: r.text for r in corpus_pipeline.suffix_dedup(spark, table, "").collect()}
     assert got == {1: "ä" + shared, 2: "\x00\ufffd kept éö also"}
+
+
+def words_of(text: str | None) -> list[str]:
+    found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    return ["".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in word) for word in found]
+
+
+def test_majority_fingerprints_bit_by_bit():
+    for text in texts():
+        words = words_of(text)
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        expected = sum(1 << bit for bit in range(64)
+                       if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert simhash_dedup.majority_fingerprint(text) % (1 << 64) == expected
+
+
+def test_weighted_fingerprints_bit_by_bit():
+    for text in texts():
+        words = words_of(text)
+        terms = collections.Counter(
+            map(" ".join, zip(words, words[1:])) if len(words) > 1 else words)
+        got = fingerprints.weighted_fingerprint(text) % (1 << 64)
+        for bit in range(64):
+            vote = sum((1 + math.log2(n)) * (1 if xxhash.xxh64_intdigest(term.encode()) >> bit & 1
+                                             else -1) for term, n in terms.items())
+            if abs(vote) > 0.01:  # closer votes hang on rounding
+                assert (got >> bit & 1) == (vote > 0)
+            elif not terms:
+                assert not got
+
+
+def test_likeness_is_the_share_of_equal_bits(spark):
+    pairs = [(0, 0), (0, -1), (5, 4), (-(1 << 63), 0)]
+    got = spark.createDataFrame(pairs, "a long, b long").select(
+        fingerprints.likeness(F.col("a"), F.col("b"))).collect()
+    assert [r[0] for r in got] == [1.0, 0.0, 63 / 64, 63 / 64]
+
+
+def test_dropped_lines_equal_a_count_by_hand(spark):
+    rng = random.Random(14)
+    lines = [f"line {chr(97 + n)}" for n in range(12)] + ["", "Row 1", "row 22", " ROW 3 "]
+    rows = [(n, rng.choice(["a", "a", "b", None]),
+             "\n".join(rng.choices(lines, rng.choices([9, 1, 1, 3], k=16), k=rng.randint(1, 5))))
+            for n in range(120)]
+    rows += rows[:30] + [(500, "a", None)]
+    level = lambda line: re.sub(r"\d+", "0", line).strip(" ").lower()
+    pages = collections.defaultdict(set)
+    for _, host, text in rows:
+        if text is not None:
+            pages[host or ""].add(text)
+
+    def stays(host, line):
+        held = sum(level(line) in map(level, text.split("\n")) for text in pages[host or ""])
+        return not level(line) or held < 5 or held <= 0.2 * len(pages[host or ""])
+
+    expected = [(n, host, text and "\n".join(x for x in text.split("\n") if stays(host, x)))
+                for n, host, text in rows]
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = drop_boilerplate_lines(table, ratio=0.2).collect()
+    assert collections.Counter((r.doc_id, r.source, r.text) for r in got) == collections.Counter(expected)
+    assert any(r.n_dropped_lines for r in got) and not all(r.n_dropped_lines for r in got)
