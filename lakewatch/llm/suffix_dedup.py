@@ -4,6 +4,9 @@ Every window of ``length`` bytes holds an anchor: a short string whose hash is
 the smallest in the window. Equal windows hold equal anchors, so the surroundings
 of equal anchors meet in one shard, and a window needs to be compared there only.
 Anchors whose neighbourhood occurs in a single document are left out beforehand.
+Of equal surroundings only the one with the smallest key has to be compared, as
+the others surely repeat it. Every task settles those others before it sends its
+rows, so that a passage found in a large share of all documents stays a few rows.
 
 A shard sorts the suffixes of its surroundings by induced sorting: suffixes are
 classified, the leftmost-smaller ones are sorted first, by their substrings and
@@ -19,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -299,6 +303,53 @@ def _repeated_anchors(documents: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
+def _held_before(anchor: np.ndarray, fragment: pa.Array, key: np.ndarray) -> np.ndarray:
+    """Whether another row has the same surrounding of the same anchor under a smaller key."""
+    same = (anchor.astype(np.int64) << 32) + fragment.dictionary_encode().indices.to_numpy()
+    order = np.lexsort((key, same))
+    same, ordered = same[order], key[order]
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = same[1:] != same[:-1]
+    held = np.zeros(len(order), bool)
+    held[order] = ordered > ordered[fresh][np.cumsum(fresh) - 1]
+    return held
+
+
+def _joined_spans(rows: pa.Table) -> pa.RecordBatch:
+    """The places of whole surroundings as spans; those of a document that touch become one."""
+    key, digest, start = (rows[name].to_numpy() for name in ("key", "digest", "place"))
+    stop = start + pc.binary_length(rows["fragment"]).to_numpy()
+    order = np.lexsort((start, digest, key))
+    key, digest, start, stop = key[order], digest[order], start[order], stop[order]
+    document = np.zeros(len(key), np.int64)
+    document[1:] = np.cumsum((key[1:] != key[:-1]) | (digest[1:] != digest[:-1])) << 32
+    reach = np.maximum.accumulate(document + stop)
+    fresh = np.ones(len(key), bool)
+    fresh[1:] = document[1:] + start[1:] > reach[:-1]
+    first = np.flatnonzero(fresh)
+    last = np.append(first[1:], len(key)) - 1
+    return pa.RecordBatch.from_pydict({
+        "anchor": (key[first] ^ digest[first]).astype(np.int32), "key": key[first],
+        "digest": digest[first], "place": start[first].astype(np.int32),
+        "fragment": pa.array([b""] * len(first), pa.binary()),
+        "span": (start[first].astype(np.int64) << 32) + reach[last] - document[last]})
+
+
+def _settled(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Surroundings left to compare, by anchor, then the spans of those that repeat another.
+
+    Surroundings have the span 0. Spans carry a number of their document in place
+    of an anchor, which spreads them over all tasks.
+    """
+    rows = pa.Table.from_batches(parts).combine_chunks()
+    held = _held_before(rows["anchor"].to_numpy(), rows["fragment"].combine_chunks(),
+                        rows["key"].to_numpy())
+    left = rows.filter(pa.array(~held)).sort_by("anchor")
+    yield from left.append_column("span", pa.array(np.zeros(len(left), np.int64))).to_batches()
+    if held.any():
+        yield _joined_spans(rows.filter(pa.array(held)))
+
+
 def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
     """Span of every surrounding that repeats text of a smaller key.
 
@@ -346,6 +397,39 @@ def _mark_repeats(fragments: np.ndarray, sizes: np.ndarray, least: np.ndarray, n
     np.maximum.at(stop, number[owner[later]], at + LENGTH)
 
 
+def search_repeats(batches: Iterator[pd.DataFrame],
+                   shard_rows: int = SHARD_BYTES // (2 * LENGTH)) -> Iterator[pd.DataFrame]:
+    """Spans of repeated text among surroundings that arrive by anchor.
+
+    Where the surroundings of one anchor fill a shard, those that repeat another
+    whole are settled at once, so that only different ones are held.
+    """
+    parts, held, limit = [], 0, shard_rows
+    for batch in batches:
+        known = batch["span"].to_numpy() > 0
+        yield batch.loc[known, ["key", "digest", "span"]]
+        parts.append(batch[~known])
+        held += len(parts[-1])
+        if held < limit:
+            continue
+        rows = pd.concat(parts, ignore_index=True)
+        tail = (rows["anchor"] == rows["anchor"].iloc[-1]).to_numpy()
+        if not tail.all():
+            yield _repeats(rows[~tail])
+        rows = rows[tail]
+        if len(rows) >= shard_rows:
+            again = _held_before(rows["anchor"].to_numpy(), pa.array(rows["fragment"], pa.binary()),
+                                 rows["key"].to_numpy())
+            if again.any():
+                spans = _joined_spans(pa.Table.from_pandas(rows[again], preserve_index=False))
+                yield spans.to_pandas()[["key", "digest", "span"]]
+            rows = rows[~again]
+        parts, held = [rows], len(rows)
+        limit = max(shard_rows, 2 * held)
+    if held:
+        yield _repeats(pd.concat(parts, ignore_index=True))
+
+
 def cut_spans(text: str | None, spans: list[int]) -> tuple[bytes, int]:
     """The text's bytes without the spans, and how many separate runs they form.
 
@@ -420,29 +504,15 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id",
                                          pa.binary())}))
                 held += len(parts[-1])
                 if held >= SORTED_ROWS:
-                    yield from pa.Table.from_batches(parts).sort_by("anchor").to_batches()
+                    yield from _settled(parts)
                     parts, held = [], 0
         if parts:
-            yield from pa.Table.from_batches(parts).sort_by("anchor").to_batches()
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for batch in batches:
-            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            if len(rows) * 2 * LENGTH < SHARD_BYTES:
-                rest = rows
-                continue
-            tail = (rows["anchor"] == rows["anchor"].iloc[-1]).to_numpy()
-            rest = rows[tail]
-            if not tail.all():
-                yield _repeats(rows[~tail])
-        if rest is not None and len(rest):
-            yield _repeats(rest)
+            yield from _settled(parts)
 
     fragments = source.mapInArrow(
-        surround, "anchor int, key long, digest long, place int, fragment binary")
+        surround, "anchor int, key long, digest long, place int, fragment binary, span long")
     spans = (fragments.repartition("anchor").sortWithinPartitions("anchor")
-             .mapInPandas(search, "key long, digest long, span long")
+             .mapInPandas(search_repeats, "key long, digest long, span long")
              .groupBy("key", "digest").agg(F.collect_set("span").alias("spans")))
 
     @F.pandas_udf("kept binary, runs long, mended string")

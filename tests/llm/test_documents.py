@@ -11,6 +11,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -218,6 +219,38 @@ def test_repeated_passages_equal_a_window_by_window_search(documents):
     assert suffix_dedup.remove_repeated_passages(documents.limit(0)).count() == 0
 
 
+def test_a_passage_of_most_documents_is_settled_before_the_shuffle(spark):
+    rng = random.Random(21)
+    shared = prose(rng, 40)
+    texts = [f"{prose(rng, 5)} {shared} {prose(rng, 5)}" if i % 3 else shared for i in range(300)]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    rng.shuffle(rows)
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    got = {r.doc_id: r for r in suffix_dedup.remove_repeated_passages(documents).collect()}
+    assert got[0].n_removed == 0
+    assert all(got[i].n_removed >= len(shared) and got[i].n_spans == 1 for i in range(1, 300))
+    assert all(got[i].kept_text == "" for i in range(3, 300, 3))
+
+
+def test_repeats_of_one_anchor_are_found_with_few_rows_held():
+    rng = random.Random(22)
+    core = prose(rng, 30).encode()[:60]
+    sides = [bytes(rng.choices(b"abc", k=10)) for _ in range(6)]
+    rows = [(anchor, key, key % 7, 100 * key, rng.choice(sides) + core + rng.choice(sides), 0)
+            for anchor in (1, 2, 3) for key in rng.sample(range(1000), 200)]
+    rows.insert(250, (2, 5000, 1, 0, b"", 77))
+    frame = pd.DataFrame(rows, columns=["anchor", "key", "digest", "place", "fragment", "span"])
+
+    def covered(shard_rows: int) -> set[tuple[int, int, int]]:
+        batches = iter([frame[at:at + 30] for at in range(0, len(frame), 30)])
+        found = pd.concat(suffix_dedup.search_repeats(batches, shard_rows))
+        return {(r.key, r.digest, at) for r in found.itertuples()
+                for at in range(r.span >> 32, r.span & 0xFFFFFFFF)}
+
+    assert covered(40) == covered(10_000)
+    assert (5000, 1, 76) in covered(40)
+
+
 @pytest.mark.parametrize("letters", [1, 2, 3, 26])
 def test_suffix_array(letters):
     rng = random.Random(letters)
