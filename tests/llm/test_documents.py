@@ -234,10 +234,10 @@ def test_a_passage_of_most_documents_is_settled_before_the_shuffle(spark):
 
 def test_repeats_of_one_anchor_are_found_with_few_rows_held():
     rng = random.Random(22)
-    core = prose(rng, 30).encode()[:60]
+    cores = {anchor: prose(rng, 30).encode()[:60] for anchor in (1, 2, 3)}
     sides = [bytes(rng.choices(b"abc", k=10)) for _ in range(6)]
     rows = [(anchor, key, key % 7, 100 * key, rng.choice(sides) + core + rng.choice(sides), 0)
-            for anchor in (1, 2, 3) for key in rng.sample(range(1000), 200)]
+            for anchor, core in cores.items() for key in rng.sample(range(1000), 200)]
     rows.insert(250, (2, 5000, 1, 0, b"", 77))
     frame = pd.DataFrame(rows, columns=["anchor", "key", "digest", "place", "fragment", "span"])
 
