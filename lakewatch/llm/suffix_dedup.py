@@ -330,24 +330,37 @@ def _joined_spans(rows: pa.Table) -> pa.RecordBatch:
     last = np.append(first[1:], len(key)) - 1
     return pa.RecordBatch.from_pydict({
         "anchor": (key[first] ^ digest[first]).astype(np.int32), "key": key[first],
-        "digest": digest[first], "place": start[first].astype(np.int32),
-        "fragment": pa.array([b""] * len(first), pa.binary()),
-        "span": (start[first].astype(np.int64) << 32) + reach[last] - document[last]})
+        "digest": digest[first],
+        "place": (start[first] << 32) + reach[last] - document[last],
+        "fragment": pa.nulls(len(first), pa.binary())})
 
 
 def _settled(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Surroundings left to compare, by anchor, then the spans of those that repeat another.
 
-    Surroundings have the span 0. Spans carry a number of their document in place
-    of an anchor, which spreads them over all tasks.
+    The list is emptied. A span has no fragment; its place is the span, and a number
+    of its document in place of an anchor spreads it over all tasks.
     """
     rows = pa.Table.from_batches(parts).combine_chunks()
-    held = _held_before(rows["anchor"].to_numpy(), rows["fragment"].combine_chunks(),
-                        rows["key"].to_numpy())
-    left = rows.filter(pa.array(~held)).sort_by("anchor")
-    yield from left.append_column("span", pa.array(np.zeros(len(left), np.int64))).to_batches()
-    if held.any():
-        yield _joined_spans(rows.filter(pa.array(held)))
+    parts.clear()
+    anchor = rows["anchor"].to_numpy()
+    order = np.argsort(anchor, kind="stable")
+    same = anchor[order[1:]] == anchor[order[:-1]]
+    shared = order[np.append(same, False) | np.append(False, same)]
+    some = rows.take(pa.array(shared)).combine_chunks()
+    held = np.zeros(len(rows), bool)
+    if len(some):
+        again = _held_before(some["anchor"].to_numpy(), some["fragment"].chunk(0),
+                             some["key"].to_numpy())
+        held[shared] = again
+        some = some.filter(pa.array(again))
+    spans = _joined_spans(some) if len(some) else None
+    del some
+    left = rows.take(pa.array(order[~held[order]]))
+    del rows
+    yield from left.to_batches()
+    if spans is not None:
+        yield spans
 
 
 def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
@@ -406,8 +419,8 @@ def search_repeats(batches: Iterator[pd.DataFrame],
     """
     parts, held, limit = [], 0, shard_rows
     for batch in batches:
-        known = batch["span"].to_numpy() > 0
-        yield batch.loc[known, ["key", "digest", "span"]]
+        known = batch["fragment"].isna().to_numpy()
+        yield batch.loc[known, ["key", "digest", "place"]].rename(columns={"place": "span"})
         parts.append(batch[~known])
         held += len(parts[-1])
         if held < limit:
@@ -422,7 +435,8 @@ def search_repeats(batches: Iterator[pd.DataFrame],
                                  rows["key"].to_numpy())
             if again.any():
                 spans = _joined_spans(pa.Table.from_pandas(rows[again], preserve_index=False))
-                yield spans.to_pandas()[["key", "digest", "span"]]
+                yield spans.to_pandas()[["key", "digest", "place"]].rename(
+                    columns={"place": "span"})
             rows = rows[~again]
         parts, held = [rows], len(rows)
         limit = max(shard_rows, 2 * held)
@@ -499,18 +513,18 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id",
                     "anchor": (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32),
                     "key": batch.column("key").take(pa.array(rows[owner])),
                     "digest": batch.column("digest").take(pa.array(rows[owner])),
-                    "place": (low - edges[owner]).astype(np.int32),
+                    "place": low - edges[owner],
                     "fragment": pa.array([joined[a:b] for a, b in zip(low.tolist(), high.tolist())],
                                          pa.binary())}))
                 held += len(parts[-1])
                 if held >= SORTED_ROWS:
                     yield from _settled(parts)
-                    parts, held = [], 0
+                    held = 0
         if parts:
             yield from _settled(parts)
 
     fragments = source.mapInArrow(
-        surround, "anchor int, key long, digest long, place int, fragment binary, span long")
+        surround, "anchor int, key long, digest long, place long, fragment binary")
     spans = (fragments.repartition("anchor").sortWithinPartitions("anchor")
              .mapInPandas(search_repeats, "key long, digest long, span long")
              .groupBy("key", "digest").agg(F.collect_set("span").alias("spans")))

@@ -236,10 +236,10 @@ def test_repeats_of_one_anchor_are_found_with_few_rows_held():
     rng = random.Random(22)
     cores = {anchor: prose(rng, 30).encode()[:60] for anchor in (1, 2, 3)}
     sides = [bytes(rng.choices(b"abc", k=10)) for _ in range(6)]
-    rows = [(anchor, key, key % 7, 100 * key, rng.choice(sides) + core + rng.choice(sides), 0)
+    rows = [(anchor, key, key % 7, 100 * key, rng.choice(sides) + core + rng.choice(sides))
             for anchor, core in cores.items() for key in rng.sample(range(1000), 200)]
-    rows.insert(250, (2, 5000, 1, 0, b"", 77))
-    frame = pd.DataFrame(rows, columns=["anchor", "key", "digest", "place", "fragment", "span"])
+    rows.insert(250, (2, 5000, 1, 77, None))
+    frame = pd.DataFrame(rows, columns=["anchor", "key", "digest", "place", "fragment"])
 
     def covered(shard_rows: int) -> set[tuple[int, int, int]]:
         batches = iter([frame[at:at + 30] for at in range(0, len(frame), 30)])
