@@ -21,12 +21,18 @@ READING_METHODS = ("get", "list", "query", "getqueryresults")
 SENSITIVE_DATASETS = ("finance_mart", "ops_reports")
 ALERT_COLUMNS = ["alert_type", "environment", "project_id", "dataset_id", "principal_email",
                  "access_hour"]
+CALLS_PER_TASK = 250_000
 
 
 def _caller(email: Column) -> Column:
     return F.lower(email).alias("principal_email")
 
 
+def tasks_for(calls: DataFrame) -> int:
+    """Partitions that hold about ``CALLS_PER_TASK`` calls each, however long the log is."""
+    return calls.count() // CALLS_PER_TASK + 1
+
+
 def capture_sides(capture: DataFrame, access_snapshot: DataFrame,
                   environments: DataFrame, as_of: datetime) -> DataFrame:
     """A new capture and each environment's last one before it, told apart by ``is_new``.
@@ -195,34 +201,38 @@ def access_sessions(audit_log: DataFrame, as_of: datetime, days: int = 30,
                     pause_minutes: int = 30) -> DataFrame:
     """Each principal's audited calls, grouped into sittings without a pause that long.
 
-    Calls in one time slot as long as the pause always belong together. They are
-    reduced to one row per principal and slot first, so that even the busiest
-    account leaves few rows to be put in order.
+    Calls in one time slot as long as the pause always belong together. Only one row
+    per principal and slot is put in order, so that even the busiest account has few.
+    What a sitting used is then counted over the calls themselves: an account that
+    never rests has one sitting, with a large share of the log in it.
     """
     micros = pause_minutes * 60_000_000
     calls = (audit.audit_window(audit_log, as_of, days)
              .filter(F.col("principal_email").isNotNull() & (F.col("timestamp") <= ts_lit(as_of)))
-             .dropDuplicates(["insert_id"]))
-    dataset = F.when(F.col("project_id").isNotNull() & F.col("dataset_id").isNotNull(),
-                     F.struct("project_id", "dataset_id"))
-    slots = (calls.groupBy(_caller(F.col("principal_email")),
-                           F.floor(F.unix_micros("timestamp") / micros).alias("slot"))
-             .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
-                  F.count(F.lit(1)).alias("calls"), F.count("status_code").alias("failed"),
-                  F.collect_set(dataset).alias("datasets"),
-                  F.collect_set("project_id").alias("projects")))
+             .withColumns({"principal_email": F.lower("principal_email"),
+                           "slot": F.floor(F.unix_micros("timestamp") / micros)}))
     order = Window.partitionBy("principal_email").orderBy("slot")
     rest = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
-    numbered = slots.withColumn("starts", F.coalesce(rest >= micros, F.lit(True)).cast("int")) \
-        .withColumn("session", F.sum("starts").over(order))
-
-    def distinct_items(name: str) -> Column:
-        return F.size(F.array_distinct(F.flatten(F.collect_list(name)))).cast("long").alias(name)
-
-    return numbered.groupBy("principal_email", "session").agg(
-        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
-        F.sum("calls").alias("calls"), F.sum("failed").alias("failed_calls"),
-        distinct_items("datasets"), distinct_items("projects")).drop("session")
+    slots = (calls.groupBy("principal_email", "slot")
+             .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+             .withColumn("start", F.when(F.coalesce(rest >= micros, F.lit(True)), F.col("first")))
+             .select("principal_email", "slot", F.max("start").over(order).alias("session_start")))
+    tasks = tasks_for(calls)
+    session = ["principal_email", "session_start"]
+    return (calls.repartition(tasks, "principal_email", "slot")
+            .dropDuplicates(["principal_email", "slot", "insert_id"])
+            .join(slots, ["principal_email", "slot"])
+            .repartition(tasks, *session, "project_id", "dataset_id")
+            .groupBy(*session, "project_id")
+            .agg(F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("calls"),
+                 F.count("status_code").alias("failed"),
+                 F.count_distinct("dataset_id").alias("datasets"))
+            .groupBy(*session)
+            .agg(F.max("last").alias("session_end"), F.sum("calls").alias("calls"),
+                 F.sum("failed").alias("failed_calls"),
+                 F.sum(F.when(F.col("project_id").isNull(), 0).otherwise(F.col("datasets")))
+                 .alias("datasets"),
+                 F.count("project_id").alias("projects")))
 
 
 def role_at_call(access_snapshot: DataFrame, audit_log: DataFrame, as_of: datetime) -> DataFrame:

@@ -95,3 +95,31 @@ def test_learned_habits_flag_a_new_dataset_at_night(spark):
     found = ops.learned_access_anomalies(log, NOON).collect()
     assert {(str(r.activity_date), r.trait) for r in found} == {
         ("2026-09-19", t) for t in ("dataset", "hour", "volume")}
+
+
+def invented_log(spark, rows):
+    """An audit log of calls made up for a test: id, time, caller, project, dataset, status code."""
+    calls = spark.createDataFrame(rows, "insert_id string, timestamp timestamp, who string,"
+                                        "project string, dataset string, code long")
+    return calls.selectExpr(
+        "insert_id", "timestamp", "'bigquery.googleapis.com' AS serviceName",
+        "struct(project AS project_id, dataset AS dataset_id) AS referenced_dataset",
+        "struct('jobs.query' AS methodName, struct(who AS principalEmail) AS authenticationInfo,"
+        "struct(code) AS status) AS protoPayload")
+
+
+def test_a_long_sitting_is_counted_without_gathering_its_datasets(spark, capsys):
+    # Made-up calls: one account never rests and always turns to another dataset.
+    start = NOON - timedelta(days=5)
+    rows = [(str(n), start + timedelta(minutes=20 * n), "Svc@x" if n % 2 else "svc@x", f"p{n % 3}",
+             f"d{n % 100}", 7 if n % 10 == 0 else None) for n in range(300)]
+    rows += rows[:50]  # delivered twice
+    rows += [("a", start, "svc@x", None, "d1", None), ("b", start, "svc@x", "p9", None, None),
+             ("c", start, "u@x", None, None, None),
+             ("d", start + timedelta(minutes=30), "u@x", "p1", "d1", None)]
+    found = ops.access_sessions(invented_log(spark, rows), NOON)
+    sittings = {(r.principal_email, r.calls, r.failed_calls, r.datasets, r.projects)
+                for r in found.collect()}
+    assert sittings == {("svc@x", 302, 30, 300, 4), ("u@x", 1, 0, 0, 0), ("u@x", 1, 0, 1, 1)}
+    found.explain()
+    assert "collect_" not in capsys.readouterr().out
