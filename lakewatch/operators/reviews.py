@@ -161,15 +161,17 @@ def learned_access_anomalies(audit_log: DataFrame, as_of: datetime, days: int =
     recent = F.col("day") >= F.lit(day_start(as_of, days).date())
     calls = (audit.audit_calls(audit_log, as_of, days + learn_days)
              .filter(audit.principal().isNotNull() & (F.col("timestamp") < ts_lit(as_of)))
-             .groupBy(_caller(audit.principal()), utc_date(F.col("timestamp")).alias("day"),
-                      audit.ref_dataset().alias("dataset"), audit.method().alias("method"),
-                      F.hour("timestamp").cast("string").alias("hour"))
-             .agg(F.count_distinct("insert_id").alias("calls")))
+             .select(_caller(audit.principal()), utc_date(F.col("timestamp")).alias("day"),
+                     audit.ref_dataset().alias("dataset"), audit.method().alias("method"),
+                     F.hour("timestamp").cast("string").alias("hour"), "insert_id"))
     traits = F.explode(F.array(*[F.struct(F.lit(t).alias("trait"), F.col(t).alias("value"))
                                  for t in ("dataset", "method", "hour")]))
-    values = (calls.select("principal_email", "day", "calls", traits.alias("t"))
+    # Days are dealt out before anything is counted: single calls hardly repeat, so that
+    # counting them where they are read would only fill memory.
+    values = (calls.repartition(tasks_for(calls), "principal_email", "day").distinct()
+              .select("principal_email", "day", traits.alias("t"))
               .groupBy("principal_email", "day", "t.trait", "t.value")
-              .agg(F.sum("calls").alias("calls")))
+              .agg(F.count(F.lit(1)).alias("calls")))
 
     def learned_elsewhere(*keys: str) -> Column:
         """Calls of the learned days under the same keys, without those of the row's own day."""
@@ -182,11 +184,14 @@ def learned_access_anomalies(audit_log: DataFrame, as_of: datetime, days: int =
               .agg(F.sum("calls").alias("calls"), F.sum(F.col("calls") * F.col("usual")).alias("s"))
               .withColumn("score", F.log(learned_elsewhere("principal_email", "trait") + 1)
                           - F.col("s") / F.col("calls")).drop("s"))
-    volume = scored.filter("trait = 'hour'").withColumns(
-        {"trait": F.lit("volume"), "score": F.log1p("calls")})
+    # Every call has one hour, so that a day's calls by hour are its volume.
+    same = F.struct("trait", "score")
+    volume = F.struct(F.lit("volume").alias("trait"), F.log1p("calls").alias("score"))
+    judged = scored.select("principal_email", "day", "calls", F.inline(
+        F.when(F.col("trait") == "hour", F.array(same, volume)).otherwise(F.array(same))))
     own = Window.partitionBy("principal_email", "trait")
     past_score = F.when(~recent, F.col("score"))
-    return (scored.unionByName(volume)
+    return (judged
             .withColumns({"usual_score": F.avg(past_score).over(own),
                           "deviation": F.stddev_pop(past_score).over(own),
                           "learned_days": F.count(past_score).over(own)})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -123,3 +124,17 @@ def test_a_long_sitting_is_counted_without_gathering_its_datasets(spark, capsys)
     assert sittings == {("svc@x", 302, 30, 300, 4), ("u@x", 1, 0, 0, 0), ("u@x", 1, 0, 1, 1)}
     found.explain()
     assert "collect_" not in capsys.readouterr().out
+
+
+def test_habits_are_learned_in_more_tasks_from_more_calls(spark, capsys, monkeypatch):
+    # Made-up calls: three a day, then thirty on the last day.
+    times = [NOON - timedelta(days=d, hours=h) for d in range(1, 40) for h in range(3)]
+    times += [NOON - timedelta(days=1, minutes=m) for m in range(1, 31)]
+    log = invented_log(spark, [(str(n), at, "u@x", "p", "d", None) for n, at in enumerate(times)])
+    usual = ops.learned_access_anomalies(log, NOON).collect()
+    assert [(r.trait, r.calls) for r in usual if r.trait == "volume"] == [("volume", 33)]
+    monkeypatch.setattr(ops, "CALLS_PER_TASK", 40)
+    spread = ops.learned_access_anomalies(log, NOON)
+    assert sorted(spread.collect()) == sorted(usual)
+    spread.explain()
+    assert re.search(r"hashpartitioning\(principal_email#\d+, day#\d+, 4\)", capsys.readouterr().out)
